@@ -296,3 +296,107 @@ SELECT dataset_id,
        count(*) AS n_runs
 FROM runs GROUP BY dataset_id
 """
+
+
+# ---------------------------------------------------------------------------
+# weekly schedule: slots, matching, occupancy and collisions
+# ---------------------------------------------------------------------------
+
+WEEK_MINUTES = 7 * 1440
+QUARTERS = WEEK_MINUTES // 15
+EARLY_TOLERANCE = 5
+LATE_TOLERANCE = 15
+DEFAULT_MINUTES = 5.0
+
+
+def _week_minute(local: Column) -> Column:
+    """Minutes since Monday 00:00 of a local timestamp."""
+    weekday = (F.dayofweek(local) + 5) % 7
+    return weekday * 1440 + F.hour(local) * 60 + F.minute(local)
+
+
+def derive_schedule(runs: DataFrame, zone: str = REPORT_ZONE, min_runs: int = 2) -> DataFrame:
+    """Weekly slots of each dataset as its scheduled runs show them: the
+    local quarter-hour of the week a scheduled run starts in, kept when at
+    least ``min_runs`` runs used it. One row per (dataset, slot minute)."""
+    r = latest_runs(runs).filter(F.col("refresh_type") == "Scheduled")
+    slot = (F.floor(_week_minute(to_local("start_utc", zone)) / 15) * 15).cast("int")
+    return r.groupBy("dataset_id", slot.alias("slot_minute")).agg(F.count(F.lit(1)).alias("n_runs")) \
+        .filter(F.col("n_runs") >= min_runs).withColumn("zone", F.lit(zone))
+
+
+def match_to_slots(runs: DataFrame, schedule: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
+    """Each run matched to the nearest slot of its dataset's schedule, the delay
+    in (-5, +15] minutes, wrapping at the end of the week. The schedule's own
+    zone is used to place the run. Unmatched runs keep NULL slot and delay."""
+    r = latest_runs(runs).withColumn("__local", to_local("start_utc", zone))
+    r = r.withColumn("__m", _week_minute(F.col("__local")) + F.second("__local") / 60.0)
+    s = schedule.select(F.col("dataset_id").alias("__sd"), "slot_minute")
+    cand = r.select(*RUN_KEY, "__m").join(s, F.col("dataset_id") == F.col("__sd"))
+    delay = F.pmod(F.col("__m") - F.col("slot_minute") + WEEK_MINUTES / 2, F.lit(float(WEEK_MINUTES))) \
+        - WEEK_MINUTES / 2
+    cand = cand.withColumn("delay_min", delay).filter(
+        (F.col("delay_min") > -EARLY_TOLERANCE) & (F.col("delay_min") <= LATE_TOLERANCE))
+    best = cand.groupBy(*RUN_KEY).agg(F.min_by(F.struct("slot_minute", "delay_min"),
+                                               F.abs(F.col("delay_min"))).alias("__b"))
+    out = r.join(best, RUN_KEY, "left")
+    return out.select(*RUN_KEY, "status", "start_utc", "end_utc", F.col("__b.slot_minute").alias("slot_minute"),
+                      F.col("__b.delay_min").alias("delay_min"))
+
+
+def slot_profiles(matched: DataFrame) -> DataFrame:
+    """Per dataset and slot: runs, median / p90 / max duration of completed
+    runs, failure rate and median delay; the estimated duration falls back
+    from the slot to the dataset to 5 minutes."""
+    d = duration_minutes(F.col("start_utc"), F.col("end_utc"))
+    done = F.when((F.col("status") == "Completed") & d.isNotNull(), d)
+    per_slot = matched.filter(F.col("slot_minute").isNotNull()).groupBy("dataset_id", "slot_minute").agg(
+        F.count(F.lit(1)).alias("runs"), F.median(done).alias("median_min"), F.percentile(done, 0.9).alias("p90_min"),
+        F.max(done).alias("max_min"), (F.count_if(F.col("status") == "Failed") / F.count(F.lit(1))).alias("failure_rate"),
+        F.median("delay_min").alias("median_delay_min"))
+    per_dataset = matched.groupBy(F.col("dataset_id").alias("__d")).agg(F.median(done).alias("__ds_median"))
+    out = per_slot.join(per_dataset, F.col("dataset_id") == F.col("__d"), "left")
+    est = F.coalesce("median_min", "__ds_median", F.lit(DEFAULT_MINUTES))
+    start = F.col("slot_minute") + F.coalesce("median_delay_min", F.lit(0.0))
+    return out.select("dataset_id", "slot_minute", "runs", "median_min", "p90_min", "max_min", "failure_rate",
+                      "median_delay_min", est.alias("est_minutes"), start.alias("est_start_minute"),
+                      (start + est).alias("est_end_minute"))
+
+
+def occupancy(profiles: DataFrame) -> DataFrame:
+    """The 672 quarter-hours of the week with the distinct datasets whose
+    estimated run covers each one (wrapping at the end of the week)."""
+    blocks = F.ceil(F.col("est_minutes") / 15).cast("int")
+    first = (F.col("slot_minute") / 15).cast("int")
+    spread = profiles.select("dataset_id", F.explode(F.sequence(first, first + F.greatest(blocks, F.lit(1)) - 1))
+                             .alias("__q")).select("dataset_id", F.pmod("__q", F.lit(QUARTERS)).alias("block"))
+    per_block = spread.groupBy("block").agg(F.array_sort(F.collect_set("dataset_id")).alias("datasets"))
+    grid = profiles.sparkSession.range(QUARTERS).select(F.col("id").cast("int").alias("block"))
+    out = grid.join(F.broadcast(per_block), "block", "left")
+    datasets = F.coalesce("datasets", F.array().cast("array<string>"))
+    minute = F.col("block") * 15 % 1440
+    return out.select(
+        (F.floor(F.col("block") / 96) + 1).cast("int").alias("weekday"),
+        F.format_string("%02d:%02d", (minute / 60).cast("int"), minute % 60).alias("block_start"),
+        "block", F.size(datasets).cast("bigint").alias("n_jobs"), datasets.alias("datasets"),
+        (F.size(datasets) >= 2).alias("collision"))
+
+
+def collisions(grid: DataFrame) -> DataFrame:
+    """Quarter-hours where two or more jobs run, merged across weekdays that
+    share the same set of jobs."""
+    hot = grid.filter("collision")
+    return hot.groupBy("block_start", "datasets").agg(F.array_sort(F.collect_set("weekday")).alias("weekdays"),
+                                                      F.max("n_jobs").alias("n_jobs"))
+
+
+def schedule_report(runs: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
+    """Occupancy grid of the week built from each dataset's schedule and the
+    durations of the runs matched to it."""
+    schedule = derive_schedule(runs, zone)
+    return occupancy(slot_profiles(match_to_slots(runs, schedule, zone)))
+
+
+def refresh_schedule_report(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly occupancy heat map of dataset refreshes, with collisions flagged."""
+    return schedule_report(read_table(spark, root, "refresh_runs"))
