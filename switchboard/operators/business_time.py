@@ -6,11 +6,12 @@ A working day is worth 540 minutes when a due date is computed and the night
 between two working days is 870 minutes when elapsed time is measured; both
 figures are part of the definitions of the metrics.
 
-Every operation is a closed-form expression over two lookups built once
-from the calendar: ``idx_of`` (day -> running count of working days up to and
-including that day) and ``work_days`` (the i-th working day). The lookups are
-a single row whose size depends only on the calendar range, joined to the
-facts as a broadcast, so all arithmetic runs inside one projection.
+Every operation is a closed-form expression over two arrays built once from
+the calendar: the running count of working days of each day (indexed by the
+day's offset from the first calendar day) and the i-th working day. Both are
+constant-time array positions. The arrays form a single row whose size
+depends only on the calendar range, joined to the facts as a broadcast, so
+all arithmetic runs inside projections.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ OPEN_HOUR = 9
 CLOSE_HOUR = 18
 EARLY = (8, 30)
 
-IDX_OF = "__idx_of"
+CAL_START = "__cal_start"
+IDX_BY_DAY = "__idx_by_day"
 WORK_DAYS = "__work_days"
 
 
@@ -45,10 +47,13 @@ def working_calendar(holidays: DataFrame, start: str = "2020-01-01", days: int =
 
 
 def calendar_lookup(calendar: DataFrame) -> DataFrame:
-    """One row holding the day -> index map and the array of working days."""
-    return calendar.agg(
-        F.map_from_entries(F.collect_list(F.struct("day", "idx"))).alias(IDX_OF),
-        F.array_sort(F.collect_list(F.when(F.col("working"), F.col("day")))).alias(WORK_DAYS))
+    """One row holding the first day, the working-day index of every day in
+    day order, and the working days in order; lookups are array positions."""
+    ordered = F.array_sort(F.collect_list(F.struct("day", "idx", "working")))
+    return calendar.agg(ordered.alias("__days")).select(
+        F.col("__days")[0]["day"].alias(CAL_START),
+        F.transform("__days", lambda x: x["idx"]).alias(IDX_BY_DAY),
+        F.transform(F.filter("__days", lambda x: x["working"]), lambda x: x["day"]).alias(WORK_DAYS))
 
 
 def with_calendar(df: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -57,7 +62,9 @@ def with_calendar(df: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def idx_of(day: Column) -> Column:
-    return F.element_at(F.col(IDX_OF), day)
+    """Working days up to and including ``day``; NULL outside the calendar."""
+    pos = F.datediff(day, F.col(CAL_START)) + 1
+    return F.when((pos >= 1) & (pos <= F.size(F.col(IDX_BY_DAY))), F.element_at(F.col(IDX_BY_DAY), pos))
 
 
 def work_day(i: Column) -> Column:

@@ -25,6 +25,7 @@ from switchboard.functions.time import (clock_text, half_hour, hour_band, hour_l
 from switchboard.operators.dedup import latest_per_key
 from switchboard.operators.loads import CheckFailed, publish, read_current, replace_from_period
 from switchboard.operators.quality import ColumnSpec, compare_schema, require_schema
+from switchboard.operators.stages import materialize
 from switchboard.sources.tables import read_table
 
 # ---------------------------------------------------------------------------
@@ -53,9 +54,18 @@ RUT_SQL_EXPR = """CASE WHEN regexp_full_match(
              length(regexp_replace(customer_tax_id, '[ .\\-]', '', 'g')) - 1), '^0+', '') END"""
 
 
-def distinct_calls(calls: DataFrame) -> DataFrame:
+def distinct_calls(calls: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per interaction_id: the delivery with the latest loaded_at, then
-    the greatest source_file."""
+    the greatest source_file.
+
+    Deliveries of one interaction are copies, so only the ``columns`` a job
+    needs are carried through the deduplication; the Parquet scan then reads
+    just those columns.
+    """
+    if columns is not None:
+        keep = ["interaction_id", "loaded_at", "source_file"] + [c for c in columns if c not in
+                                                                 ("interaction_id", "loaded_at", "source_file")]
+        calls = calls.select(*keep)
     return latest_per_key(calls, ["interaction_id"], ["loaded_at", "source_file"])
 
 
@@ -105,14 +115,14 @@ def next_in_chain(rows: DataFrame, chain: list[str], ts: str, tie: str,
     with_bucket = rows.withColumn("__bucket", bucket)
     parts = chain + ["__bucket"]
     w = Window.partitionBy(*parts).orderBy(F.col(ts), F.col(tie))
-    inside = with_bucket.withColumn("__next_in", F.lead(ts).over(w))
-    firsts = with_bucket.groupBy(*parts).agg(F.min(ts).alias("__first"))
+    inside = with_bucket.withColumn("__next_in", F.lead(ts).over(w)).withColumn("__pos", F.row_number().over(w))
+    firsts = inside.filter(F.col("__pos") == 1).select(*parts, F.col(ts).alias("__first"))
     w_chain = Window.partitionBy(*chain).orderBy("__bucket")
     following = firsts.withColumn("__next_bucket_first", F.lead("__first").over(w_chain)) \
         .select(*parts, "__next_bucket_first")
     joined = inside.join(following, on=parts, how="left")
     return joined.withColumn("next_ts", F.coalesce("__next_in", "__next_bucket_first")) \
-        .drop("__next_in", "__next_bucket_first", "__bucket")
+        .drop("__next_in", "__next_bucket_first", "__bucket", "__pos")
 
 
 def flag_first_contact(calls: DataFrame) -> DataFrame:
@@ -121,9 +131,11 @@ def flag_first_contact(calls: DataFrame) -> DataFrame:
     A chain is (channel, caller, service), comparing caller and service
     without trailing spaces or case; unknown (NULL) callers chain together but
     apart from ''. Each contact is compared with the next one of its chain.
+    Repeated deliveries of an interaction are copies, so the direction and
+    answer filters run before deduplication and reach the Parquet scan.
     """
-    answered = distinct_calls(calls).filter(
-        (F.col("direction") == "INBOUND") & F.col("agent_start_ts").isNotNull())
+    inbound = calls.filter((F.col("direction") == "INBOUND") & F.col("agent_start_ts").isNotNull())
+    answered = distinct_calls(inbound, ["media", "ani", "service", "login_id", "agent_start_ts"])
     base = answered.select(
         "interaction_id",
         F.when(F.col("media") == "VOICE", F.lit("LLAMADAS"))
@@ -134,7 +146,7 @@ def flag_first_contact(calls: DataFrame) -> DataFrame:
         F.coalesce(F.concat(F.lit("="), collation_key("service")), F.lit("NULL")).alias("__srv_k"),
         F.coalesce(F.col("media"), F.lit("")).alias("__ch_k"),
     )
-    chained = next_in_chain(base, ["__ch_k", "__ani_k", "__srv_k"], "start_ts", "interaction_id")
+    chained = next_in_chain(materialize(base), ["__ch_k", "__ani_k", "__srv_k"], "start_ts", "interaction_id")
     gap = seconds_between("start_ts", "next_ts")
     flags = [F.when(gap <= secs, F.lit(0)).otherwise(F.lit(1)).cast("int").alias(name)
              for name, secs, _ in FCR_THRESHOLDS]
@@ -227,7 +239,8 @@ def call_fact(calls: DataFrame, staff: DataFrame, portfolio: DataFrame) -> DataF
     portfolio sides are first reduced to one row per join key, so the joins
     never multiply calls.
     """
-    facts = distinct_calls(calls).filter(is_valid_period_text("period")).select(
+    facts = distinct_calls(calls, ["period", "media", "direction", "start_ts", "ani", "customer_tax_id", "login_id",
+                                   "t_talk"]).filter(is_valid_period_text("period")).select(
         "interaction_id",
         F.col("period").cast("int").alias("period"),
         route_of(F.col("media"), F.col("direction")).alias("route"),
@@ -309,7 +322,7 @@ FROM f LEFT JOIN sup ON f.period = sup.period AND f.login_k = sup.login_k
 
 def phone_and_customer(calls: DataFrame) -> DataFrame:
     """Distinct interactions with normalised phone, customer id and start date."""
-    return distinct_calls(calls).select(
+    return distinct_calls(calls, ["ani", "customer_tax_id", "start_ts"]).select(
         "interaction_id",
         national_phone("ani").alias("phone"),
         rut_body("customer_tax_id").alias("customer_rut"),
@@ -421,7 +434,7 @@ FROM call_records GROUP BY ALL
 
 def calls_per_half_hour(calls: DataFrame) -> DataFrame:
     """Calls and answered calls per day and half-hour band (minute 30 closes the first half)."""
-    rows = distinct_calls(calls).select(
+    rows = distinct_calls(calls, ["start_ts", "agent_start_ts"]).select(
         F.to_date("start_ts").alias("call_date"),
         half_hour("start_ts").alias("half_hour"),
         hour_label("start_ts").alias("hour_label"),
@@ -566,7 +579,7 @@ FROM call_records
 
 def talk_totals(calls: DataFrame) -> DataFrame:
     """Calls and talk seconds by period, service and direction; NULL groups kept."""
-    rows = distinct_calls(calls).select(
+    rows = distinct_calls(calls, ["period", "service", "direction", "t_talk"]).select(
         "period", F.upper(F.trim("service")).alias("service"), "direction", "t_talk")
     return rows.groupBy("period", "service", "direction").agg(
         F.count(F.lit(1)).alias("n_calls"), F.sum("t_talk").cast("bigint").alias("talk_s"))
