@@ -23,6 +23,7 @@ from switchboard.functions.text import null_if_placeholder
 from switchboard.functions.time import (clock_text, half_hour, hour_band, hour_label,
                                         is_valid_period_text, next_period, seconds_between)
 from switchboard.operators.dedup import latest_per_key
+from switchboard.operators.joins import left_join_skipping_nulls
 from switchboard.operators.loads import CheckFailed, publish, read_current, replace_from_period
 from switchboard.operators.quality import ColumnSpec, compare_schema, require_schema
 from switchboard.operators.stages import materialize
@@ -237,7 +238,8 @@ def call_fact(calls: DataFrame, staff: DataFrame, portfolio: DataFrame) -> DataF
 
     Rows whose period is not a valid yyyyMM are dropped. The staff and
     portfolio sides are first reduced to one row per join key, so the joins
-    never multiply calls.
+    never multiply calls; calls without a login or customer id skip the
+    corresponding join instead of crowding one partition.
     """
     facts = distinct_calls(calls, ["period", "media", "direction", "start_ts", "ani", "customer_tax_id", "login_id",
                                    "t_talk"]).filter(is_valid_period_text("period")).select(
@@ -253,13 +255,14 @@ def call_fact(calls: DataFrame, staff: DataFrame, portfolio: DataFrame) -> DataF
         collation_key("login_id").alias("__login_k"),
         "t_talk",
     )
+    facts = materialize(facts)
     supervisors = staff.groupBy(F.col("period"), collation_key("login_id").alias("__login_k")) \
         .agg(F.min("supervisor_login").alias("supervisor_login"))
     segments = portfolio.groupBy(
         F.col("period"), F.split_part(F.col("customer_tax_id"), F.lit("-"), F.lit(1)).alias("customer_rut")
     ).agg(F.min("segment").alias("segment"))
-    out = facts.join(supervisors, on=["period", "__login_k"], how="left") \
-        .join(segments, on=["period", "customer_rut"], how="left")
+    out = left_join_skipping_nulls(left_join_skipping_nulls(facts, supervisors, ["period", "__login_k"]),
+                                   segments, ["period", "customer_rut"])
     return out.select(
         "interaction_id", "period", "route", "start_ts", "hour_band", "half_hour", "phone",
         "customer_rut", "login_id", "supervisor_login",
@@ -337,14 +340,14 @@ def fill_customer_from_phone(calls: DataFrame) -> DataFrame:
     ('HISTORY'); the smallest id ever seen with it ('ANY'). The per-phone and
     per-day summaries are aggregations (partial map-side), joined back once.
     """
-    rows = phone_and_customer(calls)
+    rows = materialize(phone_and_customer(calls))
     known = rows.filter(F.col("phone").isNotNull() & F.col("customer_rut").isNotNull())
     same_day = known.groupBy("phone", "call_date").agg(F.min("customer_rut").alias("__same_day"))
     per_phone = known.groupBy("phone").agg(
         F.min("customer_rut").alias("__any"),
         F.countDistinct("customer_rut").alias("__n_ruts"))
-    out = rows.join(same_day, on=["phone", "call_date"], how="left") \
-        .join(per_phone, on="phone", how="left")
+    out = left_join_skipping_nulls(left_join_skipping_nulls(rows, same_day, ["phone", "call_date"]),
+                                   per_phone, ["phone"])
     history = F.when(F.col("__n_ruts") == 1, F.col("__any"))
     filled = F.coalesce("customer_rut", "__same_day", history, "__any")
     source = (F.when(F.col("customer_rut").isNotNull(), F.lit("OWN"))

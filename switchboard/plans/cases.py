@@ -18,6 +18,7 @@ from switchboard.functions.text import (clean_text, count_not_cp1252, repair_moj
                                         to_cp1252_or_question)
 from switchboard.functions.time import parse_mixed_date
 from switchboard.operators.dedup import latest_per_key
+from switchboard.operators.stages import materialize
 from switchboard.operators.loads import (CheckFailed, insert_missing, publish, read_current, replace_by_key,
                                          require_unique)
 from switchboard.sources.tables import read_table
@@ -220,6 +221,19 @@ def latest_change_by(history: DataFrame, statuses) -> DataFrame:
         .select("case_number", F.col("__b.changed_by").alias("changed_by"))
 
 
+def latest_closers(history: DataFrame) -> DataFrame:
+    """Per case, the author of the latest change to a resolved status and of
+    the latest change to a cancelled or rejected status, in one aggregation."""
+    rows = history_rows(history).filter(
+        (F.col("field") == "Estado") & F.col("new_value").isin(*RESOLVED_STATUSES, *CANCELLED_STATUSES))
+    change = F.struct("changed_at", "changed_by")
+    resolved = F.col("new_value").isin(*RESOLVED_STATUSES)
+    return rows.groupBy("case_number").agg(F.max(F.when(resolved, change)).alias("__r"),
+                                           F.max(F.when(~resolved, change)).alias("__c")) \
+        .select("case_number", F.col("__r.changed_by").alias("resolved_by"),
+                F.col("__c.changed_by").alias("cancelled_by"))
+
+
 def comment_tags(comments: DataFrame, staff: DataFrame) -> DataFrame:
     """Per case, the staff login tagged ('@login') in its latest comment that
     tags a known login; ties by greatest login."""
@@ -255,12 +269,12 @@ def assign_owners(cases: DataFrame, comments: DataFrame, history: DataFrame, sta
     """
     cur = current_cases(cases)
     by_name = name_to_login(staff)
-    resolver = latest_change_by(history, RESOLVED_STATUSES) \
-        .join(by_name, trimmed_key("changed_by") == by_name["__name_k"], "left") \
-        .select("case_number", F.col("login").alias("resolver_login"))
-    canceller = latest_change_by(history, CANCELLED_STATUSES) \
-        .join(by_name, trimmed_key("changed_by") == by_name["__name_k"], "left") \
-        .select("case_number", F.col("login").alias("canceller_login"))
+    closers = latest_closers(history)
+    res_names = by_name.select(F.col("__name_k").alias("__rk"), F.col("login").alias("resolver_login"))
+    can_names = by_name.select(F.col("__name_k").alias("__ck"), F.col("login").alias("canceller_login"))
+    closers = closers.join(res_names, trimmed_key("resolved_by") == F.col("__rk"), "left") \
+        .join(can_names, trimmed_key("cancelled_by") == F.col("__ck"), "left") \
+        .select("case_number", "resolver_login", "canceller_login")
     holder = cur.select("case_number", "status", "owner_name", "created_by",
                         trimmed_key("owner_name").alias("__name_k")) \
         .join(by_name, on="__name_k", how="left") \
@@ -268,8 +282,7 @@ def assign_owners(cases: DataFrame, comments: DataFrame, history: DataFrame, sta
                     F.when(~F.col("status").isin(*RESOLVED_STATUSES, *CANCELLED_STATUSES)
                            | F.col("status").isNull(), F.col("login")))
     out = holder.join(comment_tags(comments, staff), "case_number", "left") \
-        .join(resolver, "case_number", "left") \
-        .join(canceller, "case_number", "left") \
+        .join(closers, "case_number", "left") \
         .join(pending_codes(comments), "case_number", "left")
     owner = F.coalesce("comment_login", "holder_login", "resolver_login", "canceller_login", F.lit("EXTERNO"))
     source = (F.when(F.col("comment_login").isNotNull(), F.lit("COMMENT"))
@@ -363,7 +376,9 @@ def line_group(line: Column) -> Column:
 def track_cases(cases: DataFrame, comments: DataFrame, as_of: Column) -> DataFrame:
     """One tracking row per current case: status group, line group, ageing,
     number of child cases and the latest comment time."""
-    cur = current_cases(cases)
+    cur = materialize(current_cases(cases).select(
+        "case_number", "parent_case_number", "status", "business_line", "opened_at", "resolved_at", "closed_at",
+        "last_modified_at"))
     children = cur.filter(F.col("parent_case_number").isNotNull()) \
         .groupBy(F.col("parent_case_number").alias("case_number")) \
         .agg(F.countDistinct("case_number").alias("n_children"))
