@@ -14,6 +14,7 @@ from switchboard.operators.business_time import (with_business_minutes, with_cal
                                                  working_calendar)
 
 T = dt.datetime
+# Holiday dates made up for the test calendar.
 HOLIDAYS = {dt.date(2026, 1, 1), dt.date(2026, 4, 3), dt.date(2026, 5, 1), dt.date(2026, 9, 18), dt.date(2026, 12, 25)}
 
 

@@ -1,4 +1,8 @@
-"""Edge cases of the operators on small rows built here."""
+"""Edge cases of the operators on small rows built here.
+
+Every caller number, login, tax id, mailbox and text below is made up for the
+tests, including the deliberately damaged (misdecoded) strings.
+"""
 
 from __future__ import annotations
 
