@@ -177,3 +177,48 @@ def scd1_dimension(dimension: DataFrame | None, master: DataFrame, facts: DataFr
     if dimension is None:
         return best
     return best.join(dimension.select("member", "key"), "member", "left")
+
+
+def period_of(col: Column | str) -> Column:
+    """yyyyMM as an integer from a number, text or timestamp column; NULL when unreadable."""
+    c = F.col(col) if isinstance(col, str) else col
+    text = c.cast("string")
+    return (F.when(text.rlike(r"^[0-9]{4}(0[1-9]|1[0-2])$"), text.cast("int"))
+             .when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"),
+                   F.concat(F.substring(text, 1, 4), F.substring(text, 6, 2)).cast("int")))
+
+
+def period_filter(df: DataFrame, col: str, period: int, onward: bool = False) -> DataFrame:
+    """Rows at ``period`` (or from it onward); unreadable periods drop out."""
+    p = period_of(col)
+    return df.filter(p >= period if onward else p == period)
+
+
+def validity_join(events: DataFrame, history: DataFrame, key: str, day: str, valid_from: str, valid_to: str,
+                  values: Sequence[str], missing: str | None = "") -> DataFrame:
+    """Attach the history version whose inclusive [valid_from, valid_to]
+    (NULL end open) holds the event day; no match gives ``missing``. One row
+    per event row: overlapping versions resolve to the latest start."""
+    h = history.select(F.col(key).alias("__hk"), valid_from, valid_to, *values)
+    keys = events.select(key, day).distinct()
+    cand = keys.join(h, (F.col(key) == F.col("__hk")) & (F.col(day) >= F.col(valid_from))
+                     & (F.col(valid_to).isNull() | (F.col(day) <= F.col(valid_to))))
+    best = cand.groupBy(key, day).agg(F.max(F.struct(valid_from, *values)).alias("__v"))
+    j = events.join(best, [key, day], "left")
+    fill = (lambda c: F.coalesce(c, F.lit(missing))) if missing is not None else (lambda c: c)
+    return j.select(*events.columns, *[fill(F.col(f"__v.{v}")).alias(v) for v in values])
+
+
+def exists_flag(df: DataFrame, members: DataFrame, key: str, out: str, labels=("SI", "NO")) -> DataFrame:
+    """Yes/no column telling whether the row's key is in ``members``."""
+    m = members.select(F.col(key).alias("__m")).distinct().withColumn("__in", F.lit(True))
+    j = df.join(m, F.col(key) == F.col("__m"), "left")
+    return j.withColumn(out, F.when(F.col("__in"), F.lit(labels[0])).otherwise(F.lit(labels[1]))) \
+        .drop("__m", "__in")
+
+
+def unambiguous_mapping(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Keys with exactly one distinct non-empty value, with that value."""
+    rows = df.filter(F.col(key).isNotNull() & F.col(value).isNotNull() & (F.trim(F.col(value)) != ""))
+    return rows.groupBy(key).agg(F.countDistinct(value).alias("__n"), F.min(value).alias(value)) \
+        .filter(F.col("__n") == 1).drop("__n")

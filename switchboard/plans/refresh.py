@@ -400,3 +400,37 @@ def schedule_report(runs: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
 def refresh_schedule_report(spark: SparkSession, root: str) -> DataFrame:
     """Weekly occupancy heat map of dataset refreshes, with collisions flagged."""
     return schedule_report(read_table(spark, root, "refresh_runs"))
+
+
+# Windows time-zone names found in BI schedules and their IANA zones (CLDR mapping).
+WINDOWS_ZONES = {
+    "UTC": "UTC",
+    "Pacific SA Standard Time": "America/Santiago",
+    "SA Pacific Standard Time": "America/Bogota",
+    "SA Western Standard Time": "America/La_Paz",
+    "Argentina Standard Time": "America/Buenos_Aires",
+    "E. South America Standard Time": "America/Sao_Paulo",
+    "Eastern Standard Time": "America/New_York",
+    "Central Standard Time": "America/Chicago",
+    "Pacific Standard Time": "America/Los_Angeles",
+    "GMT Standard Time": "Europe/London",
+    "Romance Standard Time": "Europe/Paris",
+}
+
+
+def zone_of(name: Column) -> Column:
+    """IANA zone of a Windows zone name; IANA names pass through."""
+    mapping = F.create_map(*[F.lit(x) for kv in WINDOWS_ZONES.items() for x in kv])
+    return F.coalesce(F.element_at(mapping, name), name)
+
+
+def shift_weekly_slot(weekday: Column, minute: Column, from_zone: Column, to_zone: Column,
+                      week_of: Column) -> tuple[Column, Column]:
+    """A weekly slot (ISO weekday, minute of day) in ``from_zone`` expressed in
+    ``to_zone`` for the week starting on date ``week_of``; the weekday changes
+    when the shift crosses midnight."""
+    start = F.make_timestamp_ntz(F.year(week_of), F.month(week_of), F.dayofmonth(week_of), F.lit(0), F.lit(0),
+                                 F.lit(0))
+    local = start + F.make_dt_interval(weekday - 1, F.lit(0), minute)
+    moved = F.convert_timezone(zone_of(from_zone), zone_of(to_zone), local)
+    return ((F.dayofweek(moved) + 5) % 7 + 1).cast("int"), (F.hour(moved) * 60 + F.minute(moved)).cast("int")

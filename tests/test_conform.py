@@ -93,3 +93,37 @@ def test_scd1_dimension_prefers_master_then_latest_fact(spark):
     dim = spark.createDataFrame([("m1", 7)], "member string, key int")
     got = sorted(tuple(r) for r in scd1_dimension(dim, master, facts, "member", ["seg"], "o", "o").collect())
     assert got == [("m1", "Seg B", 7), ("m2", "Seg G", None)]
+
+
+def test_period_filter_reads_numbers_text_and_timestamps(spark):
+    from switchboard.operators.conform import period_filter
+    df = spark.createDataFrame([("202601",), ("2026-01-15 10:00:00",), ("2026-02-01",), ("abc",), (None,)], "p string")
+    assert period_filter(df, "p", 202601).count() == 2
+    assert period_filter(df, "p", 202601, onward=True).count() == 3
+
+
+def test_validity_join_inclusive_bounds_and_blank_when_missing(spark):
+    from switchboard.operators.conform import validity_join
+    ev = spark.createDataFrame([("c1", dt.date(2026, 1, 31)), ("c1", dt.date(2026, 2, 1)), ("c9", dt.date(2026, 1, 1))],
+                               "k string, d date")
+    hist = spark.createDataFrame([("c1", dt.date(2026, 1, 1), dt.date(2026, 1, 31), "A"),
+                                  ("c1", dt.date(2026, 2, 1), None, "B")], "k string, f date, t date, seg string")
+    got = sorted((r["k"], str(r["d"]), r["seg"]) for r in validity_join(ev, hist, "k", "d", "f", "t", ["seg"]).collect())
+    assert got == [("c1", "2026-01-31", "A"), ("c1", "2026-02-01", "B"), ("c9", "2026-01-01", "")]
+
+
+def test_exists_flag_and_unambiguous_mapping(spark):
+    from switchboard.operators.conform import exists_flag, unambiguous_mapping
+    df = spark.createDataFrame([("p1", "r1"), ("p1", "r1"), ("p2", "r1"), ("p2", "r2"), ("p3", "")], "phone string, rut string")
+    assert sorted(tuple(r) for r in unambiguous_mapping(df, "phone", "rut").collect()) == [("p1", "r1")]
+    members = spark.createDataFrame([("p2",)], "phone string")
+    flags = {r["phone"]: r["authorised"] for r in exists_flag(df.distinct(), members, "phone", "authorised").collect()}
+    assert flags == {"p1": "NO", "p2": "SI", "p3": "NO"}
+
+
+def test_weekly_slot_moves_across_zones_and_midnight(spark):
+    from switchboard.plans.refresh import shift_weekly_slot
+    df = spark.createDataFrame([(2, 120, "UTC", "-05:00", dt.date(2026, 1, 5))],
+                               "wd int, m int, src string, dst string, week date")
+    wd, m = shift_weekly_slot(F.col("wd"), F.col("m"), F.col("src"), F.col("dst"), F.col("week"))
+    assert tuple(df.select(wd, m).collect()[0]) == (1, 21 * 60)
