@@ -31,8 +31,24 @@ def _jvm_fs(spark: SparkSession, path: str):
     return jvm, fs, hpath
 
 
-def _commits(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """Committed versions of the table at ``root`` as (sequence, folder name)."""
+def _read_text(spark: SparkSession, path) -> list[str]:
+    jvm, fs, _ = _jvm_fs(spark, str(path))
+    stream = fs.open(path)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            if line.strip():
+                lines.append(line.strip())
+            line = reader.readLine()
+        return lines
+    finally:
+        stream.close()
+
+
+def _commits(spark: SparkSession, root: str) -> list[tuple[int, list[str]]]:
+    """Committed versions of the table at ``root`` as (sequence, folder names)."""
     jvm, fs, hpath = _jvm_fs(spark, root)
     if not fs.exists(hpath):
         return []
@@ -40,59 +56,77 @@ def _commits(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if name.startswith(COMMIT_PREFIX):
-            seq = int(name[len(COMMIT_PREFIX):])
-            stream = fs.open(status.getPath())
-            try:
-                reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                found.append((seq, reader.readLine().strip()))
-            finally:
-                stream.close()
+            found.append((int(name[len(COMMIT_PREFIX):]), _read_text(spark, status.getPath())))
     return sorted(found)
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the current version of the table at ``root``, or None if unset."""
+def current_parts(spark: SparkSession, root: str) -> list[str]:
+    """Folders that make up the current version of the table at ``root``."""
     commits = _commits(spark, root)
     if not commits:
-        return None
-    return f"{root.rstrip('/')}/{commits[-1][1]}"
+        return []
+    return [f"{root.rstrip('/')}/{name}" for name in commits[-1][1]]
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Folder of the current version when it is a single folder, else its first folder."""
+    parts = current_parts(spark, root)
+    return parts[0] if parts else None
 
 
 def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """The current version of a versioned table, None when nothing was published."""
-    path = current_version(spark, root)
-    if path is None:
+    parts = current_parts(spark, root)
+    if not parts:
         return None
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet(*parts)
 
 
-def publish(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as a new version of the table at ``root`` and make it current.
+def _commit(spark: SparkSession, root: str, seq: int, names: list[str]) -> None:
+    jvm, fs, _ = _jvm_fs(spark, root)
+    marker = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{COMMIT_PREFIX}{seq:08d}")
+    out = fs.create(marker, False)
+    try:
+        out.write(bytearray("\n".join(names).encode("utf-8")))
+    finally:
+        out.close()
 
-    The commit marker naming the new folder is written only after the data is
-    complete, so a failure mid-write leaves the previous version current.
-    Earlier versions are kept; retiring them is left to the table's owner.
-    """
+
+def _write_version(df: DataFrame, root: str, partition_by: Sequence[str]) -> tuple[int, str, list]:
     spark = df.sparkSession
     commits = _commits(spark, root)
     seq = commits[-1][0] + 1 if commits else 1
     name = f"v-{seq:08d}-{uuid.uuid4().hex[:8]}"
-    path = f"{root.rstrip('/')}/{name}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    jvm, fs, _ = _jvm_fs(spark, root)
-    marker = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{COMMIT_PREFIX}{seq:08d}")
-    out = fs.create(marker, False)
-    try:
-        out.write(bytearray(name.encode("utf-8")))
-    finally:
-        out.close()
-    return path
+    writer.parquet(f"{root.rstrip('/')}/{name}")
+    return seq, name, commits
+
+
+def publish(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as a new version of the table at ``root`` and make it current.
+
+    The commit marker naming the new folder is written only after the data is
+    complete, so a failure mid-write leaves the previous version current.
+    Earlier versions are kept; retiring them is left to the table's owner.
+    """
+    seq, name, _ = _write_version(df, root, partition_by)
+    _commit(df.sparkSession, root, seq, [name])
+    return f"{root.rstrip('/')}/{name}"
+
+
+def publish_append(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
+    """Append ``rows`` as a new version made of the current version's folders
+    plus one folder holding only the new rows. Insert-only loads therefore
+    write what they add, never the whole table again."""
+    seq, name, commits = _write_version(rows, root, partition_by)
+    previous = commits[-1][1] if commits else []
+    _commit(rows.sparkSession, root, seq, previous + [name])
+    return f"{root.rstrip('/')}/{name}"
 
 
 def replace_from_period(target: DataFrame | None, batch: DataFrame, period_col: str,
@@ -165,6 +199,16 @@ def anti_join_null_safe(batch: DataFrame, loaded: DataFrame, keys: Sequence[str]
     return batch.join(ref, on=cond, how="left_anti")
 
 
+def missing_rows(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
+                 parents: DataFrame | None = None, parent_key: str | None = None) -> DataFrame:
+    """Batch rows whose parent exists and whose key (NULL-safe) the target
+    lacks: what an insert-only merge adds. Duplicates inside the batch all stay."""
+    fresh = batch
+    if parents is not None and parent_key is not None:
+        fresh = fresh.join(parents.select(parent_key).distinct(), on=parent_key, how="left_semi")
+    return fresh if target is None else anti_join_null_safe(fresh, target, keys)
+
+
 def insert_missing(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
                    parents: DataFrame | None = None, parent_key: str | None = None) -> DataFrame:
     """Insert-only merge: batch rows whose parent exists and whose key (compared
@@ -188,3 +232,12 @@ def require_empty(df: DataFrame, message: str) -> None:
     """Raise ``CheckFailed`` when ``df`` has any row."""
     if df.limit(1).count() > 0:
         raise CheckFailed(message)
+
+
+def compact(spark: SparkSession, root: str, partition_by: Sequence[str] = ()) -> str | None:
+    """Rewrite a table whose version has accumulated many appended folders as
+    one folder; run it off the load path (for example nightly)."""
+    current = read_current(spark, root)
+    if current is None or len(current_parts(spark, root)) <= 1:
+        return None
+    return publish(current, root, partition_by)

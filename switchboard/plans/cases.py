@@ -19,8 +19,8 @@ from switchboard.functions.text import (clean_text, count_not_cp1252, repair_moj
 from switchboard.functions.time import parse_mixed_date
 from switchboard.operators.dedup import latest_per_key
 from switchboard.operators.stages import materialize
-from switchboard.operators.loads import (CheckFailed, insert_missing, publish, read_current, replace_by_key,
-                                         require_unique)
+from switchboard.operators.loads import (CheckFailed, missing_rows, publish, publish_append, read_current,
+                                         replace_by_key, require_unique)
 from switchboard.sources.tables import read_table
 
 CASE_ORDER = ["last_modified_at", "extracted_at", "status"]
@@ -119,7 +119,8 @@ def ingest_quality_counts(cases: DataFrame) -> DataFrame:
 def load_cases(spark: SparkSession, root: str, target_root: str) -> dict[str, object]:
     """Load the extract: replace current cases by key, then insert history and
     comment rows of known cases that are not already present (NULL equal to
-    NULL). A rerun with the same extract leaves every table unchanged.
+    NULL); those two tables only receive the new rows. A rerun with the same
+    extract leaves every table's content unchanged.
     """
     raw = read_table(spark, root, "crm_cases")
     batch = typed_cases(raw)
@@ -130,14 +131,15 @@ def load_cases(spark: SparkSession, root: str, target_root: str) -> dict[str, ob
     hist_root = f"{target_root.rstrip('/')}/history"
     hist_cols = ["history_id", "case_number", "changed_by", "changed_at", "field", "old_value", "new_value"]
     hist_batch = read_table(spark, root, "case_history").select(*hist_cols).distinct()
-    new_hist = insert_missing(read_current(spark, hist_root), hist_batch, hist_cols, known, "case_number")
+    new_hist = missing_rows(read_current(spark, hist_root), hist_batch, hist_cols, known, "case_number")
     com_root = f"{target_root.rstrip('/')}/comments"
     com_cols = ["case_number", "author", "created_at", "body"]
     com_batch = read_table(spark, root, "case_comments").select(*com_cols).distinct()
-    new_com = insert_missing(read_current(spark, com_root), com_batch, com_cols, known, "case_number")
+    new_com = missing_rows(read_current(spark, com_root), com_batch, com_cols, known, "case_number")
     counts = ingest_quality_counts(raw).first().asDict()
-    return {"cases": publish(new_cases, cases_root), "history": publish(new_hist, hist_root),
-            "comments": publish(new_com, com_root), "counts": counts}
+    cases_path = publish(new_cases, cases_root)
+    return {"cases": cases_path, "history": publish_append(new_hist, hist_root),
+            "comments": publish_append(new_com, com_root), "counts": counts}
 
 
 CASE_INGEST_SQL = f"""

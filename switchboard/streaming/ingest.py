@@ -15,20 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard.operators.dedup import earliest_per_key, latest_per_key
-from switchboard.operators.loads import anti_join_null_safe, publish, read_current
+from switchboard.operators.loads import anti_join_null_safe, publish, publish_append, read_current
 
 COMMENT_KEY = ["case_number", "author", "created_at", "body"]
 CASE_ORDER = ["last_modified_at", "extracted_at", "status"]
 
 
-def merge_comments(target: DataFrame | None, batch: DataFrame, known_cases: DataFrame) -> DataFrame:
-    """Insert-only merge of a comment batch: rows of known cases whose comment
-    is not stored yet; within the batch a comment keeps its earliest load."""
+def new_comments(target: DataFrame | None, batch: DataFrame, known_cases: DataFrame) -> DataFrame:
+    """The rows an insert-only merge of a comment batch adds: comments of
+    known cases not stored yet; within the batch a comment keeps its earliest load."""
     rows = batch.join(known_cases, "case_number", "left_semi")
     rows = earliest_per_key(rows.select(*COMMENT_KEY, "loaded_at"), COMMENT_KEY, ["loaded_at"])
     if target is None:
         return rows
-    return target.unionByName(anti_join_null_safe(rows, target, COMMENT_KEY))
+    return anti_join_null_safe(rows, target, COMMENT_KEY)
+
+
+def merge_comments(target: DataFrame | None, batch: DataFrame, known_cases: DataFrame) -> DataFrame:
+    """The comment table after an insert-only merge of a batch."""
+    added = new_comments(target, batch, known_cases)
+    return added if target is None else target.unionByName(added)
 
 
 def merge_case_versions(target: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -41,19 +47,26 @@ def merge_case_versions(target: DataFrame | None, batch: DataFrame) -> DataFrame
 
 
 def run_stream(spark: SparkSession, landing: str, schema, checkpoint: str, target_root: str,
-               merge: Callable[[DataFrame | None, DataFrame], DataFrame], files_per_batch: int = 1) -> None:
+               merge: Callable[[DataFrame | None, DataFrame], DataFrame], files_per_batch: int = 1,
+               append: bool = False) -> None:
     """Process every file that has landed, batch by batch, then stop.
 
-    Each batch is merged with the current version of the target and published
-    as a new version. ``trigger(availableNow=True)`` makes the run finite, so
-    the same code serves scheduled intraday runs and catch-up after a stop.
+    Each batch is merged with the current version of the target. With
+    ``append`` the merge returns only the rows to add, which are appended as
+    a new folder of the table; otherwise it returns the new table, published
+    whole. ``trigger(availableNow=True)`` makes the run finite, so the same
+    code serves scheduled intraday runs and catch-up after a stop.
     """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        publish(merge(read_current(batch.sparkSession, target_root), batch), target_root)
+        result = merge(read_current(batch.sparkSession, target_root), batch)
+        if append:
+            publish_append(result, target_root)
+        else:
+            publish(result, target_root)
 
     query = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
@@ -64,7 +77,11 @@ def ingest_comments(spark: SparkSession, landing: str, checkpoint: str, target_r
                     known_cases: DataFrame, schema) -> DataFrame:
     """Stream comment extracts into the comments of known cases; returns the target."""
     cases = known_cases.select("case_number").distinct()
-    run_stream(spark, landing, schema, checkpoint, target_root, lambda t, b: merge_comments(t, b, cases))
+
+    def merge(target: DataFrame | None, batch: DataFrame) -> DataFrame:
+        return new_comments(target, batch, cases)
+
+    run_stream(spark, landing, schema, checkpoint, target_root, merge, append=True)
     return read_current(spark, target_root)
 
 
