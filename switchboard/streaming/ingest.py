@@ -74,18 +74,19 @@ def run_stream(spark: SparkSession, landing: str, schema, checkpoint: str, targe
 
 
 def ingest_comments(spark: SparkSession, landing: str, checkpoint: str, target_root: str,
-                    known_cases: DataFrame, schema) -> DataFrame:
+                    known_cases: DataFrame, schema, files_per_batch: int = 1) -> DataFrame:
     """Stream comment extracts into the comments of known cases; returns the target."""
     cases = known_cases.select("case_number").distinct()
 
     def merge(target: DataFrame | None, batch: DataFrame) -> DataFrame:
         return new_comments(target, batch, cases)
 
-    run_stream(spark, landing, schema, checkpoint, target_root, merge, append=True)
+    run_stream(spark, landing, schema, checkpoint, target_root, merge, files_per_batch, append=True)
     return read_current(spark, target_root)
 
 
-def upsert_cases(spark: SparkSession, landing: str, checkpoint: str, target_root: str, schema) -> DataFrame:
+def upsert_cases(spark: SparkSession, landing: str, checkpoint: str, target_root: str, schema,
+                 files_per_batch: int = 1) -> DataFrame:
     """Stream case extracts keeping one current row per case; returns the target."""
-    run_stream(spark, landing, schema, checkpoint, target_root, merge_case_versions)
+    run_stream(spark, landing, schema, checkpoint, target_root, merge_case_versions, files_per_batch)
     return read_current(spark, target_root)
