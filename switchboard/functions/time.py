@@ -73,6 +73,12 @@ def hour_label(col: Column | str) -> Column:
     return F.format_string("%02d A %02d", h, h + 1)
 
 
+def hour_label_wrapped(col: Column | str) -> Column:
+    """'HH A HH+1' with two digits where hour 23 wraps to '23 A 00'."""
+    h = F.hour(_c(col))
+    return F.format_string("%02d A %02d", h, (h + 1) % 24)
+
+
 def clock_text(col: Column | str) -> Column:
     """Time of day as 'HH:mm:ss'."""
     return F.date_format(_c(col), "HH:mm:ss")

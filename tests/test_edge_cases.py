@@ -181,3 +181,27 @@ def test_utc_to_fixed_offset_changes_weekday(spark):
     row = spark.createDataFrame([(T(2026, 1, 6, 2, 0),)], "t timestamp_ntz").select(
         to_local(F.col("t"), "-05:00").alias("l")).collect()[0]
     assert row["l"] == T(2026, 1, 5, 21, 0)
+
+
+def test_read_csv_choosing_encoding_per_file(spark, scratch_dir):
+    import os
+    from switchboard.sources.delimited import read_csv_any_encoding
+    # Made-up files for the test: one UTF-8, one code page 1252.
+    os.makedirs(scratch_dir, exist_ok=True)
+    with open(f"{scratch_dir}/a.csv", "w", encoding="utf-8") as f:
+        f.write('id;txt\n1;"año\nnuevo"\n')
+    with open(f"{scratch_dir}/b.csv", "w", encoding="cp1252") as f:
+        f.write('id;txt\n2;"canción €"\n')
+    got = {r["id"]: (r["txt"], r["encoding"]) for r in read_csv_any_encoding(spark, scratch_dir, ["id", "txt"]).collect()}
+    assert got == {"1": ("año\nnuevo", "UTF-8"), "2": ("canción €", "cp1252")}
+
+
+def test_hour_labels_and_address_rules(spark):
+    from switchboard.functions.time import hour_label, hour_label_wrapped
+    from switchboard.plans.mail import classify_by_address
+    df = spark.createDataFrame([(T(2026, 1, 1, 23, 10), " Ventas@X.cl ", "Entrada")],
+                               "t timestamp_ntz, contact string, kind string")
+    rules = [("VENTAS", "otro@x.cl; ventas@x.cl", "Salida"), ("VENTAS_IN", "ventas@x.cl", None)]
+    row = df.select(hour_label("t"), hour_label_wrapped("t"),
+                    classify_by_address(F.col("contact"), rules, F.col("kind"))).collect()[0]
+    assert tuple(row) == ("23 A 24", "23 A 00", "VENTAS_IN")
