@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from switchboard.operators.business_time import (with_business_minutes, with_calendar, with_open_time,
-                                                 working_days_between)
+from switchboard.operators.business_time import (with_business_minutes, with_open_time,
+                                                 with_working_days_between)
 from switchboard.operators.dedup import earliest_per_key
 from switchboard.plans.cases import current_cases
 
@@ -49,11 +49,12 @@ def retention_handling_rows(cases: DataFrame, notes: DataFrame, calendar: DataFr
     first_user = notes.filter(F.col("user").isNotNull()).groupBy("case_number").agg(
         F.min(F.struct(F.col("note_ts").isNull().alias("__no_ts"), "note_ts", "note_no", "user")).alias("__f")) \
         .select("case_number", F.col("__f.user").alias("first_user"))
-    rows = with_calendar(cur.join(first_user, "case_number", "left"), calendar)
-    rows = with_open_time(rows, "opened_at", "__start")
-    rows = with_business_minutes(rows, "__start", "closed_at", "__mins")
+    rows = cur.join(first_user, "case_number", "left")
+    rows = with_open_time(rows, "opened_at", "__start", calendar)
+    rows = with_business_minutes(rows, "__start", "closed_at", "__mins", calendar)
+    rows = with_working_days_between(rows, F.to_date("opened_at"), F.to_date("closed_at"), "__wd", calendar)
     days = F.when(F.col("closed_at").isNotNull() & (F.col("closed_at") >= F.col("opened_at")),
-                  working_days_between(F.to_date("opened_at"), F.to_date("closed_at")) - 1).cast("int")
+                  F.col("__wd") - 1).cast("int")
     rows = rows.withColumn("working_days", days)
     return rows.select("case_number", "status", "first_extract", "opened_at", "closed_at", "first_user",
                        "working_days", F.when(F.col("closed_at").isNotNull(), F.col("__mins")).alias("working_minutes"),

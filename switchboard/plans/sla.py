@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchboard.operators.business_time import (with_business_minutes, with_calendar, with_due_calendar,
-                                                 with_due_working, with_open_time, working_calendar,
-                                                 working_days_between)
+from switchboard.operators.business_time import (with_business_minutes, with_due_calendar, with_due_working,
+                                                 with_open_time, with_working_days_between, working_calendar)
 from switchboard.operators.loads import publish, require_unique
 from switchboard.plans.cases import CURRENT_CASES_CTE, current_cases
 from switchboard.sources.tables import read_table
@@ -126,7 +125,7 @@ def _calendar(spark: SparkSession, root: str) -> DataFrame:
 
 def working_calendar_job(spark: SparkSession, root: str) -> DataFrame:
     """Working-day calendar with its running index."""
-    return _calendar(spark, root)
+    return _calendar(spark, root).select("day", "working", "idx")
 
 
 WORKING_CALENDAR_SQL = """
@@ -137,10 +136,11 @@ SELECT day, working, CAST(sum(CAST(working AS INTEGER)) OVER (ORDER BY day) AS I
 """
 
 
-def with_due(df: DataFrame, opened: str, hours: str, mode: str, out: str) -> DataFrame:
+def with_due(df: DataFrame, opened: str, hours: str, mode: str, out: str, calendar: DataFrame,
+             start: str | None = None) -> DataFrame:
     """Add the due time: working-time arithmetic for HABIL rules, calendar hours otherwise."""
-    df = with_due_working(df, opened, hours, "__due_w")
-    df = with_due_calendar(df, opened, hours, "__due_c")
+    df = with_due_working(df, opened, hours, "__due_w", calendar, start)
+    df = with_due_calendar(df, opened, hours, "__due_c", calendar)
     return df.withColumn(out, F.when(F.col(mode) == "HABIL", F.col("__due_w")).otherwise(F.col("__due_c"))) \
         .drop("__due_w", "__due_c")
 
@@ -148,8 +148,8 @@ def with_due(df: DataFrame, opened: str, hours: str, mode: str, out: str) -> Dat
 def due_dates(cases: DataFrame, rules: DataFrame, calendar: DataFrame) -> DataFrame:
     """Due time of every current case from its opening time and SLA."""
     cur = attach_sla(current_cases(cases), rules)
-    timed = with_open_time(with_calendar(cur, calendar), "opened_at", "start_ts")
-    timed = with_due(timed, "opened_at", "sla_hours", "sla_mode", "due_ts")
+    timed = with_open_time(cur, "opened_at", "start_ts", calendar)
+    timed = with_due(timed, "opened_at", "sla_hours", "sla_mode", "due_ts", calendar, start="start_ts")
     return timed.select("case_number", "sla_hours", "sla_mode", "start_ts", "due_ts")
 
 
@@ -162,10 +162,9 @@ def sla_due_date(spark: SparkSession, root: str) -> DataFrame:
 def elapsed_minutes(cases: DataFrame, calendar: DataFrame, as_of: Column) -> DataFrame:
     """Working minutes between each case's business start and its end
     (resolved, else closed, else ``as_of``)."""
-    timed = with_calendar(current_cases(cases), calendar) \
-        .withColumn("end_ts", F.coalesce("resolved_at", "closed_at", as_of))
-    timed = with_open_time(timed, "opened_at", "start_ts")
-    timed = with_business_minutes(timed, "start_ts", "end_ts", "minutes")
+    timed = current_cases(cases).withColumn("end_ts", F.coalesce("resolved_at", "closed_at", as_of))
+    timed = with_open_time(timed, "opened_at", "start_ts", calendar)
+    timed = with_business_minutes(timed, "start_ts", "end_ts", "minutes", calendar)
     return timed.select("case_number", "start_ts", "end_ts", "minutes")
 
 
@@ -184,13 +183,12 @@ def business_minutes_job(spark: SparkSession, root: str, as_of: str | None = Non
 def sla_mart(cases: DataFrame, rules: DataFrame, calendar: DataFrame, as_of: Column) -> DataFrame:
     """SLA mart: rule, due time, elapsed and overdue working minutes, status."""
     cur = attach_sla(current_cases(cases), rules)
-    timed = with_calendar(cur, calendar) \
-        .withColumn("__end", F.coalesce("resolved_at", "closed_at", as_of)) \
+    timed = cur.withColumn("__end", F.coalesce("resolved_at", "closed_at", as_of)) \
         .withColumn("__done", F.col("resolved_at").isNotNull() | F.col("closed_at").isNotNull())
-    timed = with_open_time(timed, "opened_at", "__start")
-    timed = with_due(timed, "opened_at", "sla_hours", "sla_mode", "due_ts")
-    timed = with_business_minutes(timed, "__start", "__end", "elapsed_min")
-    timed = with_business_minutes(timed, "due_ts", "__end", "overdue_min")
+    timed = with_open_time(timed, "opened_at", "__start", calendar)
+    timed = with_due(timed, "opened_at", "sla_hours", "sla_mode", "due_ts", calendar, start="__start")
+    timed = with_business_minutes(timed, "__start", "__end", "elapsed_min", calendar)
+    timed = with_business_minutes(timed, "due_ts", "__end", "overdue_min", calendar)
     status = (F.when(F.col("__end") > F.col("due_ts"), F.lit("No cumple"))
                .when(F.col("__done"), F.lit("Cumple"))
                .otherwise(F.lit("En plazo")))
@@ -214,9 +212,10 @@ def publish_sla_mart(mart: DataFrame, target_root: str) -> str:
 def closure_days(cases: DataFrame, calendar: DataFrame) -> DataFrame:
     """Working days each case took to close (inclusive count less one) and
     flags for closure within 2 and 15 working days."""
-    timed = with_calendar(current_cases(cases), calendar)
+    timed = with_working_days_between(current_cases(cases), F.to_date("opened_at"), F.to_date("closed_at"),
+                                      "__wd", calendar)
     days = F.when(F.col("closed_at").isNotNull() & (F.col("closed_at") >= F.col("opened_at")),
-                  working_days_between(F.to_date("opened_at"), F.to_date("closed_at")) - 1).cast("int")
+                  F.col("__wd") - 1).cast("int")
     return timed.select("case_number", days.alias("days")).select(
         "case_number", "days",
         F.when(F.col("days") <= 2, 1).otherwise(0).alias("met_2"),

@@ -9,9 +9,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from switchboard.operators.business_time import (with_business_minutes, with_calendar, with_close_time,
-                                                 with_due_calendar, with_due_working, with_open_time,
-                                                 working_calendar)
+from switchboard.operators.business_time import (with_business_minutes, with_close_time, with_due_calendar,
+                                                 with_due_working, with_open_time, working_calendar)
 
 T = dt.datetime
 # Holiday dates made up for the test calendar.
@@ -102,12 +101,11 @@ def calendar(spark):
 
 def _run(spark, calendar, rows):
     df = spark.createDataFrame(rows, "id int, opened timestamp_ntz, ended timestamp_ntz, hours decimal(10,2)")
-    df = with_calendar(df, calendar)
-    df = with_open_time(df, "opened", "o")
-    df = with_close_time(df, "ended", "c")
-    df = with_due_working(df, "opened", "hours", "dw")
-    df = with_due_calendar(df, "opened", "hours", "dc")
-    df = with_business_minutes(df, "o", "ended", "mins")
+    df = with_open_time(df, "opened", "o", calendar)
+    df = with_close_time(df, "ended", "c", calendar)
+    df = with_due_working(df, "opened", "hours", "dw", calendar)
+    df = with_due_calendar(df, "opened", "hours", "dc", calendar)
+    df = with_business_minutes(df, "o", "ended", "mins", calendar)
     return {r["id"]: r for r in df.select("id", "o", "c", "dw", "dc", "mins").collect()}
 
 
