@@ -20,7 +20,7 @@ from switchboard.functions.keys import collation_key
 from switchboard.functions.phones import national_phone, phone_format
 from switchboard.functions.taxids import rut_body, split_rut
 from switchboard.functions.text import null_if_placeholder
-from switchboard.functions.time import (clock_text, half_hour, hour_band, hour_label,
+from switchboard.functions.time import (clock_text, epoch_seconds, half_hour, hour_band, hour_label,
                                         is_valid_period_text, next_period, seconds_between)
 from switchboard.operators.dedup import latest_per_key
 from switchboard.operators.joins import left_join_skipping_nulls
@@ -108,11 +108,12 @@ def next_in_chain(rows: DataFrame, chain: list[str], ts: str, tie: str,
 
     A chain can be very hot (a shared trunk number, or every anonymous
     caller), and a window over it would put the whole chain in one task. The
-    rows are therefore windowed per (chain, time bucket), a day by default, and
-    the last row of each bucket is stitched to the first row of the chain's
-    next non-empty bucket through a small per-bucket summary.
+    rows are therefore windowed per (chain, time bucket), an hour by default,
+    and the last row of each bucket is stitched to the first row of the chain's
+    next non-empty bucket through a per-bucket summary that holds at most one
+    row per chain and hour.
     """
-    bucket = F.to_date(F.col(ts)) if bucket is None else bucket
+    bucket = F.floor(epoch_seconds(ts) / 3600) if bucket is None else bucket
     with_bucket = rows.withColumn("__bucket", bucket)
     parts = chain + ["__bucket"]
     w = Window.partitionBy(*parts).orderBy(F.col(ts), F.col(tie))
