@@ -66,10 +66,6 @@ def history_rows(history: DataFrame) -> DataFrame:
     return latest_per_key(history, ["history_id"], ["extracted_at", "changed_by", "new_value"])
 
 
-def _cases(spark: SparkSession, root: str) -> DataFrame:
-    return current_cases(read_table(spark, root, "crm_cases"))
-
-
 # ---------------------------------------------------------------------------
 # typed current cases
 # ---------------------------------------------------------------------------
@@ -308,7 +304,7 @@ def publish_ownership(owners: DataFrame, target_root: str) -> str:
     return publish(owners, target_root)
 
 
-def _DUCK_STATUS_LIST(values) -> str:
+def _sql_list(values) -> str:
     """SQL list literal of text values."""
     return ", ".join(f"'{v}'" for v in values)
 
@@ -321,9 +317,9 @@ tags AS (SELECT case_number, created_at, unnest(regexp_extract_all(body, '@([A-Z
 ct AS (SELECT case_number, arg_max(login, (created_at, login)) AS comment_login
        FROM tags JOIN logins ON upper(tags.tag) = logins.tag_k GROUP BY case_number),
 res AS (SELECT case_number, arg_max(changed_by, (changed_at, changed_by)) AS changed_by FROM history_rows
-        WHERE field = 'Estado' AND new_value IN ({_DUCK_STATUS_LIST(RESOLVED_STATUSES)}) GROUP BY case_number),
+        WHERE field = 'Estado' AND new_value IN ({_sql_list(RESOLVED_STATUSES)}) GROUP BY case_number),
 can AS (SELECT case_number, arg_max(changed_by, (changed_at, changed_by)) AS changed_by FROM history_rows
-        WHERE field = 'Estado' AND new_value IN ({_DUCK_STATUS_LIST(CANCELLED_STATUSES)}) GROUP BY case_number),
+        WHERE field = 'Estado' AND new_value IN ({_sql_list(CANCELLED_STATUSES)}) GROUP BY case_number),
 codes AS (SELECT case_number, created_at,
                  upper(regexp_extract_all(body, '\\[([^\\[\\]]+)\\]', 1)[-1]) AS code
           FROM case_comments WHERE len(regexp_extract_all(body, '\\[([^\\[\\]]+)\\]', 1)) > 0),
@@ -331,7 +327,7 @@ pc AS (SELECT case_number, arg_max(code, (created_at, code)) AS pending_code FRO
 j AS (
     SELECT c.case_number, c.created_by,
            ct.comment_login,
-           CASE WHEN c.status IS NULL OR c.status NOT IN ({_DUCK_STATUS_LIST(RESOLVED_STATUSES + CANCELLED_STATUSES)})
+           CASE WHEN c.status IS NULL OR c.status NOT IN ({_sql_list(RESOLVED_STATUSES + CANCELLED_STATUSES)})
                 THEN h.login END AS holder_login,
            rn.login AS resolver_login, cn.login AS canceller_login, pc.pending_code
     FROM current_cases c
@@ -426,8 +422,8 @@ b AS (
            CASE WHEN status IN ('Cancelado', 'Canceled') THEN 'Cancelado' WHEN status = 'Rechazado' THEN 'Rechazado'
                 WHEN status IN ('Cerrado', 'Resuelto', 'Finalizado') THEN 'Finalizado' ELSE 'En proceso' END
                 AS general_status,
-           CASE WHEN business_line IN ({_DUCK_STATUS_LIST(MOBILE_LINES)}) THEN 'Móviles'
-                WHEN business_line IN ({_DUCK_STATUS_LIST(FIXED_LINES)}) THEN 'Fija'
+           CASE WHEN business_line IN ({_sql_list(MOBILE_LINES)}) THEN 'Móviles'
+                WHEN business_line IN ({_sql_list(FIXED_LINES)}) THEN 'Fija'
                 WHEN business_line IS NOT NULL AND business_line <> '' THEN 'Otros' END AS line_group
     FROM current_cases)
 SELECT b.case_number, general_status, line_group,
@@ -487,7 +483,7 @@ LAST_TRANSITION_SQL = f"""
 WITH {HISTORY_ROWS_CTE}
 SELECT case_number, new_value AS status, max(changed_at) AS changed_at,
        arg_max(changed_by, (changed_at, changed_by)) AS changed_by
-FROM history_rows WHERE field = 'Estado' AND new_value IN ({_DUCK_STATUS_LIST(TERMINAL_STATUSES)})
+FROM history_rows WHERE field = 'Estado' AND new_value IN ({_sql_list(TERMINAL_STATUSES)})
 GROUP BY case_number, new_value
 """
 

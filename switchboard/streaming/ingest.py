@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from switchboard.operators.dedup import earliest_per_key, latest_per_key
 from switchboard.operators.loads import anti_join_null_safe, publish, publish_append, read_current
