@@ -241,3 +241,45 @@ def compact(spark: SparkSession, root: str, partition_by: Sequence[str] = ()) ->
     if current is None or len(current_parts(spark, root)) <= 1:
         return None
     return publish(current, root, partition_by)
+
+
+BUCKET_COL = "__bucket"
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    """Stable bucket number of a key."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _bucket_entries(spark: SparkSession, root: str) -> dict[int, str]:
+    """Current folder of every bucket of a bucketed table."""
+    out = {}
+    for name in (_commits(spark, root)[-1][1] if _commits(spark, root) else []):
+        tail = name.rsplit("/", 1)[-1]
+        if tail.startswith(f"{BUCKET_COL}="):
+            out[int(tail.split("=", 1)[1])] = name
+    return out
+
+
+def upsert_buckets(batch: DataFrame, root: str, keys: Sequence[str], merge, buckets: int = 64) -> str:
+    """Merge ``batch`` into a key-bucketed table, rewriting only the buckets
+    that hold batch keys.
+
+    The table is stored as one folder per bucket (``xxhash64`` of the key); a
+    version lists the current folder of each bucket. ``merge(old, batch)``
+    returns the new rows of the touched buckets. Untouched buckets are
+    referenced, not copied, so a small batch costs a small write.
+    """
+    spark = batch.sparkSession
+    b = batch.withColumn(BUCKET_COL, bucket_of(keys, buckets))
+    touched = sorted(r[0] for r in b.select(BUCKET_COL).distinct().collect())
+    entries = _bucket_entries(spark, root)
+    old_paths = [f"{root.rstrip('/')}/{entries[t]}" for t in touched if t in entries]
+    old = None
+    if old_paths:
+        old = spark.read.schema(batch.schema).parquet(*old_paths)
+    merged = merge(old, b.drop(BUCKET_COL)).withColumn(BUCKET_COL, bucket_of(keys, buckets))
+    seq, name, commits = _write_version(merged, root, [BUCKET_COL])
+    kept = [entries[k] for k in sorted(entries) if k not in touched]
+    _commit(spark, root, seq, kept + [f"{name}/{BUCKET_COL}={t}" for t in touched])
+    return f"{root.rstrip('/')}/{name}"

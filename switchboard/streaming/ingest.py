@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from switchboard.operators.dedup import earliest_per_key, latest_per_key
-from switchboard.operators.loads import anti_join_null_safe, publish, publish_append, read_current
+from switchboard.operators.loads import anti_join_null_safe, publish, publish_append, read_current, upsert_buckets
 
 COMMENT_KEY = ["case_number", "author", "created_at", "body"]
 CASE_ORDER = ["last_modified_at", "extracted_at", "status"]
@@ -36,12 +36,14 @@ def merge_comments(target: DataFrame | None, batch: DataFrame, known_cases: Data
     return added if target is None else target.unionByName(added)
 
 
+CASE_COLUMNS = ["case_number", "status", "owner_name", "last_modified_at", "extracted_at"]
+
+
 def merge_case_versions(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Replace a case only when the batch holds a later version
     (last_modified_at, then extracted_at, then status)."""
-    cols = ["case_number", "status", "owner_name", "last_modified_at", "extracted_at"]
-    rows = batch.select(*cols)
-    both = rows if target is None else target.select(*cols).unionByName(rows)
+    rows = batch.select(*CASE_COLUMNS)
+    both = rows if target is None else target.select(*CASE_COLUMNS).unionByName(rows)
     return latest_per_key(both, ["case_number"], CASE_ORDER)
 
 
@@ -85,7 +87,20 @@ def ingest_comments(spark: SparkSession, landing: str, checkpoint: str, target_r
 
 
 def upsert_cases(spark: SparkSession, landing: str, checkpoint: str, target_root: str, schema,
-                 files_per_batch: int = 1) -> DataFrame:
-    """Stream case extracts keeping one current row per case; returns the target."""
-    run_stream(spark, landing, schema, checkpoint, target_root, merge_case_versions, files_per_batch)
+                 files_per_batch: int = 1, buckets: int = 64) -> DataFrame:
+    """Stream case extracts keeping one current row per case; returns the target.
+
+    The target is bucketed by case number and each micro-batch rewrites only
+    the buckets its cases fall in.
+    """
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        rows = batch.select(*CASE_COLUMNS)
+        upsert_buckets(rows, target_root, ["case_number"], merge_case_versions, buckets)
+
+    stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint) \
+        .trigger(availableNow=True).start().awaitTermination()
     return read_current(spark, target_root)

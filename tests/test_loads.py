@@ -135,3 +135,24 @@ def test_publish_versions_are_kept(spark, scratch_dir):
     publish(spark.createDataFrame([(1,)], "x int"), root)
     publish(spark.createDataFrame([(2,)], "x int"), root)
     assert [r[0] for r in read_current(spark, root).collect()] == [2]
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark, scratch_dir):
+    from switchboard.operators.loads import _bucket_entries, upsert_buckets
+    from switchboard.streaming.ingest import merge_case_versions
+    import datetime as dt
+    root = f"{scratch_dir}/bucketed"
+    # Made-up case versions for the test.
+    rows = [(f"{i:09d}", "Nuevo", "x", dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)) for i in range(40)]
+    schema = "case_number string, status string, owner_name string, last_modified_at timestamp_ntz, " \
+             "extracted_at timestamp_ntz"
+    upsert_buckets(spark.createDataFrame(rows, schema), root, ["case_number"], merge_case_versions, buckets=8)
+    before = _bucket_entries(spark, root)
+    later = [("000000003", "Cerrado", "y", dt.datetime(2026, 2, 1), dt.datetime(2026, 2, 2)),
+             ("000000003", "Nuevo", "y", dt.datetime(2025, 1, 1), dt.datetime(2026, 2, 2))]
+    upsert_buckets(spark.createDataFrame(later, schema), root, ["case_number"], merge_case_versions, buckets=8)
+    after = _bucket_entries(spark, root)
+    changed = [b for b in after if after[b] != before.get(b)]
+    assert len(changed) == 1
+    table = {r["case_number"]: r["status"] for r in read_current(spark, root).collect()}
+    assert len(table) == 40 and table["000000003"] == "Cerrado"
