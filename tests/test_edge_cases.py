@@ -205,3 +205,22 @@ def test_hour_labels_and_address_rules(spark):
     row = df.select(hour_label("t"), hour_label_wrapped("t"),
                     classify_by_address(F.col("contact"), rules, F.col("kind"))).collect()[0]
     assert tuple(row) == ("23 A 24", "23 A 00", "VENTAS_IN")
+
+
+def test_survey_reload_goes_back_one_month_across_january(spark):
+    from switchboard.plans.surveys import reload_periods
+    # Made-up survey answers for the test.
+    rows = [(i, "ISN_VOZ", "c", "a", T(2026, m, 5), T(y, m2, 5), 9, 5, "SI", "")
+            for i, (y, m, m2) in enumerate([(2025, 11, 11), (2025, 12, 12), (2026, 1, 1)])]
+    df = spark.createDataFrame(rows, "response_id bigint, programme string, connection_id string, agent_login string, "
+                                     "event_ts timestamp_ntz, responded_at timestamp_ntz, q_nps int, q_csat int, "
+                                     "q_resolved string, comment string")
+    assert sorted(r["period"] for r in reload_periods(df).collect()) == [202512, 202601]
+
+
+def test_dimension_extension_keeps_keys_and_adds_seeds(spark):
+    from switchboard.plans.mail import extend_dimension
+    old = spark.createDataFrame([(1, "b"), (2, "a")], "key int, value string")
+    vals = spark.createDataFrame([("a",), ("c",), ("",), (None,)], "value string")
+    got = {r["value"]: r["key"] for r in extend_dimension(old, vals, seeds=("SIN ASESOR",)).collect()}
+    assert got == {"b": 1, "a": 2, "SIN ASESOR": 3, "c": 4}
