@@ -24,3 +24,4 @@ def left_join_skipping_nulls(left: DataFrame, right: DataFrame, keys: Sequence[s
     joined = left.filter(has_key).join(right, list(keys), "left")
     bypass = left.filter(~has_key).select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
     return joined.unionByName(bypass)
+

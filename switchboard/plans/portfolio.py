@@ -34,20 +34,21 @@ def one_row_per_key_period(snapshots: DataFrame) -> DataFrame:
     return best.select("period", KEY, *[F.col(f"__r.{c}").alias(c) for c in ATTRIBUTES])
 
 
-def snapshot_checks(snapshots: DataFrame) -> DataFrame:
+def snapshot_checks(snapshots: DataFrame) -> dict:
     """Counts of failed checks on a snapshot batch: NULL key, invalid period,
     empty batch and repeated keys."""
-    return snapshots.agg(
+    totals = snapshots.agg(
         F.count_if(F.col(KEY).isNull()).alias("null_key"),
         F.count_if(~is_valid_period_text(F.col("period").cast("string"))).alias("bad_period"),
-        F.count(F.lit(1)).alias("rows")).crossJoin(
-        duplicate_keys(snapshots, ["period", KEY], "portfolio_snapshots").agg(F.count(F.lit(1)).alias("dup_keys")))
+        F.count(F.lit(1)).alias("rows")).first().asDict()
+    totals["dup_keys"] = duplicate_keys(snapshots, ["period", KEY], "portfolio_snapshots").count()
+    return totals
 
 
 def require_valid_snapshot(snapshots: DataFrame) -> dict:
     """Raise ``CheckFailed`` when the batch is empty, has a NULL key or an
     invalid period; report repeated keys (they are resolved, not fatal)."""
-    r = snapshot_checks(snapshots).first().asDict()
+    r = snapshot_checks(snapshots)
     if r["rows"] == 0 or r["null_key"] > 0 or r["bad_period"] > 0:
         raise CheckFailed(f"portfolio snapshot failed its checks: {r}")
     return r
@@ -171,7 +172,7 @@ def membership(snapshots: DataFrame, period: int | None = None) -> DataFrame:
     current = rows.filter(F.col("period") == p).select(KEY)
     before = rows.filter(F.col("period") < p)
     seq = before.select("period").distinct().withColumn("__seq", F.row_number().over(Window.orderBy("period")))
-    last_seq = seq.agg(F.max("__seq").alias("__max_seq"))
+    last_seq = seq.count()
     ranked = before.join(F.broadcast(seq), "period")
     w = Window.partitionBy(KEY).orderBy("__seq")
     prev = F.lag("__seq").over(w)
@@ -182,9 +183,9 @@ def membership(snapshots: DataFrame, period: int | None = None) -> DataFrame:
     latest = runs.groupBy(KEY).agg(F.max(F.struct("__island", "__start", "__end", "__end_seq")).alias("__r")) \
         .select(KEY, F.col("__r.__start").alias("last_start"), F.col("__r.__end").alias("last_end"),
                 F.col("__r.__end_seq").alias("__end_seq"))
-    out = current.join(latest, KEY, "left").crossJoin(F.broadcast(last_seq))
+    out = current.join(latest, KEY, "left")
     status = (F.when(F.col("last_start").isNull(), F.lit("NEW"))
-               .when(F.col("__end_seq") == F.col("__max_seq"), F.lit("RETAINED"))
+               .when(F.col("__end_seq") == F.lit(last_seq), F.lit("RETAINED"))
                .otherwise(F.lit("RETURNING")))
     return out.select(KEY, status.alias("status"), F.col("last_start").cast("int"), F.col("last_end").cast("int"))
 
