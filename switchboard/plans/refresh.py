@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from switchboard.operators.dedup import latest_per_key
 from switchboard.operators.loads import replace_by_key, require_unique
+from switchboard.operators.quantiles import exact_quantiles
 from switchboard.sources.tables import read_table
 
 RUN_KEY = ["dataset_id", "request_id", "refresh_id"]
@@ -169,12 +170,14 @@ def concurrency_by_hour(runs: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
         F.hour(to_local("start_utc", zone)).alias("local_hour"), "status",
         F.coalesce("n_overlaps", F.lit(0)).alias("conc"),
         duration_minutes(F.col("start_utc"), F.col("end_utc")).alias("duration_min"))
-    return rows.filter(F.col("local_hour").isNotNull()).groupBy("local_hour").agg(
+    rows = rows.filter(F.col("local_hour").isNotNull())
+    agg = rows.groupBy("local_hour").agg(
         F.count(F.lit(1)).alias("runs"),
         F.count_if(F.col("status") == "Failed").alias("failures"),
         F.avg("conc").alias("mean_conc"),
-        F.max("conc").cast("bigint").alias("max_conc"),
-        F.median("duration_min").alias("median_min")).select(
+        F.max("conc").cast("bigint").alias("max_conc"))
+    medians = exact_quantiles(rows, ["local_hour"], "duration_min", {"median_min": 0.5})
+    return agg.join(medians, "local_hour", "left").select(
         F.col("local_hour").cast("int"), "runs", "failures", "mean_conc", "max_conc", "median_min")
 
 
@@ -204,12 +207,13 @@ def duration_profiles(runs: DataFrame) -> DataFrame:
     duration of completed runs, failure rate and the estimated duration."""
     r = latest_runs(runs).withColumn("__d", duration_minutes(F.col("start_utc"), F.col("end_utc")))
     done = F.when((F.col("status") == "Completed") & F.col("__d").isNotNull(), F.col("__d"))
-    out = r.groupBy("dataset_id").agg(
+    agg = r.groupBy("dataset_id").agg(
         F.count(F.lit(1)).alias("runs"),
-        F.median(done).alias("median_min"),
-        F.percentile(done, 0.9).alias("p90_min"),
         F.max(done).alias("max_min"),
         (F.count_if(F.col("status") == "Failed") / F.count(F.lit(1))).alias("failure_rate"))
+    q = exact_quantiles(r.withColumn("__done", done), ["dataset_id"], "__done", {"median_min": 0.5, "p90_min": 0.9})
+    out = agg.join(q, "dataset_id", "left").select("dataset_id", "runs", "median_min", "p90_min", "max_min",
+                                                   "failure_rate")
     return out.withColumn("est_minutes", F.coalesce("median_min", F.lit(5.0)))
 
 
@@ -350,11 +354,16 @@ def slot_profiles(matched: DataFrame) -> DataFrame:
     from the slot to the dataset to 5 minutes."""
     d = duration_minutes(F.col("start_utc"), F.col("end_utc"))
     done = F.when((F.col("status") == "Completed") & d.isNotNull(), d)
-    per_slot = matched.filter(F.col("slot_minute").isNotNull()).groupBy("dataset_id", "slot_minute").agg(
-        F.count(F.lit(1)).alias("runs"), F.median(done).alias("median_min"), F.percentile(done, 0.9).alias("p90_min"),
-        F.max(done).alias("max_min"), (F.count_if(F.col("status") == "Failed") / F.count(F.lit(1))).alias("failure_rate"),
-        F.median("delay_min").alias("median_delay_min"))
-    per_dataset = matched.groupBy(F.col("dataset_id").alias("__d")).agg(F.median(done).alias("__ds_median"))
+    slotted = matched.filter(F.col("slot_minute").isNotNull()).withColumn("__done", done)
+    per_slot = slotted.groupBy("dataset_id", "slot_minute").agg(
+        F.count(F.lit(1)).alias("runs"), F.max("__done").alias("max_min"),
+        (F.count_if(F.col("status") == "Failed") / F.count(F.lit(1))).alias("failure_rate"))
+    keys = ["dataset_id", "slot_minute"]
+    per_slot = per_slot.join(exact_quantiles(slotted, keys, "__done", {"median_min": 0.5, "p90_min": 0.9}),
+                             keys, "left") \
+        .join(exact_quantiles(slotted, keys, "delay_min", {"median_delay_min": 0.5}), keys, "left")
+    per_dataset = exact_quantiles(matched.withColumn("__done", done), ["dataset_id"], "__done",
+                                  {"__ds_median": 0.5}).withColumnRenamed("dataset_id", "__d")
     out = per_slot.join(per_dataset, F.col("dataset_id") == F.col("__d"), "left")
     est = F.coalesce("median_min", "__ds_median", F.lit(DEFAULT_MINUTES))
     start = F.col("slot_minute") + F.coalesce("median_delay_min", F.lit(0.0))

@@ -224,3 +224,22 @@ def test_dimension_extension_keeps_keys_and_adds_seeds(spark):
     vals = spark.createDataFrame([("a",), ("c",), ("",), (None,)], "value string")
     got = {r["value"]: r["key"] for r in extend_dimension(old, vals, seeds=("SIN ASESOR",)).collect()}
     assert got == {"b": 1, "a": 2, "SIN ASESOR": 3, "c": 4}
+
+
+def test_exact_quantiles_match_a_brute_force_sort(spark):
+    import random
+    from switchboard.operators.quantiles import exact_quantiles
+    # Made-up durations for the test; one large group, a tiny one and NULLs.
+    rnd = random.Random(11)
+    rows = [("big", rnd.random() * 50) for _ in range(2001)] + [("small", 3.0), ("small", 1.0), ("small", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = {r["g"]: (r["m"], r["p"]) for r in exact_quantiles(df, ["g"], "v", {"m": 0.5, "p": 0.9}).collect()}
+
+    def brute(values, q):
+        values = sorted(v for v in values if v is not None)
+        h = (len(values) - 1) * q
+        lo, hi = int(h), min(int(h) + 1, len(values) - 1)
+        return values[lo] + (values[hi] - values[lo]) * (h - int(h))
+    for g in ("big", "small"):
+        vals = [v for k, v in rows if k == g]
+        assert abs(got[g][0] - brute(vals, 0.5)) < 1e-9 and abs(got[g][1] - brute(vals, 0.9)) < 1e-9
