@@ -14,6 +14,7 @@ from __future__ import annotations
 import codecs
 import json
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -56,7 +57,7 @@ class BytePairs:
         self.pieces = regex.compile(PIECES)
         names = sorted(map(regex.escape, special), key=len, reverse=True)
         self.marks = regex.compile(f"({'|'.join(names)})") if names else None
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}  # ids of 32 bits
 
     @classmethod
     def from_file(cls, path: str) -> BytePairs:
@@ -127,27 +128,26 @@ class BytePairs:
                 held = held[done:]
         yield from self._merged(held)
 
-    def _piece(self, piece: str) -> tuple[int, ...]:
+    def _piece(self, piece: str) -> bytes:
         data = piece.encode("utf-8", "replace")
-        ids = tuple(self._merged(data) if len(data) < self.window else self.stream([data]))
+        ids = array("i", self._merged(data) if len(data) < self.window else self.stream([data])).tobytes()
         if len(self.known) >= REMEMBERED:
             self.known.clear()
         if len(data) <= 64:
             self.known[piece] = ids
         return ids
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a text; the names of special tokens in it become their ids."""
-        out: list[int] = []
+        out: list[bytes] = []
         known, parts = self.known, self.marks.split(text) if self.marks else [text]
         for k, part in enumerate(parts):
             if k % 2:
-                out.append(self.special[part])
+                out.append(array("i", [self.special[part]]).tobytes())
                 continue
             for piece in self.pieces.findall(part):
-                ids = known.get(piece)
-                out.extend(self._piece(piece) if ids is None else ids)
-        return out
+                out.append(known.get(piece) or self._piece(piece))
+        return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         """Text of ids, special tokens included.
@@ -174,7 +174,7 @@ def byte_pair_ids(text: Column, path: str) -> Column:
     @F.pandas_udf(ArrayType(IntegerType()))
     def encode(texts: pd.Series) -> pd.Series:
         pairs = load(path)
-        return texts.map(lambda t: np.array(pairs.encode(t), np.int32))
+        return texts.map(pairs.encode)
 
     return encode(F.coalesce(text, F.lit("")))
 

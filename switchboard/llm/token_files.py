@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from itertools import chain
 
 import numpy as np
@@ -107,19 +108,18 @@ def tokenizer(path: str) -> tuple:
     return TOKENIZERS[path]
 
 
-def encoded_by_words(texts: pd.Series, path: str) -> list[list[int]]:
-    """Ids of texts for a tokenizer that drops white space: each distinct word is encoded once."""
+def encoded_by_words(texts: list[str], path: str) -> list[bytes]:
+    """Ids (32 bits each) of texts for a tokenizer that drops white space: each distinct word is encoded once."""
     own, known = tokenizer(path)
     split = [words_of(text) for text in texts]
-    out = []
-    for words in split:
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list(dict.fromkeys(words))
-        known.update(zip(new, (e.ids for e in own.encode_batch(new, add_special_tokens=False))))
-        out.append(list(chain.from_iterable(map(known.__getitem__, words))))
-    return out
+    new = [w for w in dict.fromkeys(chain.from_iterable(split)) if w not in known]
+    if len(known) + len(new) > REMEMBERED:
+        known.clear()
+        new = list(dict.fromkeys(chain.from_iterable(split)))
+    for at in range(0, len(new), 4096):
+        words = new[at:at + 4096]
+        known.update(zip(words, (array("I", e.ids).tobytes() for e in own.encode_batch_fast(words, add_special_tokens=False))))
+    return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, scratch: Scratch,
@@ -136,7 +136,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     @F.pandas_udf(BinaryType())
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.array([*ids, end_id], width).tobytes() for ids in encoded_by_words(texts, tokenizer_path)])
+        end = np.array([end_id], width).tobytes()
+        return pd.Series([ids + end for at in range(0, len(texts), 64)
+                          for ids in encoded_by_words(texts[at:at + 64].tolist(), tokenizer_path)], dtype=object)
 
     def count(batches):
         total = np.zeros(1, np.int64)
