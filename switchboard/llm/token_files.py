@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -29,7 +30,7 @@ LONGEST = 18
 STRIDE = 256
 #: A block is closed once it holds this many tokens; documents are never divided.
 BLOCK_TOKENS = 1 << 19
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 20
 TOKENIZERS: dict[str, tuple] = {}
 U64 = np.uint64
 
@@ -97,28 +98,53 @@ class PrefixCode:
 
 
 def tokenizer(path: str) -> tuple:
-    """A ``tokenizers`` file and the ids of the words seen so far, once per process."""
+    """A ``tokenizers`` file, the ids of the words seen so far and which ids end a word, once per process."""
     if path not in TOKENIZERS:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         own = Tokenizer.from_file(path)
         own.no_truncation()
         own.no_padding()
-        TOKENIZERS[path] = own, {}
+        ends = np.zeros(own.get_vocab_size(), bool)
+        ends[[i for token, i in own.get_vocab().items() if token.endswith("</w>")]] = True
+        TOKENIZERS[path] = own, {}, ends
     return TOKENIZERS[path]
 
 
+def _stem(word: str) -> str:
+    """A word without the mark at its end, as marks after letters are tokens of their own; ASCII words in lower case."""
+    stem = word[:-1] if word[-1] in ".,;:!?" and word[:-1].isalpha() else word
+    return stem.lower() if stem.isascii() and stem.isalpha() else stem
+
+
+def _encoded_words(words: list[str], own, ends: np.ndarray) -> Iterator[tuple[str, bytes]]:
+    """Words with their ids. Words of letters alone share a call, as their last ids tell them apart."""
+    letters, others = [w for w in words if w.isalpha() and w.lower().isalpha()], []
+    groups = [letters[at:at + 64] for at in range(0, len(letters), 64)]
+    for group, found in zip(groups, own.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+        ids = np.array(found.ids, np.uint32)
+        last = np.flatnonzero(ends[ids]) + 1
+        if len(last) != len(group):
+            others += group
+            continue
+        data, last = ids.tobytes(), (4 * last).tolist()
+        yield from zip(group, (data[a:b] for a, b in zip([0, *last], last)))
+    others += [w for w in words if not (w.isalpha() and w.lower().isalpha())]
+    yield from zip(others, (array("I", e.ids).tobytes() for e in own.encode_batch_fast(others, add_special_tokens=False)))
+
+
 def encoded_by_words(texts: list[str], path: str) -> list[bytes]:
-    """Ids (32 bits each) of texts for a tokenizer that drops white space: each distinct word is encoded once."""
-    own, known = tokenizer(path)
+    """Ids (32 bits each) of texts for a tokenizer that drops white space and case: each distinct word is encoded once."""
+    own, known, ends = tokenizer(path)
     split = [words_of(text) for text in texts]
     new = [w for w in dict.fromkeys(chain.from_iterable(split)) if w not in known]
     if len(known) + len(new) > REMEMBERED:
         known.clear()
         new = list(dict.fromkeys(chain.from_iterable(split)))
-    for at in range(0, len(new), 4096):
-        words = new[at:at + 4096]
-        known.update(zip(words, (array("I", e.ids).tobytes() for e in own.encode_batch_fast(words, add_special_tokens=False))))
+    stems = [_stem(word) for word in new]
+    fresh = [s for s in dict.fromkeys(chain(stems, (w[-1] for w, s in zip(new, stems) if len(s) < len(w)))) if s not in known]
+    known.update(_encoded_words(fresh, own, ends))
+    known.update((w, known[s] if len(s) == len(w) else known[s] + known[w[-1]]) for w, s in zip(new, stems))
     return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
@@ -126,8 +152,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every text, append ``end_id`` and write the ids below ``folder``.
 
-    The tokenizer must drop white space, as word-level BPE files with word ends
-    do. Documents are written in ascending order of ``id_col``, rows with a
+    The tokenizer must drop white space and case and split words from marks, as
+    lower-case BPE files with word ends do. Documents are written in ascending order of ``id_col``, rows with a
     NULL id first and repeated ids next to each other; NULL and empty texts
     hold the end id alone. An empty table gives empty files. Other columns are
     not written.
