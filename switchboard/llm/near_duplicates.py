@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
-from switchboard.llm.shared import (GOLDEN, Scratch, WordHashes, connected_components, forest, in_block_pairs, mixed,
-                                    plain_spaces, whole_groups, window_hashes, words_of)
+from switchboard.llm.shared import (GOLDEN, Scratch, connected_components, forest, in_block_pairs, mixed,
+                                    plain_spaces, whole_groups, window_hashes, word_hashes, words_of)
 from switchboard.sources.tables import read_table
 
 SHINGLE = 5
@@ -26,7 +26,6 @@ BITS = 4
 #: Five standard errors of the estimate (0.04 at 128 minima) below 0.75.
 LOOSE = 0.55
 BUCKET_BLOCK = 4096      # rows of a bucket compared in one unit
-HASHES = WordHashes()
 FACTORS = mixed(np.arange(1, MINIMA + 1, dtype=np.uint64) * GOLDEN) | np.uint64(1)
 LOW = np.uint64(0x1111111111111111)
 SKETCH = (StructType().add("n", "integer").add("digest", "binary").add("bands", ArrayType(LongType()))
@@ -35,7 +34,7 @@ SKETCH = (StructType().add("n", "integer").add("digest", "binary").add("bands",
 
 def shingles(text: str) -> np.ndarray:
     """Sorted distinct hashes of the text's shingles: the whole sequence when it is shorter."""
-    hashes = HASHES.of(words_of(text))
+    hashes = word_hashes(words_of(text))
     return np.unique(window_hashes(hashes, min(SHINGLE, len(hashes)))) if len(hashes) else hashes
 
 

@@ -3,6 +3,7 @@ hot groups dealt out in pairs of blocks, and connected components."""
 
 from __future__ import annotations
 
+import os
 import re
 import tempfile
 import uuid
@@ -10,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,21 +60,15 @@ def words_of(text: str) -> list[str]:
     return [w for w in text.split(" ") if w]
 
 
-class WordHashes(dict):
-    """64-bit hash per word; forgets all when it holds ``most`` words."""
+def word_hashes(words: list[str]) -> np.ndarray:
+    """64-bit hash per word, by Python's own string hash.
 
-    def __init__(self, most: int = 1 << 18):
-        super().__init__()
-        self.most = most
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= self.most:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
-        return value
-
-    def of(self, words: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+    It is the same on all executors only if they share PYTHONHASHSEED, which
+    PySpark sets for its workers unless told otherwise.
+    """
+    if TaskContext.get() is not None and not os.environ.get("PYTHONHASHSEED", "random").isdigit():
+        raise RuntimeError("PYTHONHASHSEED must be the same number on all executors")
+    return np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
-from switchboard.llm.shared import GOLDEN, Scratch, WordHashes, mixed
+from switchboard.llm.shared import GOLDEN, Scratch, mixed, word_hashes
 from switchboard.sources.tables import read_table
 
 BUCKETS_LOG = 20
@@ -24,12 +24,11 @@ BUCKETS_LOG = 20
 FITTED_ON = 20_000
 ALPHA, BETA, L1, L2, PASSES = 0.3, 1.0, 1.5, 1.0, 3
 WORD = re.compile(r"\w+")
-HASHES = WordHashes()
 
 
 def word_features(text: str) -> np.ndarray:
     """Distinct buckets of a text's words, word pairs and pairs with one word between."""
-    h = HASHES.of(WORD.findall(text.lower()))
+    h = word_hashes(WORD.findall(text.lower()))
     parts = [mixed(h)]
     if len(h) > 1:
         parts.append(mixed(h[:-1] * GOLDEN + h[1:]))
