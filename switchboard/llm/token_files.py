@@ -12,8 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,8 +29,7 @@ LONGEST = 18
 STRIDE = 256
 #: A block is closed once it holds this many tokens; documents are never divided.
 BLOCK_TOKENS = 1 << 19
-REMEMBERED = 1 << 20
-TOKENIZERS: dict[str, tuple] = {}
+REMEMBERED = 1 << 18
 U64 = np.uint64
 
 
@@ -97,55 +95,47 @@ class PrefixCode:
         return out.ravel()[:n]
 
 
-def tokenizer(path: str) -> tuple:
-    """A ``tokenizers`` file, the ids of the words seen so far and which ids end a word, once per process."""
-    if path not in TOKENIZERS:
+class EncodedWords(dict):
+    """Ids (32 bits each) per word, for a tokenizer that drops white space and case.
+
+    Each distinct word is encoded once. A mark after letters is a token of its
+    own, so it is looked up apart; words of plain letters go straight to the
+    tokenizer's model, as nothing is left to normalise or split. All are
+    forgotten when there are more than ``REMEMBERED``.
+    """
+
+    def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        own = Tokenizer.from_file(path)
-        own.no_truncation()
-        own.no_padding()
-        ends = np.zeros(own.get_vocab_size(), bool)
-        ends[[i for token, i in own.get_vocab().items() if token.endswith("</w>")]] = True
-        TOKENIZERS[path] = own, {}, ends
-    return TOKENIZERS[path]
-
-
-def _stem(word: str) -> str:
-    """A word without the mark at its end, as marks after letters are tokens of their own; ASCII words in lower case."""
-    stem = word[:-1] if word[-1] in ".,;:!?" and word[:-1].isalpha() else word
-    return stem.lower() if stem.isascii() and stem.isalpha() else stem
-
-
-def _encoded_words(words: list[str], own, ends: np.ndarray) -> Iterator[tuple[str, bytes]]:
-    """Words with their ids. Words of letters alone share a call, as their last ids tell them apart."""
-    letters, others = [w for w in words if w.isalpha() and w.lower().isalpha()], []
-    groups = [letters[at:at + 64] for at in range(0, len(letters), 64)]
-    for group, found in zip(groups, own.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
-        ids = np.array(found.ids, np.uint32)
-        last = np.flatnonzero(ends[ids]) + 1
-        if len(last) != len(group):
-            others += group
-            continue
-        data, last = ids.tobytes(), (4 * last).tolist()
-        yield from zip(group, (data[a:b] for a, b in zip([0, *last], last)))
-    others += [w for w in words if not (w.isalpha() and w.lower().isalpha())]
-    yield from zip(others, (array("I", e.ids).tobytes() for e in own.encode_batch_fast(others, add_special_tokens=False)))
-
-
-def encoded_by_words(texts: list[str], path: str) -> list[bytes]:
-    """Ids (32 bits each) of texts for a tokenizer that drops white space and case: each distinct word is encoded once."""
-    own, known, ends = tokenizer(path)
-    split = [words_of(text) for text in texts]
-    new = [w for w in dict.fromkeys(chain.from_iterable(split)) if w not in known]
-    if len(known) + len(new) > REMEMBERED:
-        known.clear()
-        new = list(dict.fromkeys(chain.from_iterable(split)))
-    stems = [_stem(word) for word in new]
-    fresh = [s for s in dict.fromkeys(chain(stems, (w[-1] for w, s in zip(new, stems) if len(s) < len(w)))) if s not in known]
-    known.update(_encoded_words(fresh, own, ends))
-    known.update((w, known[s] if len(s) == len(w) else known[s] + known[w[-1]]) for w, s in zip(new, stems))
-    return [b"".join(map(known.__getitem__, words)) for words in split]
+        self.own = Tokenizer.from_file(path)
+        self.own.no_truncation()
+        self.own.no_padding()
+        self.model = self.own.model
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.isascii() and word.isalpha()
+        if word[-1] in ".,;:!?" and word[:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        elif letters and word.islower():
+            ids = array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+        elif letters:
+            ids = self[word.lower()]
+        else:
+            ids = array("I", self.own.encode(word, add_special_tokens=False).ids).tobytes()
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, words_of(text)))
+
+
+@lru_cache(maxsize=2)
+def encoded_words(path: str) -> EncodedWords:
+    """The words of a tokenizer file seen so far, once per process."""
+    return EncodedWords(path)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, scratch: Scratch,
@@ -163,8 +153,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     @F.pandas_udf(BinaryType())
     def encode(texts: pd.Series) -> pd.Series:
         end = np.array([end_id], width).tobytes()
-        return pd.Series([ids + end for at in range(0, len(texts), 64)
-                          for ids in encoded_by_words(texts[at:at + 64].tolist(), tokenizer_path)], dtype=object)
+        return pd.Series([encoded_words(tokenizer_path).encode(text) + end for text in texts], dtype=object)
 
     def count(batches):
         total = np.zeros(1, np.int64)
