@@ -32,7 +32,7 @@ SEED = 3                 # words in a minimiser
 LAST = np.int64(1) << np.int64(40)
 #: Columns of numbers in a parcel, and texts that are handled and parcelled together.
 KEYS = ("bucket", "doc", "tag", "start", "size")
-TOGETHER = 4096
+TOGETHER = 1024
 NO_ID = (1 << 63) - 1    # rows without an id come last in corpus order
 KEPT = StructType().add("n_words", "long").add("n_removed", "long").add("kept", "string")
 
