@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from switchboard.llm.shared import bound_batches
 from switchboard.sources.tables import read_table
 
 #: One edit is allowed per so many characters of an item.
@@ -100,6 +101,7 @@ class Leaks:
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str):
     """Broadcast lists of items, each within the bound (one longer item makes a block of its own)."""
     spark = benchmark.sparkSession
+    bound_batches(spark)
     items = benchmark.select(F.col(item_col).alias("item"), F.col(text_col).alias("text")).filter("text is not null")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n = -(-total // BLOCK_CHARS) or 1

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
+from switchboard.llm.shared import bound_batches
 from switchboard.sources.tables import read_table
 
 #: How byte-level vocabularies split text before merging.
@@ -172,9 +173,11 @@ def load(path: str) -> BytePairs:
 def byte_pair_ids(text: Column, path: str) -> Column:
     """Array of token ids of ``text``; NULL and '' give an empty array."""
     @F.pandas_udf(ArrayType(IntegerType()))
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pairs = load(path)
-        return texts.map(pairs.encode)
+        for texts in batches:
+            yield texts.map(pairs.encode)
+        pairs.known.clear()  # workers live on after a task
 
     return encode(F.coalesce(text, F.lit("")))
 
@@ -195,6 +198,7 @@ def encoded_documents(docs: DataFrame, path: str, text_col: str = "text") -> Dat
     Every row is kept, repeated ones too; NULL and empty texts have no tokens
     and decode to ''. Columns that already have one of these names are replaced.
     """
+    bound_batches(docs.sparkSession)
     return (docs.withColumn("ids", byte_pair_ids(F.col(text_col), path))
             .withColumn("n_tokens", F.size("ids").cast("long"))
             .withColumn("decoded", byte_pair_text(F.col("ids"), path)))

@@ -151,7 +151,9 @@ def in_known_languages(docs: DataFrame) -> DataFrame:
     """Documents (``doc_id``, ``text``, ``lang``, ``source``, ...) without those whose text fits no known language.
 
     The letter statistics come from the table's own ``lang``; ``source`` stands
-    for the host. The columns stay as they are.
+    for the host. The columns stay as they are. A text with a wrong label
+    teaches that language its letters: a few among many do not matter, but in a
+    table of some dozen texts one can be enough to keep its like.
     """
     letters = fit_letters(docs, "doc_id", "text", "lang")
     found = identify_languages(docs, letters, F.col("text"), F.col("lang"), F.col("source"), F.lit(None).cast("string"))

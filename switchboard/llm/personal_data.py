@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from switchboard.llm.boosted_trees import BoostedTrees
+from switchboard.llm.shared import bound_batches
 from switchboard.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -124,6 +125,8 @@ def fit_detector(docs: DataFrame, text_col: str = "text", most: int = FITTED_ON)
     threshold is the lowest score above which the wanted share is right.
     Kinds without such a score get no added spans.
     """
+    bound_batches(docs.sparkSession)
+
     def gather(batches):
         for batch in batches:
             rows = []

@@ -17,10 +17,18 @@ from pyspark.sql import functions as F
 
 from switchboard.session import checkpoint_dir
 
+#: Bytes of texts that a Python worker receives at once; rows alone say nothing about long texts.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 SPACES = "\t\n\x0b\x0c\r"
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Lower the session's bound on the batches that Python workers receive to ``BATCH_BYTES``."""
+    if int(spark.conf.get(BATCH_SETTING).rstrip("bB")) > BATCH_BYTES:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 class Scratch:
     """A new folder on shared storage for the tables one job writes between its stages.
 
@@ -31,6 +39,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
+        bound_batches(spark)
         if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()) \
                 and re.match(r"local(\[|$)", spark.sparkContext.master):
             spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="corpus-"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -151,9 +152,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     spark, width = docs.sparkSession, np.uint32
 
     @F.pandas_udf(BinaryType())
-    def encode(texts: pd.Series) -> pd.Series:
-        end = np.array([end_id], width).tobytes()
-        return pd.Series([encoded_words(tokenizer_path).encode(text) + end for text in texts], dtype=object)
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        words, end = encoded_words(tokenizer_path), np.array([end_id], width).tobytes()
+        for texts in batches:
+            yield pd.Series([words.encode(text) + end for text in texts], dtype=object)
+        words.clear()  # workers live on after a task
 
     def count(batches):
         total = np.zeros(1, np.int64)
