@@ -6,10 +6,22 @@ session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def fixed_moment(value: dt.datetime | str) -> Column:
+    """A wall-clock time as a constant, from a datetime or ISO text.
+
+    It goes through text: a datetime literal would be shifted by the time zone
+    of the machine that runs the driver.
+    """
+    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 

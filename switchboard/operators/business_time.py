@@ -16,9 +16,7 @@ added to their rows.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchboard.functions.time import minutes_between
@@ -35,26 +33,22 @@ def working_calendar(holidays: DataFrame, start: str = "2020-01-01", days: int =
     running count of working days through that day (``idx``) and the next
     working day after it. Repeated holidays count once.
 
-    The calendar's size is set by ``days`` alone, never by the facts, so it is
-    built once as a local table; every lookup against it is then a broadcast
-    of that small table.
+    The two windows run over the whole calendar, whose size depends on
+    ``days`` alone and never on the facts.
     """
-    spark = holidays.sparkSession
-    off = {r[0] for r in holidays.select("holiday_date").distinct().collect()}
-    first = dt.date.fromisoformat(start)
-    span = [first + dt.timedelta(days=i) for i in range(days)]
-    working = [d.weekday() < 5 and d not in off for d in span]
-    idx, running = [], 0
-    for w in working:
-        running += int(w)
-        idx.append(running)
-    nxt, upcoming = [None] * days, None
-    for i in range(days - 1, -1, -1):
-        nxt[i] = upcoming
-        if working[i]:
-            upcoming = span[i]
-    rows = list(zip(span, working, idx, nxt))
-    return spark.createDataFrame(rows, "day date, working boolean, idx int, next_work date")
+    first = F.lit(start).cast("date")
+    span = holidays.sparkSession.range(1).select(F.explode(F.sequence(first, F.date_add(first, days - 1))).alias("day"))
+    off = holidays.select(F.col("holiday_date").alias("day"), F.lit(True).alias("__off")).distinct()
+    marked = span.join(off, "day", "left").select("day", (F.col("__off").isNull() & (F.weekday("day") < 5)).alias("working"))
+    by_day = Window.orderBy("day")
+    later = F.min(F.when(F.col("working"), F.col("day"))).over(by_day.rowsBetween(1, Window.unboundedFollowing))
+    return marked.select("day", "working", F.sum(F.col("working").cast("int")).over(by_day).cast("int").alias("idx"),
+                         later.alias("next_work"))
+
+
+def pinned(calendar: DataFrame) -> DataFrame:
+    """The calendar as a local table, for jobs that look it up many times."""
+    return calendar.sparkSession.createDataFrame(calendar.collect(), calendar.schema)
 
 
 def _work_days(calendar: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Retention-case jobs: note logs split into notes, and per-case handling
 figures (first handling user, working time to close, 2- and 15-day flags).
 
-A case's note log is one text field holding its notes separated by '*'. Each
-note starts with its time as 'dd-MM-yyyy hh:mm:ss AM|PM' followed by the user
-token of who wrote it.
+A case's note log is one text field holding its notes separated by '*'. A note
+reads '2026-01-05 13:20:00 by ag12: text'.
 """
 
 from __future__ import annotations
@@ -16,23 +15,20 @@ from switchboard.operators.business_time import (with_business_minutes, with_ope
 from switchboard.operators.dedup import earliest_per_key
 from switchboard.plans.cases import current_cases
 
-NOTE_TIME = r"([0-3][0-9]-[0-1][0-9]-[0-9]{4} [0-2][0-9]:[0-5][0-9]:[0-5][0-9]) (AM|PM) "
-USER_TOKEN = r"frp_([a-z0-9]+)"
+NOTE_TIME = r"^(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d) by "
+NOTE_USER = r" by ([^: ]+):"
 RETENTION_REASONS = ("Baja",)
 
 
-def explode_note_log(df: DataFrame, keys: list[str], log_col: str, user_pattern: str = USER_TOKEN) -> DataFrame:
+def explode_note_log(df: DataFrame, keys: list[str], log_col: str, user_pattern: str = NOTE_USER) -> DataFrame:
     """One row per non-empty note of each log, with its position, time and user.
 
-    The time is read day first; a PM time whose hour is below 12 gets 12 hours
-    added, while 12 AM is left as written. Notes without a time or user give NULL.
+    Notes without a time or user give NULL there.
     """
     notes = df.select(*keys, F.posexplode(F.split(F.col(log_col), r"\*")).alias("note_no", "note")) \
         .withColumn("note", F.trim("note")).filter(F.col("note") != "")
     stamp = F.regexp_extract("note", NOTE_TIME, 1)
-    marker = F.regexp_extract("note", NOTE_TIME, 2)
-    ts = F.try_to_timestamp(F.nullif(stamp, F.lit("")), F.lit("dd-MM-yyyy HH:mm:ss")).cast("timestamp_ntz")
-    ts = F.when((marker == "PM") & (F.hour(ts) < 12), ts + F.make_dt_interval(F.lit(0), F.lit(12))).otherwise(ts)
+    ts = stamp.try_cast("timestamp_ntz")
     user = F.nullif(F.regexp_extract("note", user_pattern, 1), F.lit(""))
     return notes.select(*keys, "note_no", "note", ts.alias("note_ts"), user.alias("user"))
 

@@ -2,17 +2,20 @@
 and overdue working minutes, and the SLA mart.
 
 Cases are the current versions of the CRM extract. The rule table and the
-calendar are bounded (a fixed rule list and a fixed range of days), so both
+calendar are bounded (a fixed rule list, and the days that the cases span), so both
 are broadcast; cases are never shuffled for them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchboard.functions.time import fixed_moment
 from switchboard.operators.business_time import (with_business_minutes, with_due_calendar, with_due_working,
-                                                 with_open_time, with_working_days_between, working_calendar)
+                                                 with_open_time, with_working_days_between, pinned, working_calendar)
 from switchboard.operators.loads import publish, require_unique
 from switchboard.plans.cases import CURRENT_CASES_CTE, current_cases
 from switchboard.sources.tables import read_table
@@ -119,13 +122,27 @@ def attach_sla(cases: DataFrame, rules: DataFrame) -> DataFrame:
     return out.withColumn("sla_hours", sla_hours(value, unit, mode)).withColumn("sla_mode", mode).drop(*extra)
 
 
-def _calendar(spark: SparkSession, root: str) -> DataFrame:
-    return working_calendar(read_table(spark, root, "holidays"), CALENDAR_START, CALENDAR_DAYS)
+def case_calendar(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Working calendar that covers every case: from its first to its last
+    date (``as_of`` included), plus the longest SLA. The margins cover moves to
+    the day before and long runs of holidays."""
+    times = [F.col(c) for c in ("opened_at", "resolved_at", "closed_at", "extracted_at")]
+    times += [fixed_moment(as_of)] if as_of else []
+    first, last = read_table(spark, root, "crm_cases").agg(
+        F.min(F.to_date(F.least(*times))), F.max(F.to_date(F.greatest(*times)))).first()
+    if first is None:
+        return working_calendar(read_table(spark, root, "holidays"), CALENDAR_START, 1)
+    # A working day is nine hours; two calendar days for each leave room for weekends.
+    days = F.when(F.col("sla_unit") == "HORAS", F.col("sla_value") / 9).otherwise(F.col("sla_value"))
+    longest = read_table(spark, root, "sla_rules").agg(F.max(F.ceil(days))).first()[0] or 1
+    start = first - dt.timedelta(days=14)
+    return pinned(working_calendar(read_table(spark, root, "holidays"), start.isoformat(),
+                                   (last - start).days + 2 * int(longest) + 60))
 
 
 def working_calendar_job(spark: SparkSession, root: str) -> DataFrame:
     """Working-day calendar with its running index."""
-    return _calendar(spark, root).select("day", "working", "idx")
+    return working_calendar(read_table(spark, root, "holidays"), CALENDAR_START, CALENDAR_DAYS).select("day", "working", "idx")
 
 
 WORKING_CALENDAR_SQL = """
@@ -156,7 +173,7 @@ def due_dates(cases: DataFrame, rules: DataFrame, calendar: DataFrame) -> DataFr
 def sla_due_date(spark: SparkSession, root: str) -> DataFrame:
     """Due time of every case."""
     return due_dates(read_table(spark, root, "crm_cases"), read_table(spark, root, "sla_rules"),
-                     _calendar(spark, root))
+                     case_calendar(spark, root))
 
 
 def elapsed_minutes(cases: DataFrame, calendar: DataFrame, as_of: Column) -> DataFrame:
@@ -171,12 +188,12 @@ def elapsed_minutes(cases: DataFrame, calendar: DataFrame, as_of: Column) -> Dat
 def _as_of(spark: SparkSession, root: str, as_of: str | None) -> Column:
     if as_of is None:
         as_of = read_table(spark, root, "crm_cases").agg(F.max("extracted_at")).first()[0]
-    return F.lit(as_of).cast("timestamp_ntz")
+    return fixed_moment(as_of)
 
 
 def business_minutes_job(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Elapsed working minutes of every case; ``as_of`` defaults to the newest extraction."""
-    return elapsed_minutes(read_table(spark, root, "crm_cases"), _calendar(spark, root),
+    return elapsed_minutes(read_table(spark, root, "crm_cases"), case_calendar(spark, root, as_of),
                            _as_of(spark, root, as_of))
 
 
@@ -189,7 +206,8 @@ def sla_mart(cases: DataFrame, rules: DataFrame, calendar: DataFrame, as_of: Col
     timed = with_due(timed, "opened_at", "sla_hours", "sla_mode", "due_ts", calendar, start="__start")
     timed = with_business_minutes(timed, "__start", "__end", "elapsed_min", calendar)
     timed = with_business_minutes(timed, "due_ts", "__end", "overdue_min", calendar)
-    status = (F.when(F.col("__end") > F.col("due_ts"), F.lit("No cumple"))
+    status = (F.when(F.col("due_ts").isNull(), F.lit(None).cast("string"))
+               .when(F.col("__end") > F.col("due_ts"), F.lit("No cumple"))
                .when(F.col("__done"), F.lit("Cumple"))
                .otherwise(F.lit("En plazo")))
     hours = (F.floor((F.col("elapsed_min") * 100 + 30) / 60).cast("decimal(20,0)") / 100).cast("decimal(10,2)")
@@ -200,7 +218,7 @@ def sla_mart(cases: DataFrame, rules: DataFrame, calendar: DataFrame, as_of: Col
 def sla_compliance(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """SLA mart over every case; ``as_of`` defaults to the newest extraction."""
     return sla_mart(read_table(spark, root, "crm_cases"), read_table(spark, root, "sla_rules"),
-                    _calendar(spark, root), _as_of(spark, root, as_of))
+                    case_calendar(spark, root), _as_of(spark, root, as_of))
 
 
 def publish_sla_mart(mart: DataFrame, target_root: str) -> str:
@@ -224,7 +242,7 @@ def closure_days(cases: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def working_days_met(spark: SparkSession, root: str) -> DataFrame:
     """Working days to close for every case."""
-    return closure_days(read_table(spark, root, "crm_cases"), _calendar(spark, root))
+    return closure_days(read_table(spark, root, "crm_cases"), case_calendar(spark, root))
 
 
 WORKING_DAYS_MET_SQL = f"""
