@@ -28,6 +28,6 @@ def phone_format(col: Column | str) -> Column:
     return (F.when(raw.startswith("+56"), F.lit("PLUS56"))
              .when(raw.startswith("56"), F.lit("56"))
              .when(raw.rlike(r"^[0-9]9") & (F.length(raw) == 10), F.lit("PREFIXED10"))
-             .when(F.length(raw) == 9, F.lit("NINE"))
+             .when(raw.rlike("^[0-9]{9}$"), F.lit("NINE"))
              .when(raw.isNull() | (raw == ""), F.lit("BLANK"))
              .otherwise(F.lit("OTHER")))

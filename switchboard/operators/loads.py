@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchboard.functions.time import fixed_moment
+
 COMMIT_PREFIX = "_commit-"
 
 
@@ -159,7 +161,7 @@ def replace_periods(target: DataFrame | None, batch: DataFrame, period_col: str,
 def replace_time_range(target: DataFrame | None, batch: DataFrame, ts_col: str,
                        start, end) -> DataFrame:
     """Replace the half-open range ``[start, end)``; batch rows outside it are ignored."""
-    inside = (F.col(ts_col) >= F.lit(start)) & (F.col(ts_col) < F.lit(end))
+    inside = (F.col(ts_col) >= fixed_moment(start)) & (F.col(ts_col) < fixed_moment(end))
     fresh = batch.filter(inside)
     if target is None:
         return fresh

@@ -20,7 +20,7 @@ from switchboard.functions.keys import collation_key
 from switchboard.functions.phones import national_phone, phone_format
 from switchboard.functions.taxids import rut_body, split_rut
 from switchboard.functions.text import null_if_placeholder
-from switchboard.functions.time import (clock_text, epoch_seconds, half_hour, hour_band, hour_label,
+from switchboard.functions.time import (fixed_moment, clock_text, epoch_seconds, half_hour, hour_band, hour_label,
                                         is_valid_period_text, next_period, seconds_between)
 from switchboard.operators.dedup import latest_per_key
 from switchboard.operators.joins import left_join_skipping_nulls
@@ -423,7 +423,7 @@ NORMALIZE_PHONES_SQL = f"""
 SELECT CASE WHEN starts_with(trim(ani), '+56') THEN 'PLUS56'
             WHEN starts_with(trim(ani), '56') THEN '56'
             WHEN regexp_matches(trim(ani), '^[0-9]9') AND length(trim(ani)) = 10 THEN 'PREFIXED10'
-            WHEN length(trim(ani)) = 9 THEN 'NINE'
+            WHEN regexp_matches(trim(ani), '^[0-9]{{9}}$') THEN 'NINE'
             WHEN ani IS NULL OR trim(ani) = '' THEN 'BLANK'
             ELSE 'OTHER' END AS raw_format,
        CASE WHEN ({PHONE_SQL_EXPR}) IS NOT NULL THEN 'KEPT' ELSE 'NULL' END AS result_kind,
@@ -494,9 +494,9 @@ def check_data_freshness(spark: SparkSession, root: str, as_of: str | None = Non
     """
     calls = read_table(spark, root, "call_records")
     if as_of is None:
-        as_of_col = F.lit(calls.agg(F.max("loaded_at")).first()[0]).cast("timestamp_ntz")
+        as_of_col = fixed_moment(calls.agg(F.max("loaded_at")).first()[0])
     else:
-        as_of_col = F.lit(as_of).cast("timestamp_ntz")
+        as_of_col = fixed_moment(as_of)
     feeds = {
         "calls": calls.select("start_ts"),
         "surveys": read_table(spark, root, "survey_responses").select("responded_at"),

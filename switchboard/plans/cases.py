@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard.functions.keys import trimmed_key
-from switchboard.functions.text import (clean_text, count_not_cp1252, repair_mojibake, spaces_for_breaks,
+from switchboard.functions.text import (MISREAD, SECOND_BYTES, clean_text, count_not_cp1252, repair_misread, spaces_for_breaks,
                                         to_cp1252_or_question)
-from switchboard.functions.time import parse_mixed_date
+from switchboard.functions.time import fixed_moment, parse_mixed_date
 from switchboard.operators.dedup import latest_per_key
 from switchboard.operators.stages import materialize
 from switchboard.operators.loads import (CheckFailed, missing_rows, publish, publish_append, read_current,
@@ -72,7 +72,7 @@ def history_rows(history: DataFrame) -> DataFrame:
 
 def clean_subject(col: Column | str) -> Column:
     """Encoding repaired, breaks and non-breaking spaces as spaces, trimmed."""
-    return F.trim(spaces_for_breaks(repair_mojibake(col)))
+    return F.trim(spaces_for_breaks(repair_misread(col)))
 
 
 def case_quantity(quantity: Column, typology: Column) -> Column:
@@ -154,19 +154,12 @@ FROM current_cases
 
 
 def _duck_repair(expr: str) -> str:
-    """DuckDB expression repairing UTF-8 misread as code page 1252 (same rules
-    as ``repair_mojibake``)."""
-    from switchboard.functions.text import UNDEFINED_CP1252, _mojibake_pairs
-    import unicodedata
-    out = expr
-    for bad, good in _mojibake_pairs():
-        out = f"replace({out}, '{bad}', '{good}')"
-    for byte in UNDEFINED_CP1252:
-        letter = bytes([0xC3, ord(byte)]).decode("utf-8")
-        plain = unicodedata.normalize("NFD", letter)[0]
-        out = f"regexp_replace({out}, '{plain}?A{byte}', '{letter}', 'g')"
-    out = f"regexp_replace({out}, '[{UNDEFINED_CP1252}]', '', 'g')"
-    return f"CASE WHEN regexp_matches({expr}, '[ÃÂ{UNDEFINED_CP1252}]') THEN {out} ELSE {expr} END"
+    """DuckDB expression for UTF-8 misread as code page 1252: cut before each misread pair, replace the pair."""
+    cut = f"string_split(regexp_replace({expr}, '([ÂÃ][{SECOND_BYTES}])', chr(1) || '\\1', 'g'), chr(1))"
+    fixed = " ".join(f"WHEN regexp_matches(p, '^{lead}[{SECOND_BYTES}]') "
+                     f"THEN translate(substring(p, 2, 1), '{SECOND_BYTES}', '{meant}') || substring(p, 3)"
+                     for lead, meant in MISREAD.items())
+    return f"array_to_string(list_transform({cut}, lambda p: CASE {fixed} ELSE p END), '')"
 
 
 _DUCK_COMMITTED = """coalesce(
@@ -402,7 +395,7 @@ def case_tracking(spark: SparkSession, root: str, as_of: str | None = None) -> D
     """Tracking row per case; ``as_of`` defaults to the newest extraction time."""
     stamp = _max_extracted(spark, root) if as_of is None else as_of
     return track_cases(read_table(spark, root, "crm_cases"), read_table(spark, root, "case_comments"),
-                       F.lit(stamp).cast("timestamp_ntz"))
+                       fixed_moment(stamp))
 
 
 def publish_tracking(rows: DataFrame, target_root: str) -> str:
@@ -676,7 +669,7 @@ def quantity_cast(cases: DataFrame) -> DataFrame:
     as_int = F.when(q.rlike(r"^[0-9]+(\.00?)?$"), digits.try_cast("int"))
     value = F.when((as_int >= 0) & (as_int <= 32767), as_int).cast("int")
     return cases.select("case_number", "quantity", value.alias("value"),
-                        ((q != "") & value.isNull()).alias("failed"))
+                        F.coalesce((q != "") & value.isNull(), F.lit(False)).alias("failed"))
 
 
 def cast_with_policy(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
@@ -693,7 +686,7 @@ WITH v AS (SELECT case_number, quantity,
                        THEN TRY_CAST(regexp_replace(trim(quantity), '\\.00?$', '') AS INTEGER) END AS n
            FROM crm_cases)
 SELECT case_number, quantity, CAST(CASE WHEN n BETWEEN 0 AND 32767 THEN n END AS INTEGER) AS value,
-       (trim(quantity) <> '' AND (CASE WHEN n BETWEEN 0 AND 32767 THEN n END) IS NULL) AS failed
+       coalesce(trim(quantity) <> '' AND (CASE WHEN n BETWEEN 0 AND 32767 THEN n END) IS NULL, false) AS failed
 FROM v
 """
 
@@ -721,9 +714,8 @@ DIFF_COLUMNS = ("status", "owner_name", "resolved_at", "closed_at", "quantity")
 
 
 def _as_text(col: str) -> Column:
-    c = F.col(col)
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(
-        F.date_format(c, "yyyy-MM-dd HH:mm:ss") if col.endswith("_at") else c.cast("string"))
+    """The whole value as text: times keep their fractions of a second."""
+    return F.col(col).cast("string")
 
 
 def diff_by_key_frames(base: DataFrame, new: DataFrame, key: str, columns) -> DataFrame:
@@ -767,7 +759,7 @@ def diff_by_key(spark: SparkSession, root: str, cut: str | None = None) -> DataF
     raw = read_table(spark, root, "crm_cases")
     if cut is None:
         cut = raw.agg(F.date_trunc("day", F.max("extracted_at")).cast("timestamp_ntz")).first()[0]
-    cut_col = F.lit(cut).cast("timestamp_ntz")
+    cut_col = fixed_moment(cut)
     base = comparable_cases(raw.filter(F.col("extracted_at") < cut_col))
     return diff_by_key_frames(base, comparable_cases(raw), "case_number", DIFF_COLUMNS)
 
@@ -781,8 +773,8 @@ def _duck_diff_side(name: str, where: str) -> str:
            "THEN least(TRY_CAST(regexp_replace(quantity, '\\.0$', '') AS INTEGER), 10) "
            "ELSE TRY_CAST(regexp_replace(quantity, '\\.0$', '') AS INTEGER) END END AS INTEGER)")
     return (f"{cte},\n{name} AS (SELECT case_number, status AS status, owner_name AS owner_name, "
-            f"strftime(resolved_at, '%Y-%m-%d %H:%M:%S') AS resolved_at, "
-            f"strftime(closed_at, '%Y-%m-%d %H:%M:%S') AS closed_at, CAST({qty} AS VARCHAR) AS quantity "
+            f"CAST(resolved_at AS VARCHAR) AS resolved_at, "
+            f"CAST(closed_at AS VARCHAR) AS closed_at, CAST({qty} AS VARCHAR) AS quantity "
             f"FROM {name}_cur)")
 
 

@@ -19,7 +19,6 @@ from switchboard.operators.loads import publish, read_current, replace_periods
 
 REPORT_COLUMNS = ("RUT", "RAZON_SOCIAL", "FOLIO_NC", "FECHA_NC", "EJECUTIVO")
 FOOTER_PATTERN = r"^\s*(;*\s*)$|^\s*(Total|TOTAL|Filtros|FILTROS)"
-MAX_FOOTER_ROWS = 10
 
 
 def report_lines(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
@@ -30,15 +29,11 @@ def report_lines(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataF
     return files.select("source_file", F.posexplode(F.split("value", "\r?\n")).alias("line_no", "line"))
 
 
-def trim_footer(lines: DataFrame, max_rows: int = MAX_FOOTER_ROWS) -> DataFrame:
-    """Drop each file's trailing run of blank, total and filter-note lines, at
-    most ``max_rows`` of them."""
+def trim_footer(lines: DataFrame) -> DataFrame:
+    """Drop each file's trailing run of blank, total and filter-note lines."""
     footer = F.col("line").rlike(FOOTER_PATTERN)
-    ends = lines.groupBy("source_file").agg(
-        F.max(F.when(~footer, F.col("line_no"))).alias("__last_body"), F.max("line_no").alias("__last"))
-    j = lines.join(ends, "source_file")
-    trailing = (F.col("line_no") > F.col("__last_body")) & (F.col("line_no") > F.col("__last") - max_rows)
-    return j.filter(~trailing).drop("__last_body", "__last")
+    ends = lines.groupBy("source_file").agg(F.max(F.when(~footer, F.col("line_no"))).alias("__last_body"))
+    return lines.join(ends, "source_file").filter("line_no <= __last_body").drop("__last_body")
 
 
 def split_report(lines: DataFrame, columns: Sequence[str] = REPORT_COLUMNS) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchboard.functions.time import fixed_moment
 from switchboard.operators.dedup import latest_per_key
 from switchboard.operators.loads import replace_by_key, require_unique
 from switchboard.operators.quantiles import exact_quantiles
@@ -250,7 +251,7 @@ def sorted_failure_report(spark: SparkSession, root: str, as_of: str | None = No
         stamp = runs.filter(F.col("status") == "Failed").agg(F.max("start_utc")).first()[0]
     else:
         stamp = as_of
-    return failure_report(runs, F.lit(stamp).cast("timestamp_ntz"), days)
+    return failure_report(runs, fixed_moment(stamp), days)
 
 
 SORTED_FAILURE_REPORT_SQL = f"""
@@ -319,7 +320,7 @@ def _week_minute(local: Column) -> Column:
     return weekday * 1440 + F.hour(local) * 60 + F.minute(local)
 
 
-def derive_schedule(runs: DataFrame, zone: str = REPORT_ZONE, min_runs: int = 2) -> DataFrame:
+def derive_schedule(runs: DataFrame, zone: str = REPORT_ZONE, min_runs: int = 1) -> DataFrame:
     """Weekly slots of each dataset as its scheduled runs show them: the
     local quarter-hour of the week a scheduled run starts in, kept when at
     least ``min_runs`` runs used it. One row per (dataset, slot minute)."""

@@ -1,7 +1,7 @@
 """Edge cases of the operators on small rows built here.
 
 Every caller number, login, tax id, mailbox and text below is made up for the
-tests, including the deliberately damaged (misdecoded) strings.
+tests; damaged texts are damaged by the tests themselves.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from switchboard.functions.text import count_not_cp1252, repair_mojibake, to_cp1252_or_question
+from switchboard.functions.text import count_not_cp1252, repair_misread, to_cp1252_or_question
 from switchboard.functions.time import parse_mixed_date
 from switchboard.operators.loads import CheckFailed, anti_join_null_safe
 from switchboard.plans.calls import flag_first_contact, roll_forward
@@ -118,7 +118,7 @@ def test_cast_policy_lenient_gives_null_and_flags(spark):
                                  "case_number string, quantity string")
     got = {r["case_number"]: (r["value"], r["failed"]) for r in quantity_cast(rows).collect()}
     assert got["1"] == (12, False) and got["2"] == (None, True) and got["3"] == (None, False)
-    assert got["4"] == (None, True) and got["5"][0] is None
+    assert got["4"] == (None, True) and got["5"] == (None, False)
 
 
 def test_cast_policy_strict_aborts(spark, tables_root):
@@ -143,32 +143,30 @@ def test_width_policy_strict_nulls_lenient_truncates(spark):
 
 
 @pytest.mark.parametrize("text,expected", [
-    ("01/02/2026", dt.date(2026, 2, 1)),
-    ("23-10-2026 12:05 a. m.", dt.date(2026, 10, 23)),
-    ("2026-03-16 18:18:18", dt.date(2026, 3, 16)),
-    ("02-APR-26", dt.date(2026, 4, 2)),
-    ("46142", dt.date(2026, 4, 30)),
-    ("32-10-2026 9:08", None),
-    ("23-10-2026 13:00 pM", None),
-    ("10/23/26", None),
+    ("07/11/2025", dt.date(2025, 11, 7)),
+    ("09-04-2025 11:40 p. m.", dt.date(2025, 4, 9)),
+    (" 2025-12-01 00:00:00 ", dt.date(2025, 12, 1)),
+    ("30-SEP-25", dt.date(2025, 9, 30)),
+    ("1", dt.date(1899, 12, 31)),
+    ("31/02/2025", None),
+    ("soon", None),
     ("", None),
+    (None, None),
 ])
 def test_mixed_date_formats(spark, text, expected):
     row = spark.createDataFrame([(text,)], "t string").select(parse_mixed_date("t")).collect()[0]
     assert row[0] == expected
 
 
-@pytest.mark.parametrize("text,expected", [
-    ("FA\x81BRICA", "FÁBRICA"),
-    ("DISEÃ‘O", "DISEÑO"),
-    ("JOÃO", "JOÃO"),
-    ("atenciÃ³n", "atención"),
-    ("ASESORIA\x8dAS", "ASESORÍAS"),
-    ("plain text", "plain text"),
-])
-def test_mojibake_repair(spark, text, expected):
-    row = spark.createDataFrame([(text,)], "t string").select(repair_mojibake(F.col("t"))).collect()[0]
-    assert row[0] == expected
+def test_misread_text_is_repaired(spark):
+    """Each text is damaged here, by reading its UTF-8 bytes as code page 1252 (undefined bytes kept)."""
+    def misread(text):
+        return "".join(bytes([b]).decode("cp1252") if b not in (0x81, 0x8D, 0x8F, 0x90, 0x9D) else chr(b) for b in text.encode())
+
+    whole = ["señal débil", "ÁÍÏÐÝ", "¿Por qué?", "únicoàéîõü ß", "no marks", ""]
+    rows = [(misread(t), t) for t in whole] + [("SÃO", "SÃO"), ("Â, Ã", "Â, Ã"), ("señal", "señal"), (None, None)]
+    got = spark.createDataFrame(rows, "bad string, good string").select(repair_misread("bad"), "good").collect()
+    assert all(r[0] == r[1] for r in got)
 
 
 def test_cp1252_storable_characters(spark):
