@@ -14,6 +14,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
 
-from switchboard.llm.byte_pairs import vocabulary_file
+from switchboard.llm.byte_pairs import byte_names, vocabulary_file
 from switchboard.llm.shared import Scratch, plain_spaces, words_of
 from switchboard.sources.tables import read_table
 
@@ -31,6 +32,8 @@ STRIDE = 256
 #: A block is closed once it holds this many tokens; documents are never divided.
 BLOCK_TOKENS = 1 << 19
 REMEMBERED = 1 << 18
+#: Marks that never join the letters before them; an apostrophe may ("'s").
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 U64 = np.uint64
 
 
@@ -99,10 +102,12 @@ class PrefixCode:
 class EncodedWords(dict):
     """Ids (32 bits each) per word, for a tokenizer that drops white space and case.
 
-    Each distinct word is encoded once. A mark after letters is a token of its
-    own, so it is looked up apart; words of plain letters go straight to the
-    tokenizer's model, as nothing is left to normalise or split. All are
-    forgotten when there are more than ``REMEMBERED``.
+    Each distinct word is encoded once. Marks after letters are a token run of
+    their own, so they are looked up apart. A word of letters alone needs no
+    splitting and goes straight to the tokenizer's model, with its UTF-8 bytes
+    spelt as byte-level vocabularies spell them; all other words take the
+    tokenizer's whole path. Everything is forgotten when there are more than
+    ``REMEMBERED`` words.
     """
 
     def __init__(self, path: str):
@@ -112,23 +117,33 @@ class EncodedWords(dict):
         self.own = Tokenizer.from_file(path)
         self.own.no_truncation()
         self.own.no_padding()
-        self.model = self.own.model
+        self.model, self.normalizer = self.own.model, self.own.normalizer
+        self.spelling = {byte: name for name, byte in byte_names().items()}
 
     def __missing__(self, word: str) -> bytes:
-        letters = word.isascii() and word.isalpha()
-        if word[-1] in ".,;:!?" and word[:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
-        elif letters and word.islower():
-            ids = array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
-        elif letters:
-            ids = self[word.lower()]
+        letters = word.rstrip(MARKS)
+        if letters != word and letters.isalpha():
+            ids = self[letters] + self[word[len(letters):]]
         else:
-            ids = array("I", self.own.encode(word, add_special_tokens=False).ids).tobytes()
+            plain = self._plain(word) if word.isalpha() else ""
+            if plain == word:
+                spelt = word if word.isascii() else word.encode().decode("latin-1").translate(self.spelling)
+                ids = array("I", [token.id for token in self.model.tokenize(spelt)]).tobytes()
+            elif plain.isalpha():  # some capitals become a letter and a mark
+                ids = self[plain]
+            else:
+                ids = array("I", self.own.encode(word, add_special_tokens=False).ids).tobytes()
         if len(self) >= REMEMBERED:
             self.clear()
         self[word] = ids
         return ids
 
+    def _plain(self, letters: str) -> str:
+        low = letters.lower()
+        if letters.isascii() or low == letters and is_normalized("NFC", letters):
+            return low
+        return self.normalizer.normalize_str(letters)
+
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, words_of(text)))
 
