@@ -17,7 +17,6 @@ import os
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -34,6 +33,8 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 #: Pieces remembered per worker; all are forgotten when there are more.
 REMEMBERED = 1 << 18
 MANY_IDS = 4096
+ID_BITS = 24
+ID_MASK, NO_MERGE = (1 << ID_BITS) - 1, 1 << 62
 
 
 def byte_names() -> dict[str, int]:
@@ -49,9 +50,9 @@ class BytePairs:
     def __init__(self, vocabulary: dict[bytes, int], merges: list[tuple[bytes, bytes]], special: dict[str, int]):
         self.special = special
         self.single = [vocabulary.get(bytes([b]), -1) for b in range(256)]
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
+        self.merges: dict[tuple[int, int], int] = {}  # rank and resulting id of a pair, in one number
         for rank, (a, b) in enumerate(merges):
-            self.merges.setdefault((vocabulary[a], vocabulary[b]), (rank, vocabulary[a + b]))
+            self.merges.setdefault((vocabulary[a], vocabulary[b]), rank << ID_BITS | vocabulary[a + b])
         self.bytes_of = {i: b for b, i in vocabulary.items()} | {i: s.encode() for s, i in special.items()}
         self.lookahead = self._sufficient_lookahead()
         self.window = max(512, 4 * self.lookahead)
@@ -82,34 +83,30 @@ class BytePairs:
         """
         reach: dict[int, int] = {}
         inner: dict[int, int] = {}
-        for (a, b), (_, merged) in sorted(self.merges.items(), key=lambda m: m[1][0]):
+        for (a, b), merge in sorted(self.merges.items(), key=lambda m: m[1]):
+            merged = merge & ID_MASK
             inner[merged] = max(inner.get(merged, 0), reach.get(b, 0), inner.get(b, 0))
             behind = len(self.bytes_of[b]) + max(reach.get(b, 0), inner.get(b, 0))
             reach[a] = max(reach.get(a, 0), behind)
         return max([1, *reach.values(), *inner.values()])
 
     def _merged(self, data: bytes) -> list[int]:
-        """Merge neighbours, strongest pair first and leftmost among equals."""
-        ids, merges = [self.single[b] for b in data], self.merges
-        n = len(ids)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = [(*merges[pair], i, pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
-        heap = [(rank, i, new, pair) for rank, new, i, pair in heap]
-        heapify(heap)
-        while heap:
-            _, i, new, pair = heappop(heap)
-            j = after[i]
-            if j >= n or ids[i] != pair[0] or ids[j] != pair[1]:
-                continue
-            ids[i], ids[j], after[i] = new, -2, after[j]
-            k, h = after[i], before[i]
-            if k < n:
-                before[k] = i
-                if (found := merges.get((new, ids[k]))):
-                    heappush(heap, (found[0], i, found[1], (new, ids[k])))
-            if h >= 0 and (found := merges.get((ids[h], new))):
-                heappush(heap, (found[0], h, found[1], (ids[h], new)))
-        return [i for i in ids if i != -2]
+        """Merge neighbours, strongest pair first and leftmost among equals.
+
+        ``found`` holds what each neighbouring pair merges to, as one number
+        that sorts by strength. The window bounds the length of ``data``.
+        """
+        ids, known = [self.single[b] for b in data], self.merges.get
+        found = [known(pair, NO_MERGE) for pair in zip(ids, ids[1:])]
+        while found and (best := min(found)) != NO_MERGE:
+            i = found.index(best)
+            ids[i:i + 2] = [best & ID_MASK]
+            del found[i]
+            if i:
+                found[i - 1] = known((ids[i - 1], ids[i]), NO_MERGE)
+            if i < len(found):
+                found[i] = known((ids[i], ids[i + 1]), NO_MERGE)
+        return ids
 
     def stream(self, chunks: Iterable[bytes]) -> Iterator[int]:
         """Ids of one piece that arrives in chunks; holds a window of bytes at most."""
