@@ -10,7 +10,6 @@ decoded side by side.
 from __future__ import annotations
 
 import os
-import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,17 +20,17 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType
+from pyspark.sql.types import BinaryType
 
 from switchboard.llm.byte_pairs import byte_names, vocabulary_file
-from switchboard.llm.shared import Scratch, plain_spaces, words_of
+from switchboard.llm.shared import SPACES, Scratch
 from switchboard.sources.tables import read_table
 
 LONGEST = 18
 STRIDE = 256
 #: A block is closed once it holds this many tokens; documents are never divided.
 BLOCK_TOKENS = 1 << 19
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 #: Marks that never join the letters before them; an apostrophe may ("'s").
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 U64 = np.uint64
@@ -144,8 +143,11 @@ class EncodedWords(dict):
             return low
         return self.normalizer.normalize_str(letters)
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, words_of(text)))
+    def encode(self, text: str | None) -> bytes:
+        text = text or ""
+        for space in SPACES:
+            text = text.replace(space, " ")
+        return b"".join(map(self.__getitem__, text.split(" ")))
 
 
 @lru_cache(maxsize=2)
@@ -185,7 +187,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         yield pd.DataFrame({"id": some, "n": total[some]})
 
     encoded = scratch.store(docs.select(F.col(id_col).cast("long").alias("doc"),
-                                        encode(plain_spaces(F.col(text_col))).alias("ids")), "encoded")
+                                        encode(text_col).alias("ids")), "encoded")
     counted = (encoded.select("ids").mapInPandas(count, "id bigint, n bigint")
                .groupBy("id").agg(F.sum("n").alias("n")).toPandas())  # one row per id of the vocabulary
     counts = np.zeros(int(counted["id"].max()) + 1 if len(counted) else 1, np.int64)
@@ -222,8 +224,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     scratch.drop("encoded")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id``, ``start`` (tokens of all documents before it) and ``ids`` of every document."""
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
+    """``doc_id``, ``start`` (tokens of all documents before it) and ``ids`` of every document.
+
+    ``ids`` is an array, or with ``as_bytes`` the same numbers as little-endian
+    unsigned 32-bit integers in one binary value.
+    """
     lengths = spark.read.parquet(f"{folder}/code").first()[0]
     shared = spark.sparkContext.broadcast(np.frombuffer(bytes(lengths), np.uint8))
     blocks = spark.read.parquet(f"{folder}/blocks")
@@ -245,15 +251,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 for at in range(0, len(sizes), 1024):
                     part = slice(at, at + 1024)
                     yield pd.DataFrame({"doc_id": docs[part], "start": starts[part], "ids": [
-                        ids[e - n:e].astype(np.int64) for e, n in zip(ends[part], sizes[part])]})
-
-    return blocks.mapInPandas(unpack, "doc_id bigint, start bigint, ids array<int>")
-
+                        ids[e - n:e].astype("<u4").tobytes() if as_bytes else ids[e - n:e].astype(np.int32)
+                        for e, n in zip(ends[part], sizes[part])]})
 
-@F.pandas_udf(LongType())
-def ids_checksum(arrays: pd.Series) -> pd.Series:
-    """Unsigned CRC-32 of ids as little-endian unsigned 32-bit integers."""
-    return arrays.map(lambda ids: zlib.crc32(np.asarray(ids).astype("<u4").tobytes()))
+    kind = "binary" if as_bytes else "array<int>"
+    return blocks.mapInPandas(unpack, f"doc_id bigint, start bigint, ids {kind}")
 
 
 def corpus_token_files(spark: SparkSession, root: str) -> DataFrame:
@@ -261,5 +263,5 @@ def corpus_token_files(spark: SparkSession, root: str) -> DataFrame:
     scratch = Scratch(spark)
     folder = f"{scratch.folder}/tokens"
     write_token_files(read_table(spark, root, "documents"), folder, vocabulary_file("word_bpe_49k.json"), 1, scratch)
-    return read_token_files(spark, folder).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), ids_checksum("ids").alias("ids_crc32"))
+    return read_token_files(spark, folder, as_bytes=True).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -68,6 +68,8 @@ def test_token_files_equal_the_library(spark):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 1]
         assert got[doc] == (start, ids)
         start += len(ids)
+    packed = read_token_files(spark, folder, as_bytes=True).collect()
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in packed} == {doc: ids for doc, (_, ids) in got.items()}
 
 
 def test_certain_personal_data():
