@@ -12,6 +12,8 @@ same rows sits beside it as ``<NAME>_SQL``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -27,6 +29,7 @@ from switchboard.operators.joins import left_join_skipping_nulls
 from switchboard.operators.loads import CheckFailed, publish, read_current, replace_from_period
 from switchboard.operators.quality import ColumnSpec, compare_schema, require_schema
 from switchboard.operators.stages import materialize
+from switchboard.session import checkpoint_dir
 from switchboard.sources.tables import read_table
 
 # ---------------------------------------------------------------------------
@@ -534,9 +537,16 @@ def rows_of_last_periods(calls: DataFrame, n: int = 2) -> DataFrame:
     return calls.join(F.broadcast(periods), on="period", how="left_semi").select(*cols)
 
 
-def export_last_periods(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
-    """Call rows of the latest ``n`` periods present in the feed."""
-    return rows_of_last_periods(read_table(spark, root, "call_records"), n)
+def export_last_periods(spark: SparkSession, root: str, n: int = 2, folder: str | None = None) -> DataFrame:
+    """Export the call rows of the latest ``n`` periods present in the feed and return them.
+
+    Each run writes its own folder of ';'-separated CSV files with a header
+    below ``folder``, by default the session's shared checkpoint directory.
+    """
+    rows = rows_of_last_periods(read_table(spark, root, "call_records"), n)
+    folder = (folder or checkpoint_dir(spark)).rstrip("/")
+    rows.write.option("sep", ";").option("header", True).csv(f"{folder}/call-export-{uuid.uuid4().hex}")
+    return rows
 
 
 EXPORT_LAST_PERIODS_SQL = """

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,15 +13,21 @@ def landed_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame
     """Path, name, size, modification time and first line of every landed file.
 
     File contents are read by a ``binaryFile`` scan (one task per file group);
-    only the header line of each file is kept.
+    only the header line of each file is decoded and kept. A header that is not
+    UTF-8 is taken as Latin-1, whose letters code page 1252 shares.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob) \
         .option("recursiveFileLookup", True).load(folder)
-    text = F.decode(F.col("content"), "UTF-8")
-    header = F.regexp_replace(F.element_at(F.split(text, "\r?\n", 2), 1), "^\ufeff", "")
-    return files.select("path", F.element_at(F.split("path", "/"), -1).alias("file_name"),
-                        F.col("length").alias("size"), F.col("modificationTime").cast("timestamp_ntz")
-                        .alias("modified_at"), header.alias("header"))
+    line = F.substring_index(F.col("content").cast("string"), "\n", 1)
+    text = F.when(F.is_valid_utf8(line), line).otherwise(F.decode(line.cast("binary"), "ISO-8859-1"))
+    header = F.regexp_replace(text, "^\ufeff|\r$", "")
+    found = files.select("path", F.col("length").alias("size"),
+                         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), header.alias("header"))
+    # Scans leave out empty files; the listing has them.
+    listed = [(re.sub("^([a-z0-9]+):///", r"\1:/", unquote(path)),) for path in files.inputFiles()]
+    return spark.createDataFrame(listed, "path string").join(found, "path", "left").select(
+        "path", F.element_at(F.split("path", "/"), -1).alias("file_name"),
+        F.coalesce("size", F.lit(0)).alias("size"), "modified_at", "header")
 
 
 def landing_report(expected: DataFrame, files: DataFrame, now: Column, max_age_minutes: int) -> DataFrame:

@@ -12,28 +12,20 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from switchboard.operators.dedup import earliest_per_key, latest_per_key
-from switchboard.operators.loads import anti_join_null_safe, publish, publish_append, read_current, upsert_buckets
+from switchboard.operators.dedup import latest_per_key
+from switchboard.operators.loads import read_current, upsert_buckets
 
 COMMENT_KEY = ["case_number", "author", "created_at", "body"]
 CASE_ORDER = ["last_modified_at", "extracted_at", "status"]
 
 
-def new_comments(target: DataFrame | None, batch: DataFrame, known_cases: DataFrame) -> DataFrame:
-    """The rows an insert-only merge of a comment batch adds: comments of
-    known cases not stored yet; within the batch a comment keeps its earliest load."""
-    rows = batch.join(known_cases, "case_number", "left_semi")
-    rows = earliest_per_key(rows.select(*COMMENT_KEY, "loaded_at"), COMMENT_KEY, ["loaded_at"])
-    if target is None:
-        return rows
-    return anti_join_null_safe(rows, target, COMMENT_KEY)
-
-
-def merge_comments(target: DataFrame | None, batch: DataFrame, known_cases: DataFrame) -> DataFrame:
-    """The comment table after an insert-only merge of a batch."""
-    added = new_comments(target, batch, known_cases)
-    return added if target is None else target.unionByName(added)
+def merge_comments(target: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Add the comments of a batch that are not stored yet; each keeps its earliest load,
+    in whatever order the extracts arrive."""
+    both = batch if target is None else target.unionByName(batch)
+    return both.groupBy(*COMMENT_KEY).agg(F.min("loaded_at").alias("loaded_at"))
 
 
 CASE_COLUMNS = ["case_number", "status", "owner_name", "last_modified_at", "extracted_at"]
@@ -47,60 +39,41 @@ def merge_case_versions(target: DataFrame | None, batch: DataFrame) -> DataFrame
     return latest_per_key(both, ["case_number"], CASE_ORDER)
 
 
-def run_stream(spark: SparkSession, landing: str, schema, checkpoint: str, target_root: str,
-               merge: Callable[[DataFrame | None, DataFrame], DataFrame], files_per_batch: int = 1,
-               append: bool = False) -> None:
-    """Process every file that has landed, batch by batch, then stop.
+def merge_stream(spark: SparkSession, landing: str, schema, checkpoint: str, target_root: str,
+                 rows_of: Callable[[DataFrame], DataFrame],
+                 merge: Callable[[DataFrame | None, DataFrame], DataFrame], files_per_batch: int, buckets: int) -> DataFrame:
+    """Process every file that has landed, batch by batch, then stop; returns the target.
 
-    Each batch is merged with the current version of the target. With
-    ``append`` the merge returns only the rows to add, which are appended as
-    a new folder of the table; otherwise it returns the new table, published
-    whole. ``trigger(availableNow=True)`` makes the run finite, so the same
-    code serves scheduled intraday runs and catch-up after a stop.
+    ``rows_of`` picks a batch's rows for the target, which is bucketed by case
+    number: a batch is merged with the buckets its cases fall in and leaves the
+    others alone. ``trigger(availableNow=True)`` makes the run finite, so the
+    same code serves scheduled intraday runs and catch-up after a stop.
     """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        result = merge(read_current(batch.sparkSession, target_root), batch)
-        if append:
-            publish_append(result, target_root)
-        else:
-            publish(result, target_root)
+        rows = rows_of(batch)
+        if not rows.isEmpty():
+            upsert_buckets(rows, target_root, ["case_number"], merge, buckets)
 
-    query = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint) \
-        .trigger(availableNow=True).start()
-    query.awaitTermination()
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint) \
+        .trigger(availableNow=True).start().awaitTermination()
+    stored = read_current(spark, target_root)
+    return stored if stored is not None else rows_of(spark.createDataFrame([], schema))
 
 
 def ingest_comments(spark: SparkSession, landing: str, checkpoint: str, target_root: str,
-                    known_cases: DataFrame, schema, files_per_batch: int = 1) -> DataFrame:
+                    known_cases: DataFrame, schema, files_per_batch: int = 1, buckets: int = 64) -> DataFrame:
     """Stream comment extracts into the comments of known cases; returns the target."""
     cases = known_cases.select("case_number").distinct()
 
-    def merge(target: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return new_comments(target, batch, cases)
+    def rows_of(batch: DataFrame) -> DataFrame:
+        return batch.select(*COMMENT_KEY, "loaded_at").join(cases, "case_number", "left_semi")
 
-    run_stream(spark, landing, schema, checkpoint, target_root, merge, files_per_batch, append=True)
-    return read_current(spark, target_root)
+    return merge_stream(spark, landing, schema, checkpoint, target_root, rows_of, merge_comments, files_per_batch, buckets)
 
 
 def upsert_cases(spark: SparkSession, landing: str, checkpoint: str, target_root: str, schema,
                  files_per_batch: int = 1, buckets: int = 64) -> DataFrame:
-    """Stream case extracts keeping one current row per case; returns the target.
-
-    The target is bucketed by case number and each micro-batch rewrites only
-    the buckets its cases fall in.
-    """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        rows = batch.select(*CASE_COLUMNS)
-        upsert_buckets(rows, target_root, ["case_number"], merge_case_versions, buckets)
-
-    stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint) \
-        .trigger(availableNow=True).start().awaitTermination()
-    return read_current(spark, target_root)
+    """Stream case extracts keeping one current row per case; returns the target."""
+    return merge_stream(spark, landing, schema, checkpoint, target_root, lambda batch: batch.select(*CASE_COLUMNS),
+                        merge_case_versions, files_per_batch, buckets)

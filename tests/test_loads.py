@@ -114,6 +114,21 @@ def test_streamed_comments_survive_a_restart(spark, scratch_dir, small):
     assert _bag(final.select(*expected.columns)) == _bag(expected)
 
 
+def test_streamed_comment_keeps_its_earliest_load(spark, scratch_dir):
+    import datetime as dt
+    # Made-up comments for the test; the later load arrives first.
+    schema = "case_number string, author string, created_at timestamp_ntz, body string, loaded_at timestamp_ntz"
+    known = spark.createDataFrame([("1",), ("2",)], "case_number string")
+    made = dt.datetime(2026, 1, 1)
+    landing = f"{scratch_dir}/late"
+    args = (f"{landing}/*", f"{scratch_dir}/ck3", f"{scratch_dir}/t3", known, spark.createDataFrame([], schema).schema)
+    for day, cases in ((9, ["1", "3"]), (5, ["1", "2"]), (7, ["1", "3"])):
+        rows = [(c, None, made, "call back", dt.datetime(2026, 1, day)) for c in cases]
+        spark.createDataFrame(rows, schema).write.parquet(f"{landing}/day_{day}")
+        final = ingest_comments(spark, *args, buckets=4)
+    assert sorted((r.case_number, r.loaded_at.day) for r in final.collect()) == [("1", 5), ("2", 5)]
+
+
 def test_streamed_case_versions_equal_current_cases(spark, scratch_dir, small):
     raw = read_table(spark, small, "crm_cases")
     landing = f"{scratch_dir}/cases_landing"

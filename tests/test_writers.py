@@ -4,6 +4,7 @@ nothing, and counts that reconcile."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,3 +120,26 @@ def test_conditional_split_fails_on_null_route(spark):
     with pytest.raises(CheckFailed):
         calls.split_calls(rows, strict=True)
     assert calls.split_calls(rows.filter("media IS NOT NULL"))["VOICE_INBOUND"].count() == 1
+
+
+def test_period_export_writes_what_it_returns(spark, scratch_dir, small):
+    rows = calls.export_last_periods(spark, small, 1, f"{scratch_dir}/periods")
+    written = spark.read.schema(rows.schema).option("sep", ";").option("header", True).csv(f"{scratch_dir}/periods/*")
+    assert rows.count() > 0 and written.exceptAll(rows).isEmpty() and rows.exceptAll(written).isEmpty()
+
+
+def test_landing_report_tells_every_state(spark, tmp_path):
+    """File contents are made up for the test; one is in code page 1252."""
+    from switchboard.sources.landing import landed_files, landing_report
+    contents = {"ok.csv": "teléfono;día\r\n1;2".encode("cp1252"), "same.csv": "\ufeffteléfono;día\n".encode(),
+                "empty.csv": b"", "old.csv": b"a;b\n", "x.csv": b"a;b\n", "y.csv": b"a;c\n"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    os.utime(tmp_path / "old.csv", (0, 0))
+    expected = spark.createDataFrame([("A", "ok.csv"), ("A", "same.csv"), ("B", "empty.csv"), ("C", "old.csv"),
+                                      ("D", "x.csv"), ("D", "y.csv"), ("E", "none.csv")], "extract string, file_name string")
+    now = F.current_timestamp().cast("timestamp_ntz")
+    report = landing_report(expected, landed_files(spark, str(tmp_path)), now, 60)
+    assert {r.file_name: r.status for r in report.collect()} == {
+        "ok.csv": "OK", "same.csv": "OK", "empty.csv": "EMPTY", "old.csv": "STALE", "x.csv": "HEADER_MISMATCH",
+        "y.csv": "HEADER_MISMATCH", "none.csv": "MISSING"}
