@@ -22,7 +22,8 @@ from switchboard.sources.tables import read_table
 BUCKETS_LOG = 20
 #: Most labelled texts that a model is fitted on; more are thinned out evenly by hash.
 FITTED_ON = 20_000
-ALPHA, BETA, L1, L2, PASSES = 0.3, 1.0, 1.5, 1.0, 3
+#: A strong L1 keeps n-grams of single texts out, which would otherwise take up the fit before rarer languages are learnt.
+ALPHA, BETA, L1, L2, PASSES = 3.0, 1.0, 6.0, 0.1, 3
 WORD = re.compile(r"\w+")
 
 

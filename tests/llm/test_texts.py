@@ -14,7 +14,7 @@ from switchboard.llm.personal_data import certain_spans, personal_spans, without
 from switchboard.llm.quality import isotonic, quality_scores
 from switchboard.llm.shared import Scratch
 from switchboard.llm.token_files import STRIDE, PrefixCode, code_lengths, read_token_files, write_token_files
-from switchboard.llm.toxicity import toxicity_scores
+from switchboard.llm.toxicity import fit_ftrl, toxicity_scores, word_features
 
 ODD = ["", "Don't stop, it's 12345!", "  spaces \n\n and\ttabs ", "naïve café 漢字 😀", "<|endoftext|>x<|ENDOFTEXT|>.",
        "a" * 3000, "İ ΣΑΣ é", "ab" * 1500, "word. Word, WORD", "\x1c\x1d​　"]
@@ -108,6 +108,26 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r.score for r in toxicity_scores(rows, learnt.limit(0)).collect()} == {0.5}
 
 
+def test_toxicity_of_a_rare_language():
+    """One text in five is in language b, whose bad words are its own; all words are made up for the test."""
+    def texts(n, seed):
+        pick, rows = random.Random(seed), []
+        for k in range(n):
+            language = "b" if k % 5 == 0 else "a"
+            words = [f"{language}{pick.randrange(300)}" for _ in range(60)]
+            if k % 8 == 0:
+                words[pick.randrange(60)] = f"{language}awful{pick.randrange(2)}"
+            rows.append(word_features(" ".join(words)))
+        return rows, np.arange(n) % 8 == 0
+
+    rows, toxic = texts(2400, 1)
+    at, weights, intercept = fit_ftrl([x.astype(np.int64) for x in rows], toxic.astype(float))
+    rows, toxic = texts(800, 2)
+    found = np.array([weights[np.isin(at, x)].sum() + intercept > 0 for x in rows])
+    assert found[toxic & (np.arange(800) % 5 == 0)].mean() > 0.8
+    assert found[~toxic].mean() < 0.02
+
+
 def test_quality_on_held_out_texts(spark):
     plain = lambda pick: " ".join(pick.choices(["the", "house", "stands", "near", "a", "river.", "We", "went"], k=60))
     rows = labelled(spark, plain, lambda pick: " ".join(f"{w}###" for w in plain(pick).split()))
