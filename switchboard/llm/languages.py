@@ -22,7 +22,7 @@ from switchboard.llm.shared import GOLDEN, Scratch, mixed
 from switchboard.sources.tables import read_table
 
 GRAMS = 1 << 15
-#: Most labelled texts that the letter statistics are learnt from; more are thinned out evenly by hash.
+#: About so many labelled texts of each language are learnt from at most; more are thinned out evenly by hash.
 FITTED_ON = 20_000
 #: A text counts as so many independent letter groups at most, as neighbouring groups repeat each other.
 TRUSTED_GRAMS = 200
@@ -62,10 +62,15 @@ class Letters:
 
 
 def fit_letters(labelled: DataFrame, id_col: str, text_col: str, label_col: str, most: int = FITTED_ON) -> Letters:
-    """Count letter groups by language over at most ``most`` labelled texts; partitions add up their own."""
-    known = labelled.select(F.col(id_col).alias("id"), F.lower(F.trim(F.col(label_col))).alias("language")).filter("id is not null and language <> ''")
-    chosen = F.broadcast(known.orderBy(F.xxhash64("id"), "id").limit(most))
-    texts = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text is not null").join(chosen, "id")
+    """Count letter groups by language over about ``most`` labelled texts of each; partitions add up their own.
+
+    A language with fewer texts is learnt from all of them, however large the table is.
+    """
+    known = (labelled.select(F.col(id_col).alias("id"), F.lower(F.trim(F.col(label_col))).alias("language"), F.col(text_col).alias("text"))
+             .filter("language <> '' and text <> ''"))
+    shares = known.groupBy("language").agg((F.lit(most) / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 30)) / (1 << 30)
+    texts = known.join(F.broadcast(shares), "language").filter(place < F.col("share"))
 
     def count(batches):
         counts: dict[str, np.ndarray] = {}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from switchboard.llm.byte_pairs import BytePairs, encoded_documents, vocabulary_file
-from switchboard.llm.languages import UNKNOWN, in_known_languages
+from switchboard.llm.languages import UNKNOWN, fit_letters, in_known_languages
 from switchboard.llm.personal_data import certain_spans, personal_spans, without_personal_data
 from switchboard.llm.quality import isotonic, quality_scores
 from switchboard.llm.shared import Scratch
@@ -150,3 +150,10 @@ def test_foreign_texts_are_dropped(spark):
     assert kept.columns == docs.columns and UNKNOWN == "und"
     assert {r.doc_id for r in kept.collect()} == {*range(80), 101, 102}
     assert in_known_languages(docs.limit(0)).count() == 0
+
+
+def test_rare_languages_are_learnt_from_large_tables(spark):
+    rows = [(k, f"the house number {k} near the river", "en") for k in range(2000)]
+    rows += [(2000, "дом у реки", "ru"), (2001, "σπίτι στο ποτάμι", "el"), (2002, "", "fr")]
+    letters = fit_letters(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), "doc_id", "text", "lang", most=50)
+    assert letters.languages == ["el", "en", "ru", UNKNOWN]
