@@ -33,8 +33,10 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-WRITTEN_OUT = re.compile(r"[A-Za-z0-9._%+-]{1,64} ?(?:@|\(at\)|\[at\]|\bat\b) ?[A-Za-z0-9-]{1,63}"
-                         r"(?: ?(?:\(dot\)|\[dot\]|\bdot\b) ?[A-Za-z0-9-]{1,63}|\.[A-Za-z0-9-]{1,63})+")
+# Few texts hold an 'at' with a domain behind it; only these are read for the slower whole pattern.
+AT_DOMAIN = re.compile(r"(?:@|\(at\)|\[at\]|\bat\b) ?[A-Za-z0-9-]{1,63}"
+                       r"(?: ?(?:\(dot\)|\[dot\]|\bdot\b) ?[A-Za-z0-9-]{1,63}|\.[A-Za-z0-9-]{1,63})+")
+WRITTEN_OUT = re.compile(r"[A-Za-z0-9._%+-]{1,64} ?" + AT_DOMAIN.pattern)
 CARD_GROUP = re.compile(r"(?<![0-9])(?=([0-9]{13,19}(?![0-9])|[0-9]{4}(?:[\x20-][0-9]{4}){3}(?![0-9])))")
 NUMBER = re.compile(r"[+(]?[0-9](?:[\x20().\-/]{0,2}[0-9]){6,}")
 
@@ -74,7 +76,7 @@ def certain_spans(text: str) -> dict[str, list[tuple[int, int]]]:
 
 def proposals(text: str) -> list[tuple[str, int, int]]:
     """Overlapping spans that may be personal data."""
-    found = [("email", *m.span()) for m in WRITTEN_OUT.finditer(text)] if "@" in text or "dot" in text else []
+    found = [("email", *m.span()) for m in WRITTEN_OUT.finditer(text)] if AT_DOMAIN.search(text) else []
     for m in NUMBER.finditer(text):
         if 7 <= len(digits_of(m[0])) <= 15:
             found.append(("phone", *m.span()))

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from switchboard.llm.byte_pairs import BytePairs, encoded_documents, vocabulary_file
 from switchboard.llm.languages import UNKNOWN, fit_letters, in_known_languages
-from switchboard.llm.personal_data import certain_spans, personal_spans, without_personal_data
+from switchboard.llm.personal_data import certain_spans, personal_spans, proposals, without_personal_data
 from switchboard.llm.quality import isotonic, quality_scores
 from switchboard.llm.shared import Scratch
 from switchboard.llm.token_files import STRIDE, PrefixCode, code_lengths, read_token_files, write_token_files
@@ -81,6 +81,13 @@ def test_certain_personal_data():
     assert certain_spans("4111 1111 1111 1111")["card"] == [(0, 19)]
 
 
+def test_written_out_addresses_are_proposed():
+    """The addresses are made up for the test."""
+    for text in ("maria (at) example.com", "maria[at]example.com", "maria at example.com", "maria-at-example.com", "maria at example dot com"):
+        assert proposals(text) == [("email", 0, len(text))]
+    assert proposals("she was at home") == []
+
+
 def test_personal_data_is_redacted(spark):
     rows = [(1, "write to me@host.example.org now"), (2, None), (3, ""), (4, "nothing here")]
     docs = spark.createDataFrame(rows, "doc_id int, text string")
