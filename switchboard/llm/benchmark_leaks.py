@@ -23,8 +23,10 @@ from switchboard.sources.tables import read_table
 
 #: One edit is allowed per so many characters of an item.
 CHARS_PER_EDIT = 16
-#: Shorter items are phrases that any text may hold.
-LEAST_WORDS = 5
+#: Items that are shorter by both measures are phrases that any text may hold.
+LEAST_WORDS, LEAST_CHARS = 5, 30
+#: Letters of scripts written without spaces; each says about as much as three others.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 #: Items are searched for in blocks of this many characters, the bound of what is broadcast.
 BLOCK_CHARS = 4_000_000
 NO_WORD = re.compile(r"[\W_]+")
@@ -35,6 +37,11 @@ def plain(text: str | None) -> str:
     return NO_WORD.sub(" ", (text or "").lower()).strip()
 
 
+def is_phrase(text: str) -> bool:
+    """Whether a plain text is too short to tell a leak from common wording."""
+    return text.count(" ") + 1 < LEAST_WORDS and len(text) + 2 * len(UNSPACED.findall(text)) < LEAST_CHARS
+
+
 def fewest_edits(pattern_bits: dict[str, int], size: int, text: str, most: int) -> int | None:
     """Edits between the pattern and the closest stretch of ``text``; None above ``most`` (Myers 1999)."""
     full, top = (1 << size) - 1, 1 << (size - 1)
@@ -63,7 +70,7 @@ class Leaks:
     def __init__(self, items: list[tuple[int, str]]):
         self.items, pieces = [], {}
         for item, text in items:
-            if text.count(" ") + 1 < LEAST_WORDS:
+            if is_phrase(text):
                 continue
             edits = len(text) // CHARS_PER_EDIT
             cuts = [len(text) * k // (edits + 1) for k in range(edits + 2)]
@@ -116,9 +123,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
 
     An item counts as held when some stretch of the document differs from it by
     at most one edit per 16 characters, once both are lower-cased and reduced to
-    words. Items of fewer than five words are left out, and so are NULL and
-    empty texts on either side. Rows that repeat an id are searched each on its
-    own; other columns are ignored; empty tables give an empty result.
+    words. Items of fewer than five words and 30 characters (ten in scripts
+    without spaces) are left out, and so are NULL and empty texts on either side.
+    Rows that repeat an id are searched each on its own; other columns are
+    ignored; empty tables give an empty result.
     """
     found = None
     for items in _blocks(benchmark, item_col, item_text_col):

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from switchboard.llm.benchmark_leaks import benchmark_leaks, fewest_edits, without_benchmark_leaks
+from switchboard.llm.benchmark_leaks import Leaks, benchmark_leaks, fewest_edits, without_benchmark_leaks
 from switchboard.llm.embedding_links import embedding_links
 from switchboard.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
 from switchboard.llm.repeated_passages import WINDOW, without_repeated_passages
@@ -131,6 +131,11 @@ def test_edits_match_the_usual_table():
         assert fewest_edits(bits, len(a), b, len(a)) == best
 
 
+def test_long_items_without_spaces_are_searched_for():
+    leaks = Leaks([(1, "水在标准大气压下的沸点是多少度"), (2, "水的沸点"), (3, "boiling point"), (4, "")])
+    assert leaks.search("问题：水在标准大气压下的沸点是多少度？ The boiling point.") == {1: 0}
+
+
 def test_benchmark_leaks(spark):
     item = "What is the tallest mountain on the small island, and who climbed it first in winter?"  # made up for this test
     docs = [(1, f"Intro text. {item.upper()} The end."), (2, item.replace("small", "smull").replace("first", "frst")),
