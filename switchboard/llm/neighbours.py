@@ -22,7 +22,7 @@ from switchboard.sources.tables import read_table
 
 NEIGHBOURS = 10
 #: Share of the true neighbours that the opened leaves must hold.
-RECALL = 0.98
+RECALL = 0.95
 #: Vectors that the tree is fitted on, and queries that its recall is measured with.
 FITTED_ON, MEASURED_ON = 1 << 16, 256
 BRANCHES, ROUNDS = 16, 8
@@ -130,8 +130,8 @@ def _visits(nodes: DataFrame, queries: DataFrame, tree: KMeansTree, k: int, reca
 
     found = nodes.select("vector", "leaf").mapInPandas(scan, "q int, distance double, leaf int")
     true = (found.withColumn("r", F.row_number().over(Window.partitionBy("q").orderBy("distance", "leaf")))
-            .filter(F.col("r") <= k + 1).select("q", "leaf").toPandas())
-    needed = []
+            .filter(F.col("r").between(2, k + 1)).select("q", "leaf").toPandas())  # the first is the query itself
+    needed = [np.zeros(1, np.int64)]
     for q, leaves in true.groupby("q")["leaf"]:
         place = np.empty(tree.n_leaves, np.int64)
         place[list(tree.opened(asked[q]))] = np.arange(tree.n_leaves)
