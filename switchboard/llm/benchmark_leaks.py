@@ -65,14 +65,15 @@ def fewest_edits(pattern_bits: dict[str, int], size: int, text: str, most: int)
 
 
 class Leaks:
-    """Finds a block of benchmark items in texts."""
+    """Finds a block of benchmark items in texts; phrases only if asked to, and then only word for word."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[str | None, str]], phrases: bool = False):
         self.items, pieces = [], {}
         for item, text in items:
-            if is_phrase(text):
+            if not text or is_phrase(text) and not phrases:
                 continue
-            edits = len(text) // CHARS_PER_EDIT
+            edits = 0 if is_phrase(text) else len(text) // CHARS_PER_EDIT
+            text = f" {text} " if is_phrase(text) else text
             cuts = [len(text) * k // (edits + 1) for k in range(edits + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 pieces.setdefault(text[a:b], []).append((len(self.items), a))
@@ -80,6 +81,7 @@ class Leaks:
             for k, c in enumerate(text):
                 bits[c] = bits.get(c, 0) | 1 << k
             self.items.append((item, len(text), edits, bits))
+        self.names = [item for item, *_ in self.items]
         self.pieces = ahocorasick.Automaton()
         for piece, places in pieces.items():
             self.pieces.add_word(piece, (len(piece), places))
@@ -87,21 +89,21 @@ class Leaks:
             self.pieces.make_automaton()
 
     def search(self, text: str) -> dict[int, int]:
-        """Fewest edits of each item that the text holds."""
-        text, found, tried = plain(text), {}, set()
+        """Fewest edits of each item (by its place in ``names``) that the text holds."""
+        text, found, tried = f" {plain(text)} ", {}, set()
         for end, (size, places) in self.pieces.iter(text) if self.items else ():
             for k, offset in places:
-                item, length, edits, bits = self.items[k]
+                _, length, edits, bits = self.items[k]
                 start = end + 1 - size - offset
                 # Hits of one stretch share a window; it is wide enough for all of them.
                 step = start // (edits + 1)
-                if found.get(item) == 0 or (k, step) in tried:
+                if found.get(k) == 0 or (k, step) in tried:
                     continue
                 tried.add((k, step))
                 a = step * (edits + 1) - edits
                 n = fewest_edits(bits, length, text[max(0, a):max(0, a + length + 3 * edits + 1)], edits)
                 if n is not None:
-                    found[item] = min(n, found.get(item, n))
+                    found[k] = min(n, found.get(k, n))
         return found
 
 
@@ -109,7 +111,8 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str):
     """Broadcast lists of items, each within the bound (one longer item makes a block of its own)."""
     spark = benchmark.sparkSession
     bound_batches(spark)
-    items = benchmark.select(F.col(item_col).alias("item"), F.col(text_col).alias("text")).filter("text is not null")
+    items = (benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text"))
+             .filter("text is not null").distinct())
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n = -(-total // BLOCK_CHARS) or 1
     for k in range(n):
@@ -118,44 +121,47 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str):
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+                    item_col: str = "item_id", item_text_col: str = "text", phrases: bool = False) -> DataFrame:
     """``id_col``, ``item_col`` and ``edits`` for each document and benchmark item that it holds.
 
     An item counts as held when some stretch of the document differs from it by
     at most one edit per 16 characters, once both are lower-cased and reduced to
     words. Items of fewer than five words and 30 characters (ten in scripts
-    without spaces) are left out, and so are NULL and empty texts on either side.
-    Rows that repeat an id are searched each on its own; other columns are
-    ignored; empty tables give an empty result.
+    without spaces) are phrases that any text may hold: they are left out, or with
+    ``phrases`` searched for word for word. NULL and empty texts on either side
+    hold nothing. Ids may be of any simple type. Rows that repeat an id or have none
+    are searched for and reported each on its own, equal benchmark rows once; other
+    columns are ignored; empty tables give an empty result.
     """
     found = None
     for items in _blocks(benchmark, item_col, item_text_col):
         def search(batches, items=items):
-            leaks = Leaks(items.value)
+            leaks = Leaks(items.value, phrases)
             for batch in batches:
-                rows = [(doc, item, edits) for doc, text in zip(batch["doc"].astype("Int64"), batch["text"]) if text
-                        for item, edits in leaks.search(text).items()]
-                yield pd.DataFrame(rows, columns=["doc", "item", "edits"]).astype("Int64")
+                rows = [(doc, leaks.names[k], edits) for doc, text in zip(batch["doc"], batch["text"]) if text
+                        for k, edits in leaks.search(text).items()]
+                yield pd.DataFrame(rows, columns=["doc", "item", "edits"])
 
-        texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-        some = texts.mapInPandas(search, "doc bigint, item bigint, edits int")
+        texts = docs.select(F.col(id_col).cast("string").alias("doc"), F.col(text_col).alias("text"))
+        some = texts.mapInPandas(search, "doc string, item string, edits int")
         found = some if found is None else found.unionByName(some)
-    return found.select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "edits")
+    return found.select(F.col("doc").cast(docs.schema[id_col].dataType).alias(id_col),
+                        F.col("item").cast(benchmark.schema[item_col].dataType).alias(item_col), "edits")
 
 
 def without_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
-                            item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+                            item_col: str = "item_id", item_text_col: str = "text", phrases: bool = False) -> DataFrame:
     """``docs`` without the rows that hold a benchmark item (see ``benchmark_leaks``); NULL texts stay."""
     for items in _blocks(benchmark, item_col, item_text_col):
-        docs = docs.filter(_is_clean(items)(F.coalesce(text_col, F.lit(""))))
+        docs = docs.filter(_is_clean(items, phrases)(F.coalesce(text_col, F.lit(""))))
     return docs
 
 
-def _is_clean(items):
+def _is_clean(items, phrases: bool):
     """A column function: whether a text holds none of the broadcast items."""
     @F.pandas_udf(BooleanType())
     def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        leaks = Leaks(items.value)
+        leaks = Leaks(items.value, phrases)
         for texts in batches:
             yield texts.map(lambda text: not leaks.search(text)).astype(bool)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
@@ -142,27 +142,26 @@ def confirmed_links(batches):
                 yield pd.DataFrame({"a": ids[x], "b": ids[y]})
 
 
-def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: ``id_col``, ``n_shingles``, ``component_id``, ``kept``.
+def _plain(text: Column) -> Column:
+    return F.translate(plain_spaces(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
-    Two documents are linked when they share at least 75% of the union of
-    their sets of distinct five-word shingles (a shorter text is one shingle;
-    A-Z are lower-cased); ``component_id`` is the smallest id reachable
-    through links, and ``kept`` marks the row with that id.
 
-    NULL, empty and blank texts have no shingles and are linked with nothing.
-    Rows that repeat an id belong together and share their fate. A row with a
-    NULL id takes the class of equal documents and is kept when there are
-    none. Other columns are ignored; an empty table gives an empty result.
-    """
+def _classes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Per row: ``id``, ``copy`` (a hash of its text), ``n``, ``component_id`` and ``kept``."""
     scratch = Scratch(docs.sparkSession)
-    lowered = F.translate(plain_spaces(F.col(text_col)), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    texts = docs.select(F.col(id_col).alias("id"), lowered.alias("text"))
-    sketches = scratch.store(texts.select("id", sketch("text").alias("s")).select("id", "s.*"), "sketches")
-    # Equal sets count once from here on: a group of copies costs one document.
-    sets = scratch.store(sketches.filter("n > 0").groupBy("digest").agg(F.min("id").alias("id")), "sets")
-    single = sketches.join(sets.select("id", "digest"), ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"])
-    single = scratch.store(single.select("id", "bands", "bits"), "single")
+    texts = docs.select(F.col(id_col).alias("id"), _plain(F.col(text_col)).alias("text")).withColumn("copy", F.xxhash64("text"))
+    sketches = scratch.store(texts.select("id", "copy", sketch("text").alias("s")).select("id", "copy", "s.*"), "sketches")
+    # Equal sets count once from here on: a group of copies costs one document, its first by id.
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "copy")).alias("first")
+    sets = scratch.store(sketches.filter("n > 0").groupBy("digest").agg(first)
+                         .select("digest", "first", F.monotonically_increasing_id().alias("node")), "sets")
+
+    def of_first(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+        return rows.join(nodes, (F.col("copy") == F.col("first.copy")) & F.col("id").eqNullSafe(F.col("first.id")))
+
+    own = sets.select("node", "first", F.col("digest").alias("own"))
+    single = of_first(sketches, own).filter("digest = own").dropDuplicates(["node"])
+    single = scratch.store(single.select(F.col("node").alias("id"), "bands", "bits"), "single")
 
     banded = single.select("id", F.explode("bands").alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
@@ -176,24 +175,59 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     # A cluster's blocks grow with the square root of its size, so that units neither swell nor multiply too fast.
     sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
     blocks = sizes.withColumn("n_blocks", F.ceil(F.col("size") / F.greatest(F.lit(128.0), 4 * F.sqrt("size"))))
-    members = scratch.store(clusters.join(blocks, "component").select(F.col("node").alias("id"), "component", "n_blocks"), "members")
-    full = texts.join(members, "id").select("id", "component", "n_blocks", shingle_bytes("text").alias("shingles"))
+    members = scratch.store(clusters.join(blocks, "component").join(sets, "node").select("node", "first", "component", "n_blocks"), "members")
+    full = of_first(texts, members).select(F.col("node").alias("id"), "component", "n_blocks", shingle_bytes("text").alias("shingles"))
     units = in_block_pairs(full, "component", "id", F.col("n_blocks")).select("unit", "id", "shingles")
     links = (units.repartition("unit").sortWithinPartitions("unit", "id")
              .mapInPandas(confirmed_links, "a bigint, b bigint"))
-    classes = connected_components(links, scratch, "links").withColumnRenamed("node", "id")
-    classes = scratch.store(sets.join(classes, "id", "left")
-                            .select("digest", F.coalesce("component", "id").alias("component_id")), "classes")
-    component = F.coalesce("component_id", "id")
-    return (sketches.select("id", F.col("n").cast("long").alias("n_shingles"), "digest").join(classes, "digest", "left")
-            .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
-                    F.coalesce(F.col("id") == component, component.isNull()).alias("kept")))
+    classes = sets.join(connected_components(links, scratch, "links"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    lowest = classes.groupBy("component").agg(F.min("first").alias("lowest"))
+    classes = scratch.store(classes.join(lowest, "component").select(
+        "digest", F.col("lowest.id").alias("component_id"), F.col("lowest.copy").alias("kept_copy")), "classes")
+    linked = F.col("n") > 0
+    component = F.when(linked, F.col("component_id")).otherwise(F.col("id"))
+    return sketches.select("id", "copy", "n", "digest").join(classes, "digest", "left").select(
+        "id", "copy", "n", component.alias("component_id"),
+        (~linked | F.col("id").eqNullSafe(component) & (F.col("copy") == F.col("kept_copy"))).alias("kept"))
+
+
+def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per row of ``docs``: ``id_col``, ``n_shingles``, ``component_id``, ``kept``.
+
+    Two documents are linked when they share at least 75% of the union of
+    their sets of distinct five-word shingles (a shorter text is one shingle;
+    A-Z are lower-cased); ``component_id`` is the smallest id reachable
+    through links, and ``kept`` marks the row with that id.
+
+    NULL, empty and blank texts have no shingles and are linked with nothing.
+    Rows that repeat an id are judged each by its own text, and one text of a
+    class is kept; rows equal in id and text are marked alike. A NULL id comes
+    after all others. Other columns are ignored; an empty table gives an empty
+    result.
+    """
+    return _classes(docs, id_col, text_col).select(
+        F.col("id").alias(id_col), F.col("n").cast("long").alias("n_shingles"), "component_id", "kept")
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each class of near duplicates; its columns stay as they are."""
-    dropped = near_duplicate_classes(docs, id_col, text_col).filter("not kept").select(F.col(id_col).alias("_dropped"))
-    return docs.join(dropped, F.col(id_col).eqNullSafe(F.col("_dropped")), "left_anti")
+    """``docs`` with one row of each class of near duplicates; its columns stay as they are.
+
+    Every row is judged by its own text, also where an id repeats (see
+    ``near_duplicate_classes``). Rows without words all stay.
+    """
+    marked = Scratch(docs.sparkSession).store(_classes(docs, id_col, text_col), "marked")
+
+    def same(keys: DataFrame, how: str, rows: DataFrame) -> DataFrame:
+        keys = keys.select(F.col("id").alias("__id"), F.col("copy").alias("__copy")).distinct()
+        return rows.join(keys, F.col(id_col).eqNullSafe(F.col("__id")) & (F.xxhash64(_plain(F.col(text_col))) == F.col("__copy")), how)
+
+    kept = same(marked.filter("not kept"), "left_anti", docs)
+    # Rows equal in id and text are kept or dropped together; of the kept ones all but one go here.
+    twice = marked.filter("kept and n > 0").groupBy("id", "copy").agg(F.count("*").alias("rows")).filter("rows > 1")
+    if twice.isEmpty():
+        return kept
+    repeated = same(twice, "left_semi", kept).withColumn("__text", F.xxhash64(_plain(F.col(text_col))))
+    return same(twice, "left_anti", kept).unionByName(repeated.dropDuplicates([id_col, "__text"]).drop("__text"))
 
 
 def corpus_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

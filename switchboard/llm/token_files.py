@@ -102,7 +102,8 @@ class EncodedWords(dict):
     """Ids (32 bits each) per word, for a tokenizer that drops white space and case.
 
     Each distinct word is encoded once. Marks after letters are a token run of
-    their own, so they are looked up apart. A word of letters alone needs no
+    their own, so they are looked up apart, unless the letters end in a mark
+    themselves once in lower case. A word of letters alone needs no
     splitting and goes straight to the tokenizer's model, with its UTF-8 bytes
     spelt as byte-level vocabularies spell them; all other words take the
     tokenizer's whole path. Everything is forgotten when there are more than
@@ -121,7 +122,7 @@ class EncodedWords(dict):
 
     def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(MARKS)
-        if letters != word and letters.isalpha():
+        if letters != word and letters.isalpha() and self._plain(letters).isalpha():
             ids = self[letters] + self[word[len(letters):]]
         else:
             plain = self._plain(word) if word.isalpha() else ""

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from switchboard.llm.benchmark_leaks import Leaks, benchmark_leaks, fewest_edits, without_benchmark_leaks
+from switchboard.llm.benchmark_leaks import Leaks, benchmark_leaks, fewest_edits, plain, without_benchmark_leaks
 from switchboard.llm.embedding_links import embedding_links
 from switchboard.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
 from switchboard.llm.repeated_passages import WINDOW, without_repeated_passages
@@ -69,7 +69,18 @@ def test_near_duplicates_of_odd_tables(spark):
     rows = [(None, "a b c", "x", 1), (3, "a b c", "x", 1), (3, "a b c", "x", 1), (None, "d e", "x", 1), (9, None, None, None)]
     kept = without_near_duplicates(spark.createDataFrame(rows, DOCS))
     assert kept.columns == ["doc_id", "text", "id", "component"]
-    assert {(r.doc_id, r.text) for r in kept.collect()} >= {(3, "a b c"), (9, None)}
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "d e"), (3, "a b c"), (9, "")]
+
+
+def test_repeated_ids_lose_no_text(spark):
+    rows = [(1, "a b"), (2, "a b"), (2, "c d"), (2, "c d"), (1, "A  B"), (4, "c d"), (None, "e f"), (None, "e f"), (5, ""), (5, "")]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    texts = sorted(" ".join(r.text.lower().split()) for r in kept)
+    assert texts == ["", "", "a b", "c d", "e f"]
+    assert {r.doc_id for r in kept if r.text == "c d"} == {2}
+    named = [("b", "a b"), ("a", "a b"), ("c", "x y")]
+    got = near_duplicate_classes(spark.createDataFrame(named, "doc_id string, text string")).collect()
+    assert {(r.doc_id, r.component_id, r.kept) for r in got} == {("b", "a", False), ("a", "a", True), ("c", "c", True)}
 
 
 def test_embedding_links_match_brute_force(spark):
@@ -133,7 +144,8 @@ def test_edits_match_the_usual_table():
 
 def test_long_items_without_spaces_are_searched_for():
     leaks = Leaks([(1, "水在标准大气压下的沸点是多少度"), (2, "水的沸点"), (3, "boiling point"), (4, "")])
-    assert leaks.search("问题：水在标准大气压下的沸点是多少度？ The boiling point.") == {1: 0}
+    found = leaks.search("问题：水在标准大气压下的沸点是多少度？ The boiling point.")
+    assert {leaks.names[k]: edits for k, edits in found.items()} == {1: 0}
 
 
 def test_benchmark_leaks(spark):
@@ -146,3 +158,33 @@ def test_benchmark_leaks(spark):
     assert got == {(1, 10, 0), (2, 10, 2), (None, 10, 0)}
     assert {r.doc_id for r in without_benchmark_leaks(frame, bench).collect()} == {3, 4, 5, 6}
     assert benchmark_leaks(frame, bench.limit(0)).count() == 0
+
+
+def test_short_items_are_found_word_for_word(spark):
+    docs = spark.createDataFrame([("a", "What is Pi?"), ("b", "what is pizza"), ("c", None)], "doc_id string, text string")
+    bench = spark.createDataFrame([("q1", "what is pi"), (None, "Pi"), (None, "what"), ("q2", "?")], "item_id string, text string")
+    assert benchmark_leaks(docs, bench).count() == 0
+    got = benchmark_leaks(docs, bench, phrases=True).collect()
+    assert sorted((r.doc_id, r.item_id or "", r.edits) for r in got) == [("a", "", 0), ("a", "", 0), ("a", "q1", 0), ("b", "", 0)]
+    assert {r.doc_id for r in without_benchmark_leaks(docs, bench, phrases=True).collect()} == {"c"}
+
+
+def test_leaks_match_a_plain_search():
+    """Random items and texts over few letters: every item within its edits is found, and no other."""
+    pick = random.Random(3)
+    for _ in range(40):
+        items = [(k, "".join(pick.choices("ab ", k=40)).strip().replace("  ", " a") + " x y z w") for k in range(4)]
+        text = " ".join("".join(c for c in t if pick.random() > 0.04) for _, t in pick.sample(items, 2))
+        leaks, want = Leaks([(k, plain(t)) for k, t in items]), {}
+        for k, item in items:
+            item, row = plain(item), None
+            row = list(range(len(item) + 1))
+            best = row[-1]
+            for c in f" {plain(text)} ":
+                new = [0]
+                for i, p in enumerate(item):
+                    new.append(min(new[-1] + 1, row[i + 1] + 1, row[i] + (p != c)))
+                row, best = new, min(best, new[-1])
+            if best <= len(item) // 16:
+                want[k] = best
+        assert leaks.search(text) == want

@@ -59,7 +59,10 @@ def test_prefix_codes_round_trip():
 
 def test_token_files_equal_the_library(spark):
     path, scratch = vocabulary_file("word_bpe_49k.json"), Scratch(spark)
-    rows = [(9 - k, t) for k, t in enumerate(ODD)] + [(20, None), (None, "no id")]
+    pick = random.Random(8)
+    mixed = ["".join(pick.choices("aBİIıßŞçÉΣΑς.,'!-1 ", k=60)) for _ in range(40)]
+    texts = [*ODD, "TARİHİ. İ! İ'dir", *mixed]
+    rows = [(90 - k, t) for k, t in enumerate(texts)] + [(100, None), (None, "no id")]
     folder = f"{scratch.folder}/files"
     write_token_files(spark.createDataFrame(rows, "doc_id bigint, text string"), folder, path, 1, scratch)
     library, start = Tokenizer.from_file(path), 0
