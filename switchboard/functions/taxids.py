@@ -17,12 +17,8 @@ def _strip(col: Column | str) -> Column:
 
 
 def rut_body(col: Column | str) -> Column:
-    """Body of a raw tax id: separators removed, last character (the check
-    digit) dropped and leading zeros stripped; NULL when the rest is not digits."""
-    s = _strip(col)
-    body = F.when(F.length(s) > 0, F.substring(s, F.lit(1), F.length(s) - 1))
-    body = F.when(body.rlike(r"^[0-9]+$"), F.regexp_replace(body, r"^0+", ""))
-    return body
+    """Body of a raw tax id without leading zeros (see ``split_rut``); NULL when unparseable."""
+    return split_rut(col)["body"]
 
 
 def split_rut(col: Column | str) -> dict[str, Column]:

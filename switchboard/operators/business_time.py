@@ -165,10 +165,10 @@ def with_due_working(df: DataFrame, opened: str, hours: str, out: str, calendar:
     return df.withColumn(out, moved + F.make_dt_interval(F.lit(0), F.lit(0), F.col(rr))).drop(*drop)
 
 
-def with_due_calendar(df: DataFrame, opened: str, hours: str, out: str, calendar: DataFrame) -> DataFrame:
-    """Add ``out``: the due time adding whole calendar hours (fractions dropped), then opened."""
+def with_due_calendar(df: DataFrame, start: str, hours: str, out: str, calendar: DataFrame) -> DataFrame:
+    """Add ``out``: the business start plus whole calendar hours (fractions dropped), moved into business time."""
     shifted = _fresh(df, "due_shifted")
-    df = df.withColumn(shifted, F.col(opened) + F.make_dt_interval(F.lit(0), F.col(hours).cast("int")))
+    df = df.withColumn(shifted, F.col(start) + F.make_dt_interval(F.lit(0), F.col(hours).cast("int")))
     return with_open_time(df, shifted, out, calendar).drop(shifted)
 
 

@@ -51,11 +51,11 @@ PHONE_SQL_EXPR = """CASE
     WHEN regexp_full_match(trim(ani), '[0-9]9[0-9]{8}') THEN right(trim(ani), 9)
     WHEN regexp_full_match(trim(ani), '[0-9]{9}') THEN trim(ani) END"""
 
-RUT_SQL_EXPR = """CASE WHEN regexp_full_match(
-        left(upper(regexp_replace(customer_tax_id, '[ .\\-]', '', 'g')),
-             greatest(length(regexp_replace(customer_tax_id, '[ .\\-]', '', 'g')) - 1, 0)), '[0-9]+')
-    THEN regexp_replace(left(upper(regexp_replace(customer_tax_id, '[ .\\-]', '', 'g')),
-             length(regexp_replace(customer_tax_id, '[ .\\-]', '', 'g')) - 1), '^0+', '') END"""
+RUT_SQL_EXPR = """CASE
+    WHEN regexp_full_match(regexp_replace(customer_tax_id, '[ .\\-]', '', 'g'), '0[0-9]{9}')
+    THEN ltrim(regexp_replace(customer_tax_id, '[ .\\-]', '', 'g'), '0')
+    WHEN regexp_full_match(upper(regexp_replace(customer_tax_id, '[ .\\-]', '', 'g')), '[0-9]+[0-9K]')
+    THEN ltrim(regexp_replace(regexp_replace(customer_tax_id, '[ .\\-]', '', 'g'), '.$', ''), '0') END"""
 
 
 def distinct_calls(calls: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -135,7 +135,8 @@ def flag_first_contact(calls: DataFrame) -> DataFrame:
 
     A chain is (channel, caller, service), comparing caller and service
     without trailing spaces or case; unknown (NULL) callers chain together but
-    apart from ''. Each contact is compared with the next one of its chain.
+    apart from ''. Each contact is compared with the next one of its chain;
+    ``break_band`` names the first threshold within which it came.
     Repeated deliveries of an interaction are copies, so the direction and
     answer filters run before deduplication and reach the Parquet scan.
     """
@@ -165,7 +166,7 @@ def flag_first_contact(calls: DataFrame) -> DataFrame:
     )
     band = F.lit(NO_BREAK)
     for name, _, label in reversed(FCR_THRESHOLDS):
-        band = F.when(F.col(name) == 1, F.lit(label)).otherwise(band)
+        band = F.when(F.col(name) == 0, F.lit(label)).otherwise(band)
     return out.withColumn("break_band", band)
 
 
@@ -212,7 +213,7 @@ f AS (
            CAST(gap_s AS BIGINT) AS gap_s,
            {", ".join(f"CAST(CASE WHEN gap_s <= {s} THEN 0 ELSE 1 END AS INTEGER) AS {n}" for n, s, _ in FCR_THRESHOLDS)}
     FROM g)
-SELECT *, CASE {" ".join(f"WHEN {n} = 1 THEN '{lab}'" for n, _, lab in FCR_THRESHOLDS)} ELSE '{NO_BREAK}' END AS break_band
+SELECT *, CASE {" ".join(f"WHEN {n} = 0 THEN '{lab}'" for n, _, lab in FCR_THRESHOLDS)} ELSE '{NO_BREAK}' END AS break_band
 FROM f
 """
 

@@ -54,8 +54,14 @@ HISTORY_ROWS_CTE = """history_rows AS (
         FROM case_history) WHERE rn = 1)"""
 
 
-def current_cases(cases: DataFrame) -> DataFrame:
-    """The current version of every case (see module docstring)."""
+def current_cases(cases: DataFrame, *columns: str) -> DataFrame:
+    """The current version of every case (see module docstring).
+
+    With ``columns``, only these, the case number and the columns that order
+    the versions are read.
+    """
+    if columns:
+        cases = cases.select(*dict.fromkeys(["case_number", *CASE_ORDER, *columns]))
     return latest_per_key(cases, ["case_number"], CASE_ORDER)
 
 
@@ -87,7 +93,8 @@ def case_quantity(quantity: Column, typology: Column) -> Column:
 
 def typed_cases(cases: DataFrame) -> DataFrame:
     """Current cases with repaired subject, typed quantity and committed date."""
-    cur = current_cases(cases)
+    cur = current_cases(cases, "parent_case_number", "typology", "subject", "quantity", "committed_text", "opened_at",
+                        "resolved_at", "closed_at")
     return cur.select(
         "case_number", "parent_case_number", "status", "typology",
         clean_subject("subject").alias("subject"),
@@ -103,7 +110,7 @@ def case_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_quality_counts(cases: DataFrame) -> DataFrame:
     """Per column, how many values were repaired or could not be parsed."""
-    cur = current_cases(cases)
+    cur = current_cases(cases, "subject", "quantity", "typology", "committed_text")
     return cur.agg(
         F.count_if(clean_subject("subject") != F.trim(F.col("subject"))).alias("subject_repaired"),
         F.count_if(F.col("quantity").isNotNull() & ~F.col("quantity").isin("", "0")
@@ -258,7 +265,7 @@ def assign_owners(cases: DataFrame, comments: DataFrame, history: DataFrame, sta
     Every input is reduced to one row per case before joining, so the result
     has exactly one row per case.
     """
-    cur = current_cases(cases)
+    cur = current_cases(cases, "owner_name", "created_by")
     by_name = name_to_login(staff)
     closers = latest_closers(history)
     res_names = by_name.select(F.col("__name_k").alias("__rk"), F.col("login").alias("resolver_login"))
@@ -367,9 +374,7 @@ def line_group(line: Column) -> Column:
 def track_cases(cases: DataFrame, comments: DataFrame, as_of: Column) -> DataFrame:
     """One tracking row per current case: status group, line group, ageing,
     number of child cases and the latest comment time."""
-    cur = materialize(current_cases(cases).select(
-        "case_number", "parent_case_number", "status", "business_line", "opened_at", "resolved_at", "closed_at",
-        "last_modified_at"))
+    cur = materialize(current_cases(cases, "parent_case_number", "business_line", "opened_at", "resolved_at", "closed_at"))
     children = cur.filter(F.col("parent_case_number").isNotNull()) \
         .groupBy(F.col("parent_case_number").alias("case_number")) \
         .agg(F.countDistinct("case_number").alias("n_children"))
@@ -440,15 +445,11 @@ CHILD_TYPES = (("n_reclamo", "Reclamo"), ("n_solicitud", "Solicitud"), ("n_consu
 
 def child_counts(cases: DataFrame) -> DataFrame:
     """Children of each parent case by type, and the one type they all share."""
-    kids = current_cases(cases).filter(F.col("parent_case_number").isNotNull())
-    agg = kids.groupBy("parent_case_number").agg(
-        *[F.countDistinct(F.when(F.col("case_type") == t, F.col("case_number"))).alias(n) for n, t in CHILD_TYPES],
-        F.countDistinct("case_number").alias("n_total"),
-        F.countDistinct("case_type").alias("__n_types"),
-        F.min("case_type").alias("__type"))
-    single = F.when(F.col("__n_types") == 1, F.col("__type")).when(F.col("__n_types") > 1, F.lit("MIXTO"))
-    return agg.select("parent_case_number", *[F.col(n).cast("bigint") for n, _ in CHILD_TYPES],
-                      F.col("n_total").cast("bigint"), single.alias("single_type"))
+    kids = current_cases(cases, "parent_case_number", "case_type").filter(F.col("parent_case_number").isNotNull())
+    types = F.min("case_type"), F.max("case_type")
+    return kids.groupBy("parent_case_number").agg(
+        *[F.count_if(F.col("case_type") == t).alias(n) for n, t in CHILD_TYPES], F.count("*").alias("n_total"),
+        F.when(types[0] == types[1], types[0]).when(types[0] < types[1], F.lit("MIXTO")).alias("single_type"))
 
 
 def pivot_child_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -492,7 +493,7 @@ def credit_note_folios(cases: DataFrame) -> DataFrame:
     """Credit-note folios listed after 'FOLIOS NC:' in the current description,
     one row per case and folio (tokens of 6 to 10 digits)."""
     line = F.regexp_extract("description", r"FOLIOS NC:([^\r\n]*)", 1)
-    cur = current_cases(cases).filter(F.col("description").contains(FOLIO_MARKER))
+    cur = current_cases(cases, "description").filter(F.col("description").contains(FOLIO_MARKER))
     tokens = cur.select("case_number", F.explode(F.split(line, r"[, ;]+")).alias("folio"))
     return tokens.filter(F.col("folio").rlike(r"^[0-9]{6,10}$")).distinct()
 
@@ -517,7 +518,7 @@ def tagged_fields(cases: DataFrame) -> DataFrame:
         value = F.trim(F.regexp_extract("description", pattern, 1))
         found = F.col("description").rlike(pattern)
         return F.when(found & (value != ""), value)
-    return current_cases(cases).select(
+    return current_cases(cases, "description").select(
         "case_number",
         tag(r"<((?:[^23<>][^<>]*)?)>").alias("root_cause"),
         tag(r"<2([^<>]*)>").alias("area"),
@@ -746,7 +747,7 @@ def diff_by_key_frames(base: DataFrame, new: DataFrame, key: str, columns) -> Da
 
 def comparable_cases(cases: DataFrame) -> DataFrame:
     """Current cases with the columns compared between two versions of the table."""
-    return current_cases(cases).select(
+    return current_cases(cases, "owner_name", "resolved_at", "closed_at", "quantity", "typology").select(
         "case_number", "status", "owner_name", "resolved_at", "closed_at",
         case_quantity(F.col("quantity"), F.col("typology")).alias("quantity"))
 

@@ -50,7 +50,9 @@ def run_history_rows(runs: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
     JSON (raw text when it is not valid JSON), duration and local times."""
     r = latest_runs(runs)
     text = F.col("service_exception_json")
-    valid = F.get_json_object(text, "$").isNotNull()
+    # Each of these readers stops at the end of a first value; inside brackets of two kinds nothing may follow it.
+    valid = (F.try_parse_json(text).isNotNull() & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+             & F.get_json_object(F.concat(F.lit('{"a":'), text, F.lit("}")), "$").isNotNull())
     return r.select(
         "refresh_id", "dataset_id", "request_id", "status", "start_utc", "end_utc",
         to_local("start_utc", zone).alias("start_local"), to_local("end_utc", zone).alias("end_local"),

@@ -40,7 +40,7 @@ def retention_handling_rows(cases: DataFrame, notes: DataFrame, calendar: DataFr
     and whether it closed within 2 and 15 working days."""
     first_rows = earliest_per_key(cases.filter(F.col("contact_reason").isin(*reasons)), ["case_number"],
                                   ["extracted_at"]).select("case_number", F.col("extracted_at").alias("first_extract"))
-    cur = current_cases(cases).filter(F.col("contact_reason").isin(*reasons)) \
+    cur = current_cases(cases, "contact_reason", "opened_at", "closed_at").filter(F.col("contact_reason").isin(*reasons)) \
         .select("case_number", "status", "opened_at", "closed_at").join(first_rows, "case_number")
     first_user = notes.filter(F.col("user").isNotNull()).groupBy("case_number").agg(
         F.min(F.struct(F.col("note_ts").isNull().alias("__no_ts"), "note_ts", "note_no", "user")).alias("__f")) \

@@ -23,9 +23,12 @@ from switchboard.sources.tables import read_table
 CALENDAR_START = "2020-01-01"
 CALENDAR_DAYS = 5844
 
+# What the SLA rules look at.
+RULE_COLUMNS = ("business_line", "contact_reason", "typology", "subtypology")
+
 # Lookup tiers of the SLA rules: name, key columns, and which rule rows belong to the tier.
 RULE_TIERS = (
-    ("FOUR", ("business_line", "contact_reason", "typology", "subtypology")),
+    ("FOUR", RULE_COLUMNS),
     ("THREE", ("business_line", "contact_reason", "typology")),
     ("ONE", ("contact_reason",)),
 )
@@ -153,20 +156,19 @@ SELECT day, working, CAST(sum(CAST(working AS INTEGER)) OVER (ORDER BY day) AS I
 """
 
 
-def with_due(df: DataFrame, opened: str, hours: str, mode: str, out: str, calendar: DataFrame,
-             start: str | None = None) -> DataFrame:
-    """Add the due time: working-time arithmetic for HABIL rules, calendar hours otherwise."""
-    df = with_due_working(df, opened, hours, "__due_w", calendar, start)
-    df = with_due_calendar(df, opened, hours, "__due_c", calendar)
+def with_due(df: DataFrame, start: str, hours: str, mode: str, out: str, calendar: DataFrame) -> DataFrame:
+    """Add the due time from the business start: working-time arithmetic for HABIL rules, calendar hours otherwise."""
+    df = with_due_working(df, start, hours, "__due_w", calendar, start)
+    df = with_due_calendar(df, start, hours, "__due_c", calendar)
     return df.withColumn(out, F.when(F.col(mode) == "HABIL", F.col("__due_w")).otherwise(F.col("__due_c"))) \
         .drop("__due_w", "__due_c")
 
 
 def due_dates(cases: DataFrame, rules: DataFrame, calendar: DataFrame) -> DataFrame:
     """Due time of every current case from its opening time and SLA."""
-    cur = attach_sla(current_cases(cases), rules)
+    cur = attach_sla(current_cases(cases, "opened_at", *RULE_COLUMNS), rules)
     timed = with_open_time(cur, "opened_at", "start_ts", calendar)
-    timed = with_due(timed, "opened_at", "sla_hours", "sla_mode", "due_ts", calendar, start="start_ts")
+    timed = with_due(timed, "start_ts", "sla_hours", "sla_mode", "due_ts", calendar)
     return timed.select("case_number", "sla_hours", "sla_mode", "start_ts", "due_ts")
 
 
@@ -179,7 +181,7 @@ def sla_due_date(spark: SparkSession, root: str) -> DataFrame:
 def elapsed_minutes(cases: DataFrame, calendar: DataFrame, as_of: Column) -> DataFrame:
     """Working minutes between each case's business start and its end
     (resolved, else closed, else ``as_of``)."""
-    timed = current_cases(cases).withColumn("end_ts", F.coalesce("resolved_at", "closed_at", as_of))
+    timed = current_cases(cases, "opened_at", "resolved_at", "closed_at").withColumn("end_ts", F.coalesce("resolved_at", "closed_at", as_of))
     timed = with_open_time(timed, "opened_at", "start_ts", calendar)
     timed = with_business_minutes(timed, "start_ts", "end_ts", "minutes", calendar)
     return timed.select("case_number", "start_ts", "end_ts", "minutes")
@@ -199,11 +201,11 @@ def business_minutes_job(spark: SparkSession, root: str, as_of: str | None = Non
 
 def sla_mart(cases: DataFrame, rules: DataFrame, calendar: DataFrame, as_of: Column) -> DataFrame:
     """SLA mart: rule, due time, elapsed and overdue working minutes, status."""
-    cur = attach_sla(current_cases(cases), rules)
+    cur = attach_sla(current_cases(cases, "opened_at", "resolved_at", "closed_at", *RULE_COLUMNS), rules)
     timed = cur.withColumn("__end", F.coalesce("resolved_at", "closed_at", as_of)) \
         .withColumn("__done", F.col("resolved_at").isNotNull() | F.col("closed_at").isNotNull())
     timed = with_open_time(timed, "opened_at", "__start", calendar)
-    timed = with_due(timed, "opened_at", "sla_hours", "sla_mode", "due_ts", calendar, start="__start")
+    timed = with_due(timed, "__start", "sla_hours", "sla_mode", "due_ts", calendar)
     timed = with_business_minutes(timed, "__start", "__end", "elapsed_min", calendar)
     timed = with_business_minutes(timed, "due_ts", "__end", "overdue_min", calendar)
     status = (F.when(F.col("due_ts").isNull(), F.lit(None).cast("string"))
@@ -230,7 +232,7 @@ def publish_sla_mart(mart: DataFrame, target_root: str) -> str:
 def closure_days(cases: DataFrame, calendar: DataFrame) -> DataFrame:
     """Working days each case took to close (inclusive count less one) and
     flags for closure within 2 and 15 working days."""
-    timed = with_working_days_between(current_cases(cases), F.to_date("opened_at"), F.to_date("closed_at"),
+    timed = with_working_days_between(current_cases(cases, "opened_at", "closed_at"), F.to_date("opened_at"), F.to_date("closed_at"),
                                       "__wd", calendar)
     days = F.when(F.col("closed_at").isNotNull() & (F.col("closed_at") >= F.col("opened_at")),
                   F.col("__wd") - 1).cast("int")

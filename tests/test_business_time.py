@@ -72,7 +72,7 @@ def due_working_model(opened: T, hours: float) -> T:
 
 
 def due_calendar_model(opened: T, hours: float) -> T:
-    return open_model(opened + dt.timedelta(hours=int(hours)))
+    return open_model(open_model(opened) + dt.timedelta(hours=int(hours)))
 
 
 def minutes_model(s: T, end: T) -> int:
@@ -104,7 +104,7 @@ def _run(spark, calendar, rows):
     df = with_open_time(df, "opened", "o", calendar)
     df = with_close_time(df, "ended", "c", calendar)
     df = with_due_working(df, "opened", "hours", "dw", calendar)
-    df = with_due_calendar(df, "opened", "hours", "dc", calendar)
+    df = with_due_calendar(df, "o", "hours", "dc", calendar)
     df = with_business_minutes(df, "o", "ended", "mins", calendar)
     return {r["id"]: r for r in df.select("id", "o", "c", "dw", "dc", "mins").collect()}
 

@@ -11,13 +11,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from switchboard.functions.taxids import rut_body
 from switchboard.functions.text import count_not_cp1252, repair_misread, to_cp1252_or_question
 from switchboard.functions.time import parse_mixed_date
 from switchboard.operators.loads import CheckFailed, anti_join_null_safe
 from switchboard.plans.calls import flag_first_contact, roll_forward
 from switchboard.plans.cases import case_quantity, quantity_cast, width_policy
 from switchboard.plans.mail import staff_asof
-from switchboard.plans.refresh import to_local
+from switchboard.plans.refresh import run_history_rows, to_local
 from switchboard.plans.workforce import mode_per_key
 
 T = dt.datetime
@@ -39,9 +40,9 @@ def test_gap_equal_to_threshold_is_resolved_one_second_more_is_not(spark):
     t0 = T(2026, 1, 5, 10, 0, 0)
     out = _fcr(spark, [(1, t0, "911111111", "MOVIL"), (2, t0 + dt.timedelta(seconds=1800), "911111111", "MOVIL"),
                        (3, t0, "922222222", "MOVIL"), (4, t0 + dt.timedelta(seconds=1801), "922222222", "MOVIL")])
-    assert out[1]["gap_s"] == 1800 and out[1]["fcr_30m"] == 0 and out[1]["break_band"] == "Sin Quiebre"
+    assert out[1]["gap_s"] == 1800 and out[1]["fcr_30m"] == 0 and out[1]["break_band"] == "Quiebre en 30 Min"
     assert out[3]["gap_s"] == 1801 and out[3]["fcr_30m"] == 1 and out[3]["fcr_1h"] == 0
-    assert out[3]["break_band"] == "Quiebre en 30 Min"
+    assert out[3]["break_band"] == "Quiebre en 1 Hora" and out[2]["break_band"] == "Sin Quiebre"
 
 
 def test_gap_counts_second_boundaries(spark):
@@ -241,3 +242,21 @@ def test_exact_quantiles_match_a_brute_force_sort(spark):
     for g in ("big", "small"):
         vals = [v for k, v in rows if k == g]
         assert abs(got[g][0] - brute(vals, 0.5)) < 1e-9 and abs(got[g][1] - brute(vals, 0.9)) < 1e-9
+
+
+def test_customer_ids_keep_their_last_digit(spark):
+    raw = {"0012345678": "12345678", "12.345.678-9": "12345678", " 12345678k": "12345678", "1234567890": "123456789",
+           "5": None, "abc": None, "": None, None: None}
+    rows = spark.createDataFrame([(r,) for r in raw], "raw string").select("raw", rut_body("raw").alias("body")).collect()
+    assert {r.raw: r.body for r in rows} == raw
+
+
+def test_only_whole_json_texts_are_read(spark):
+    texts = {'{"errorCode": "E1", "errorDescription": "full"}': ("E1", "full"), '{"errorCode": "E1"} and more': (None, '{"errorCode": "E1"} and more'),
+             '{"errorCode": "E1"}]': (None, '{"errorCode": "E1"}]'), '{"errorCode": "E1"}, {}': (None, '{"errorCode": "E1"}, {}'),
+             "{'errorCode': 1}": (None, "{'errorCode': 1}"), "": (None, ""), None: (None, None)}
+    start = T(2026, 1, 1)
+    runs = [(k, "d", str(k), "Failed", start, None, text, None, start) for k, text in enumerate(texts)]
+    got = run_history_rows(spark.createDataFrame(runs, "refresh_id bigint, dataset_id string, request_id string, status string, "
+                           "start_utc timestamp_ntz, end_utc timestamp_ntz, service_exception_json string, attempts array<int>, extracted_at timestamp_ntz"))
+    assert [(r.error_code, r.error_detail) for r in got.orderBy("refresh_id").collect()] == list(texts.values())

@@ -32,6 +32,7 @@ def root(spark):
              case("three", ("L", "R", "T", "x"), T(2026, 6, 1, 10, 0), T(2026, 6, 3, 12, 0)),
              case("one", ("x", "R", "x", "x"), T(2026, 6, 3, 10, 0), None),
              case("default", ("x", "x", "x", "x"), T(2026, 6, 1, 10, 0), T(2026, 6, 1, 12, 0)),
+             case("evening", ("x", "R", "x", "x"), T(2026, 6, 1, 19, 0), None),
              case("old", ("L", "R", "T", "S"), T(2009, 6, 1, 10, 0), T(2009, 6, 1, 11, 0)),         # also a Monday
              case("late", ("L", "R", "T", "S"), T(2041, 6, 3, 10, 0), T(2041, 6, 3, 15, 0))]        # also a Monday
     rules = [("L", "R", "T", "S", Decimal(2), "HORAS", "HABIL", "VIGENTE"), ("L", "R", "T", None, Decimal(1), "DIAS", "HABIL", "VIGENTE"),
@@ -51,6 +52,7 @@ def test_due_dates_by_tier(spark, root):
     assert got == {"four": T(2026, 6, 1, 12, 0),
                    "three": T(2026, 6, 3, 10, 0),    # nine working hours, over the holiday on the 2nd
                    "one": T(2026, 6, 5, 10, 0), "default": T(2026, 6, 3, 9, 0),
+                   "evening": T(2026, 6, 5, 9, 0),   # 48 hours from the opening on the 3rd
                    "old": T(2009, 6, 1, 12, 0), "late": T(2041, 6, 3, 12, 0)}
 
 
