@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchboard.operators.dedup import latest_per_key
+from switchboard.operators.joins import left_join_skipping_nulls
 
 
 def conform_columns(df: DataFrame, columns: Sequence[str], types: dict[str, str] | None = None,
@@ -132,18 +133,19 @@ def lookup_override(df: DataFrame, corrections: DataFrame, key: str, columns: Se
                       for c in df.columns])
 
 
-def lookup_with_fallback(events: DataFrame, history: DataFrame, key: str, ts: str, valid_from: str,
-                         valid_to: str, values: Sequence[str]) -> DataFrame:
-    """Attach the version of ``key`` valid at the event time (inclusive
-    bounds, NULL end open); when none is valid, the key's latest version."""
-    h = history.select(F.col(key).alias("__hk"), valid_from, valid_to, *values)
-    cand = events.select(key, ts).distinct().join(
-        h, (F.col(key) == F.col("__hk")) & (F.col(ts) >= F.col(valid_from))
-        & (F.col(valid_to).isNull() | (F.col(ts) <= F.col(valid_to))))
-    at_time = cand.groupBy(key, ts).agg(F.max(F.struct(valid_from, *values)).alias("__v"))
-    latest = h.groupBy("__hk").agg(F.max(F.struct(valid_from, *values)).alias("__l"))
-    j = events.join(at_time, [key, ts], "left").join(latest, F.col(key) == F.col("__hk"), "left")
-    return j.select(*events.columns, *[F.coalesce(F.col(f"__v.{v}"), F.col(f"__l.{v}")).alias(v) for v in values])
+def lookup_with_fallback(events: DataFrame, history: DataFrame, key: str, day: str, valid_from: str,
+                         valid_to: str, values: Sequence[str], match: str | None = None) -> DataFrame:
+    """Attach the version of ``key`` valid on the event day (see
+    ``validity_join``); when none is valid, the key's latest version. ``match``
+    names a column that tells which it was: VALID, LATEST or NONE."""
+    order = F.struct(_newest_first(valid_from), *values)
+    latest = history.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(order).alias("__latest"))
+    found = _valid_versions(events, history, key, day, valid_from, valid_to, values).join(latest, key, "left")
+    kind = F.when(F.col("__v").isNotNull(), "VALID").when(F.col("__latest").isNotNull(), "LATEST").otherwise("NONE")
+    best = found.select(key, day, F.coalesce("__v", "__latest").alias("__best"), kind.alias("__match"))
+    j = left_join_skipping_nulls(events, best, [key, day])
+    label = [F.coalesce("__match", F.lit("NONE")).alias(match)] if match else []
+    return j.select(*events.columns, *[F.col(f"__best.{v}").alias(v) for v in values], *label)
 
 
 def either_key_join(events: DataFrame, dimension: DataFrame, id_pair: tuple[str, str], name_pair: tuple[str, str],
@@ -194,17 +196,42 @@ def period_filter(df: DataFrame, col: str, period: int, onward: bool = False) ->
     return df.filter(p >= period if onward else p == period)
 
 
+def _newest_first(moment: str) -> Column:
+    return (-F.unix_micros(F.col(moment).cast("timestamp"))).alias("__newest")
+
+
+def _month(day: Column) -> Column:
+    return F.year(day) * 12 + F.month(day)
+
+
+def _valid_versions(events: DataFrame, history: DataFrame, key: str, day: str, valid_from: str, valid_to: str,
+                    values: Sequence[str]) -> DataFrame:
+    """Distinct (``key``, ``day``) of the events with the version valid then in ``__v`` (NULL if none).
+
+    Versions are dealt out to the months they cover, so that the join runs on
+    (key, month) and a key with very many events or versions is not one task.
+    """
+    asked = events.filter(F.col(key).isNotNull()).select(key, day).distinct()
+    first, last = asked.agg(F.min(_month(F.col(day))), F.max(_month(F.col(day)))).first()
+    since = F.greatest(_month(F.col(valid_from)), F.lit(first).cast("int"))
+    until = F.least(F.coalesce(_month(F.col(valid_to)), F.lit(last).cast("int")), F.lit(last).cast("int"))
+    spans = history.filter(since <= until).select(
+        F.col(key).alias("__k"), F.explode(F.sequence(since, until)).alias("__m"), F.col(valid_from).alias("__from"),
+        F.col(valid_to).alias("__to"), F.struct(_newest_first(valid_from), *values).alias("__v"))
+    held = F.col(day).between(F.col("__from"), F.coalesce("__to", day))
+    return (asked.withColumn("__month", _month(F.col(day)))
+            .join(spans, (F.col(key) == F.col("__k")) & (F.col("__month") == F.col("__m")) & held, "left")
+            .groupBy(key, day).agg(F.min("__v").alias("__v")))
+
+
 def validity_join(events: DataFrame, history: DataFrame, key: str, day: str, valid_from: str, valid_to: str,
                   values: Sequence[str], missing: str | None = "") -> DataFrame:
     """Attach the history version whose inclusive [valid_from, valid_to]
     (NULL end open) holds the event day; no match gives ``missing``. One row
-    per event row: overlapping versions resolve to the latest start."""
-    h = history.select(F.col(key).alias("__hk"), valid_from, valid_to, *values)
-    keys = events.select(key, day).distinct()
-    cand = keys.join(h, (F.col(key) == F.col("__hk")) & (F.col(day) >= F.col(valid_from))
-                     & (F.col(valid_to).isNull() | (F.col(day) <= F.col(valid_to))))
-    best = cand.groupBy(key, day).agg(F.max(F.struct(valid_from, *values)).alias("__v"))
-    j = events.join(best, [key, day], "left")
+    per event row: of overlapping versions the latest start counts, then the
+    smallest values."""
+    best = _valid_versions(events, history, key, day, valid_from, valid_to, values)
+    j = left_join_skipping_nulls(events, best, [key, day])
     fill = (lambda c: F.coalesce(c, F.lit(missing))) if missing is not None else (lambda c: c)
     return j.select(*events.columns, *[fill(F.col(f"__v.{v}")).alias(v) for v in values])
 
@@ -222,3 +249,47 @@ def unambiguous_mapping(df: DataFrame, key: str, value: str) -> DataFrame:
     rows = df.filter(F.col(key).isNotNull() & F.col(value).isNotNull() & (F.trim(F.col(value)) != ""))
     return rows.groupBy(key).agg(F.countDistinct(value).alias("__n"), F.min(value).alias(value)) \
         .filter(F.col("__n") == 1).drop("__n")
+
+
+#: Most rows of a rule table that is turned into an expression.
+MOST_RULES = 1000
+
+
+def band_of(df: DataFrame, value: Column, bands: DataFrame, low: str, high: str, columns: Sequence[str]) -> DataFrame:
+    """Add ``columns`` of the band whose [low, high) holds ``value`` (NULL bounds are open); NULL outside all bands.
+
+    Bands are a short rule list and become part of the plan; of overlapping ones
+    the highest counts. More than ``MOST_RULES`` of them are refused.
+    """
+    rules = bands.select(F.col(low).cast("double").alias("low"), F.col(high).cast("double").alias("high"), *columns).limit(MOST_RULES + 1).collect()
+    if len(rules) > MOST_RULES:
+        raise ValueError(f"more than {MOST_RULES} bands")
+    rules = sorted(rules, key=lambda r: float("-inf") if r["low"] is None else r["low"])
+    found = {c: F.lit(None).cast(bands.schema[c].dataType) for c in columns}
+    for r in rules:
+        inside = value.isNotNull()
+        inside = inside if r["low"] is None else inside & (value >= r["low"])
+        inside = inside if r["high"] is None else inside & (value < r["high"])
+        found = {c: F.when(inside, F.lit(r[c])).otherwise(old) for c, old in found.items()}
+    return df.withColumns({c: f for c, f in found.items()})
+
+
+def lookup_roles(df: DataFrame, people: DataFrame, name: str, value: str, roles: dict[str, str]) -> DataFrame:
+    """Attach ``value`` of the person named in each role column (``roles``: column -> new column).
+
+    Each distinct combination of names is looked up once, for all roles in one
+    join; names compare without outer spaces and case, and of several persons
+    of one name the smallest value counts.
+    """
+    columns = list(roles)
+    key = F.upper(F.trim(F.col("__name")))
+    known = people.groupBy(F.upper(F.trim(F.col(name))).alias("__key")).agg(F.min(value).alias("__value"))
+    combos = df.select(*columns).distinct()
+    each = combos.select(*columns, F.explode(F.array(*[F.struct(F.lit(c).alias("r"), F.col(c).alias("n")) for c in columns])).alias("e"))
+    each = each.select(*columns, F.col("e.r").alias("__role"), F.col("e.n").alias("__name")).withColumn("__key", key).join(known, "__key", "left")
+    found = each.groupBy(*columns).agg(*[F.max(F.when(F.col("__role") == c, F.col("__value"))).alias(out) for c, out in roles.items()])
+    found = found.toDF(*[f"__k_{c}" for c in columns], *roles.values())
+    same = F.lit(True)
+    for c in columns:
+        same = same & F.col(c).eqNullSafe(F.col(f"__k_{c}"))
+    return df.join(found, same, "left").drop(*[f"__k_{c}" for c in columns])

@@ -158,6 +158,13 @@ def replace_periods(target: DataFrame | None, batch: DataFrame, period_col: str,
     return out
 
 
+def overwrite_periods(batch: DataFrame, path: str, period_col: str) -> None:
+    """Replace just the periods that ``batch`` delivers in the partitioned
+    Parquet table at ``path``; the folders of all other periods stay as they are."""
+    batch.repartition(period_col, F.pmod(F.xxhash64(*batch.columns), F.lit(8))).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy(period_col).parquet(path)
+
+
 def replace_time_range(target: DataFrame | None, batch: DataFrame, ts_col: str,
                        start, end) -> DataFrame:
     """Replace the half-open range ``[start, end)``; batch rows outside it are ignored."""

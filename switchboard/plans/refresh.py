@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from switchboard.functions.time import fixed_moment
 from switchboard.operators.dedup import latest_per_key
+from switchboard.operators.intervals import overlap_counts
 from switchboard.operators.loads import replace_by_key, require_unique
 from switchboard.operators.quantiles import exact_quantiles
 from switchboard.sources.tables import read_table
@@ -168,7 +169,7 @@ def concurrency_by_hour(runs: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
     """Per local start hour: runs, failures, mean and max concurrency and the
     median duration (mean of the two middle values for an even count)."""
     r = latest_runs(runs)
-    conc = run_overlaps(runs).select(*RUN_KEY, "n_overlaps")
+    conc = overlap_counts(r.filter(F.col("start_utc") < F.col("end_utc")), RUN_KEY, "start_utc", "end_utc", "n_overlaps")
     rows = r.join(conc, RUN_KEY, "left").select(
         F.hour(to_local("start_utc", zone)).alias("local_hour"), "status",
         F.coalesce("n_overlaps", F.lit(0)).alias("conc"),

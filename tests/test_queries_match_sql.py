@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from switchboard.plans import calls, cases, mail, portfolio, refresh, sla, surveys, workforce
+from switchboard.plans import calls, cases, holders, mail, mailboxes, performance, portfolio, refresh, sla, surveys, workforce
 from tests.conftest import data_root
 from tests.oracle import compare, duckdb_over
 
@@ -81,6 +81,9 @@ QUERIES = [
     (mail, "mail_measures", "MAIL_MEASURES_SQL"),
     (mail, "asof_join", "ASOF_JOIN_SQL"),
     (mail, "date_dimension", "DATE_DIMENSION_SQL"),
+    (performance, "agent_scorecard", "AGENT_SCORECARD_SQL"),
+    (performance, "queue_service_level", "QUEUE_SERVICE_LEVEL_SQL"),
+    (holders, "case_account_holder", "CASE_ACCOUNT_HOLDER_SQL"),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
@@ -99,3 +102,11 @@ def test_query_matches_sql(spark, folder, module, job, sql):
     path = os.path.join(data_root(), folder)
     df = getattr(module, job)(spark, path)
     compare(df, _con(path), getattr(module, sql))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_mailboxes_match_sql(spark, folder):
+    path = os.path.join(data_root(), folder)
+    df = mailboxes.mailbox_dimension(spark, path)
+    assert sorted(r.mailbox_key for r in df.collect()) == list(range(1, df.count() + 1))
+    compare(df.drop("mailbox_key"), _con(path), mailboxes.MAILBOX_ATTRIBUTES_SQL)

@@ -60,7 +60,7 @@ def test_minutes_and_statuses(spark, root):
     minutes = {r.case_number: r.minutes for r in business_minutes_job(spark, root).collect()}
     assert (minutes["four"], minutes["default"], minutes["old"], minutes["late"]) == (90, 120, 60, 300)
     status = {r.case_number: r.status for r in sla_compliance(spark, root).collect()}
-    assert status == {"four": "Cumple", "three": "No cumple", "one": "En plazo", "default": "Cumple", "old": "Cumple", "late": "No cumple"}
+    assert status == {"four": "Cumple", "three": "No cumple", "one": "En plazo", "evening": "En plazo", "default": "Cumple", "old": "Cumple", "late": "No cumple"}
 
 
 def test_fixed_moments_ignore_the_machines_zone():
