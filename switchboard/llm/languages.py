@@ -30,7 +30,8 @@ UNKNOWN = "und"
 #: Texts that a host's or suffix's own counts must outweigh.
 PRIOR_WEIGHT = 20.0
 BLOCK_CHARS = 1 << 20
-TAGS = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
+HIDDEN = re.compile(r"<(script|style)\b|<!--", re.I)
+ENDS = {"script": re.compile(r"</script\s*>", re.I), "style": re.compile(r"</style\s*>", re.I), None: re.compile("-->")}
 
 
 def letter_groups(text: str):
@@ -168,7 +169,29 @@ def in_known_languages(docs: DataFrame) -> DataFrame:
 @F.pandas_udf(StringType())
 def visible_text(pages: pd.Series) -> pd.Series:
     """Text of web pages without tags, scripts, styles and comments."""
-    return pages.map(lambda page: TAGS.sub(" ", page))
+    return pages.map(without_tags)
+
+
+def without_tags(page: str) -> str:
+    """``page`` with a space for every tag, script, style and comment.
+
+    The scan only moves forward: an end that is missing once is not searched for
+    again, and what opened it counts as a plain tag.
+    """
+    out, at, missing = [], 0, set()
+    while (start := page.find("<", at)) >= 0:
+        hidden, end = HIDDEN.match(page, start), None
+        name = hidden[1] and hidden[1].lower() if hidden else None
+        if hidden and name not in missing:
+            end = ENDS[name].search(page, hidden.end())
+            if not end:
+                missing.add(name)
+        close = end.end() if end else page.find(">", start) + 1
+        if not close:
+            break
+        out += [page[at:start], " "]
+        at = close
+    return "".join([*out, page[at:]])
 
 
 def corpus_page_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from switchboard.llm.byte_pairs import BytePairs, encoded_documents, vocabulary_file
-from switchboard.llm.languages import UNKNOWN, fit_letters, in_known_languages
+from switchboard.llm.languages import UNKNOWN, fit_letters, in_known_languages, without_tags
 from switchboard.llm.personal_data import certain_spans, personal_spans, proposals, without_personal_data
 from switchboard.llm.quality import isotonic, quality_scores
 from switchboard.llm.shared import Scratch
@@ -167,3 +167,13 @@ def test_rare_languages_are_learnt_from_large_tables(spark):
     rows += [(2000, "дом у реки", "ru"), (2001, "σπίτι στο ποτάμι", "el"), (2002, "", "fr")]
     letters = fit_letters(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), "doc_id", "text", "lang", most=50)
     assert letters.languages == ["el", "en", "ru", UNKNOWN]
+
+
+def test_tags_are_dropped_in_one_pass():
+    pages = {"a<b>c</b>d": "a c d", "<script>x<b></SCRIPT >y": " y", "<!-- a > b -->c": " c", "<!-- a > b": "  b", "a < b": "a < b",
+             "<style>p{}</style><script>z": "  z", "": "", "<scripts>k</scripts>": " k "}
+    assert {page: without_tags(page) for page in pages} == pages
+    import time
+    start = time.process_time()
+    assert without_tags("<script>a" * 200_000).count("a") == 200_000
+    assert time.process_time() - start < 10
