@@ -66,14 +66,14 @@ def retention_facts(requests: DataFrame) -> DataFrame:
 def load_churn(feeds: dict[str, DataFrame], target_root: str) -> None:
     """Write each feed to its own table below ``target_root``; a feed replaces only the months that it delivers."""
     for name, feed in feeds.items():
-        overwrite_periods(feed, f"{target_root.rstrip('/')}/{name}", "period")
+        overwrite_periods(feed.withColumn("lines", F.col("lines").cast("bigint")), f"{target_root.rstrip('/')}/{name}", "period")
 
 
 def churn_by_month(spark: SparkSession, target_root: str, names, retention: DataFrame) -> DataFrame:
     """Per month: lines lost in each loaded feed, requests to leave, lines at risk and saved, and the percentage saved."""
     lost = None
     for name in names:
-        own = spark.read.parquet(f"{target_root.rstrip('/')}/{name}").groupBy("period").agg(F.sum("lines").alias(f"lost_{name}"))
+        own = spark.read.schema("lines bigint, period int").parquet(f"{target_root.rstrip('/')}/{name}").groupBy("period").agg(F.sum("lines").alias(f"lost_{name}"))
         lost = own if lost is None else lost.unionByName(own, allowMissingColumns=True)
     kept = retention.groupBy("period").agg(F.count("*").alias("requests"), F.sum("lines_at_risk").alias("at_risk"),
                                            F.sum(F.col("lines_at_risk") - F.col("lines_lost")).alias("saved"))

@@ -7,7 +7,7 @@ running, so every job first keeps the newest extraction of each run.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from switchboard.functions.time import fixed_moment
@@ -323,33 +323,49 @@ def _week_minute(local: Column) -> Column:
     return weekday * 1440 + F.hour(local) * 60 + F.minute(local)
 
 
-def derive_schedule(runs: DataFrame, zone: str = REPORT_ZONE, min_runs: int = 1) -> DataFrame:
-    """Weekly slots of each dataset as its scheduled runs show them: the
-    local quarter-hour of the week a scheduled run starts in, kept when at
-    least ``min_runs`` runs used it. One row per (dataset, slot minute)."""
+def schedule_zones(runs: DataFrame, zones) -> DataFrame:
+    """The zone each dataset is scheduled in: the one where its scheduled runs start on the fewest slots of the week.
+
+    In any other zone with other clock changes the same schedule moves during the year. Ties go to the first zone.
+    """
+    r = latest_runs(runs).filter(F.col("refresh_type") == "Scheduled").select("dataset_id", "start_utc").distinct()
+    each = r.select("dataset_id", "start_utc", F.posexplode(F.array(*[F.lit(z) for z in zones])).alias("__n", "zone"))
+    slots = each.select("dataset_id", "__n", "zone", _slot(to_local("start_utc", F.col("zone"))).alias("__slot")).distinct()
+    counted = slots.groupBy("dataset_id", "__n", "zone").agg(F.count("*").alias("__slots"))
+    return counted.groupBy("dataset_id").agg(F.min(F.struct("__slots", "__n", "zone")).alias("__z")).select("dataset_id", F.col("__z.zone").alias("zone"))
+
+
+def _slot(local: Column) -> Column:
+    return (F.floor(_week_minute(local) / 15) * 15).cast("int")
+
+
+def derive_schedule(runs: DataFrame, zones=(REPORT_ZONE,), min_runs: int = 1) -> DataFrame:
+    """Weekly slots of each dataset as its scheduled runs show them: the quarter-hour of the week, in the dataset's own
+    zone, that a scheduled run starts in, kept when at least ``min_runs`` runs used it. One row per (dataset, slot)."""
+    r = latest_runs(runs).filter(F.col("refresh_type") == "Scheduled").join(schedule_zones(runs, zones), "dataset_id")
+    return r.groupBy("dataset_id", "zone", _slot(to_local("start_utc", F.col("zone"))).alias("slot_minute")) \
+        .agg(F.count(F.lit(1)).alias("n_runs")).filter(F.col("n_runs") >= min_runs)
+
+
+def match_to_slots(runs: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Each scheduled run with the nearest slot of its dataset's schedule and its delay in (-5, +15] minutes.
+
+    The week is a circle, read in the schedule's own zone (``schedule``: ``dataset_id``, ``zone``, ``slot_minute``). Runs
+    look only at slots of the quarter-hours around their start; runs without a slot near enough keep NULLs.
+    """
     r = latest_runs(runs).filter(F.col("refresh_type") == "Scheduled")
-    slot = (F.floor(_week_minute(to_local("start_utc", zone)) / 15) * 15).cast("int")
-    return r.groupBy("dataset_id", slot.alias("slot_minute")).agg(F.count(F.lit(1)).alias("n_runs")) \
-        .filter(F.col("n_runs") >= min_runs).withColumn("zone", F.lit(zone))
-
-
-def match_to_slots(runs: DataFrame, schedule: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
-    """Each run matched to the nearest slot of its dataset's schedule, the delay
-    in (-5, +15] minutes, wrapping at the end of the week. The schedule's own
-    zone is used to place the run. Unmatched runs keep NULL slot and delay."""
-    r = latest_runs(runs).withColumn("__local", to_local("start_utc", zone))
-    r = r.withColumn("__m", _week_minute(F.col("__local")) + F.second("__local") / 60.0)
-    s = schedule.select(F.col("dataset_id").alias("__sd"), "slot_minute")
-    cand = r.select(*RUN_KEY, "__m").join(s, F.col("dataset_id") == F.col("__sd"))
-    delay = F.pmod(F.col("__m") - F.col("slot_minute") + WEEK_MINUTES / 2, F.lit(float(WEEK_MINUTES))) \
-        - WEEK_MINUTES / 2
-    cand = cand.withColumn("delay_min", delay).filter(
+    zoned = r.join(schedule.select("dataset_id", "zone").distinct(), "dataset_id")
+    local = to_local("start_utc", F.col("zone"))
+    near = zoned.select(*RUN_KEY, "zone", (_week_minute(local) + F.second(local) / 60.0).alias("__m")) \
+        .withColumn("__q", F.explode(F.array(*[F.pmod(F.floor(F.col("__m") / 15) + k, F.lit(QUARTERS)) for k in (-1, 0, 1)])))
+    slots = schedule.select("dataset_id", "zone", "slot_minute", F.floor(F.col("slot_minute") / 15).alias("__q"))
+    half = WEEK_MINUTES / 2
+    delay = F.pmod(F.col("__m") - F.col("slot_minute") + half, F.lit(float(WEEK_MINUTES))) - half
+    cand = near.join(slots, ["dataset_id", "zone", "__q"]).withColumn("delay_min", delay).filter(
         (F.col("delay_min") > -EARLY_TOLERANCE) & (F.col("delay_min") <= LATE_TOLERANCE))
-    best = cand.groupBy(*RUN_KEY).agg(F.min_by(F.struct("slot_minute", "delay_min"),
-                                               F.abs(F.col("delay_min"))).alias("__b"))
-    out = r.join(best, RUN_KEY, "left")
-    return out.select(*RUN_KEY, "status", "start_utc", "end_utc", F.col("__b.slot_minute").alias("slot_minute"),
-                      F.col("__b.delay_min").alias("delay_min"))
+    best = cand.groupBy(*RUN_KEY).agg(F.min(F.struct(F.abs("delay_min").alias("off"), "zone", "slot_minute", "delay_min")).alias("__b"))
+    return r.join(best, RUN_KEY, "left").select(*RUN_KEY, "status", "start_utc", "end_utc", F.col("__b.zone").alias("zone"),
+                                                F.col("__b.slot_minute").alias("slot_minute"), F.col("__b.delay_min").alias("delay_min"))
 
 
 def slot_profiles(matched: DataFrame) -> DataFrame:
@@ -359,10 +375,10 @@ def slot_profiles(matched: DataFrame) -> DataFrame:
     d = duration_minutes(F.col("start_utc"), F.col("end_utc"))
     done = F.when((F.col("status") == "Completed") & d.isNotNull(), d)
     slotted = matched.filter(F.col("slot_minute").isNotNull()).withColumn("__done", done)
-    per_slot = slotted.groupBy("dataset_id", "slot_minute").agg(
+    per_slot = slotted.groupBy("dataset_id", "zone", "slot_minute").agg(
         F.count(F.lit(1)).alias("runs"), F.max("__done").alias("max_min"),
         (F.count_if(F.col("status") == "Failed") / F.count(F.lit(1))).alias("failure_rate"))
-    keys = ["dataset_id", "slot_minute"]
+    keys = ["dataset_id", "zone", "slot_minute"]
     per_slot = per_slot.join(exact_quantiles(slotted, keys, "__done", {"median_min": 0.5, "p90_min": 0.9}),
                              keys, "left") \
         .join(exact_quantiles(slotted, keys, "delay_min", {"median_delay_min": 0.5}), keys, "left")
@@ -371,43 +387,49 @@ def slot_profiles(matched: DataFrame) -> DataFrame:
     out = per_slot.join(per_dataset, F.col("dataset_id") == F.col("__d"), "left")
     est = F.coalesce("median_min", "__ds_median", F.lit(DEFAULT_MINUTES))
     start = F.col("slot_minute") + F.coalesce("median_delay_min", F.lit(0.0))
-    return out.select("dataset_id", "slot_minute", "runs", "median_min", "p90_min", "max_min", "failure_rate",
+    return out.select("dataset_id", "zone", "slot_minute", "runs", "median_min", "p90_min", "max_min", "failure_rate",
                       "median_delay_min", est.alias("est_minutes"), start.alias("est_start_minute"),
                       (start + est).alias("est_end_minute"))
 
 
 def occupancy(profiles: DataFrame) -> DataFrame:
-    """The 672 quarter-hours of the week with the distinct datasets whose
-    estimated run covers each one (wrapping at the end of the week)."""
-    blocks = F.ceil(F.col("est_minutes") / 15).cast("int")
-    first = (F.col("slot_minute") / 15).cast("int")
-    spread = profiles.select("dataset_id", F.explode(F.sequence(first, first + F.greatest(blocks, F.lit(1)) - 1))
-                             .alias("__q")).select("dataset_id", F.pmod("__q", F.lit(QUARTERS)).alias("block"))
+    """The 672 quarter-hours of the week with the datasets whose estimated run covers each one.
+
+    A run begins at its slot plus the slot's median delay, if it is late, and may go on into the next week.
+    ``start_delay_min`` is the mean of these delays over the slots of a quarter-hour. Where two or more datasets meet,
+    ``collision_days`` lists all weekdays on which the same ones meet at that time.
+    """
+    begin = F.col("slot_minute") + F.greatest(F.coalesce("median_delay_min", F.lit(0.0)), F.lit(0.0))
+    first = F.floor(begin / 15).cast("int")
+    last = F.greatest(F.ceil((begin + F.col("est_minutes")) / 15).cast("int") - 1, first)
+    # Nothing covers more than the whole week.
+    spread = profiles.select("dataset_id", F.explode(F.sequence(first, F.least(last, first + QUARTERS - 1))).alias("__q")) \
+        .select("dataset_id", F.pmod("__q", F.lit(QUARTERS)).alias("block"))
     per_block = spread.groupBy("block").agg(F.array_sort(F.collect_set("dataset_id")).alias("datasets"))
+    delays = profiles.groupBy(F.floor(F.col("slot_minute") / 15).cast("int").alias("block")).agg(F.avg("median_delay_min").alias("start_delay_min"))
     grid = profiles.sparkSession.range(QUARTERS).select(F.col("id").cast("int").alias("block"))
-    out = grid.join(F.broadcast(per_block), "block", "left")
-    datasets = F.coalesce("datasets", F.array().cast("array<string>"))
     minute = F.col("block") * 15 % 1440
-    return out.select(
+    out = grid.join(per_block, "block", "left").join(delays, "block", "left").select(
         (F.floor(F.col("block") / 96) + 1).cast("int").alias("weekday"),
         F.format_string("%02d:%02d", (minute / 60).cast("int"), minute % 60).alias("block_start"),
-        "block", F.size(datasets).cast("bigint").alias("n_jobs"), datasets.alias("datasets"),
-        (F.size(datasets) >= 2).alias("collision"))
-
+        "block", F.coalesce("datasets", F.array().cast("array<string>")).alias("datasets"), "start_delay_min")
+    n = F.size("datasets")
+    days = F.array_sort(F.collect_set("weekday").over(Window.partitionBy("block_start", "datasets")))
+    return out.select("weekday", "block_start", "block", n.cast("bigint").alias("n_jobs"), "datasets", (n >= 2).alias("collision"),
+                      F.when(n >= 2, days).alias("collision_days"), "start_delay_min")
 
-def collisions(grid: DataFrame) -> DataFrame:
-    """Quarter-hours where two or more jobs run, merged across weekdays that
-    share the same set of jobs."""
-    hot = grid.filter("collision")
-    return hot.groupBy("block_start", "datasets").agg(F.array_sort(F.collect_set("weekday")).alias("weekdays"),
-                                                      F.max("n_jobs").alias("n_jobs"))
 
+def schedule_report(runs: DataFrame, zone: str = REPORT_ZONE, min_runs: int = 1) -> DataFrame:
+    """Occupancy grid of the week in ``zone``, from each dataset's schedule and the runs matched to it.
 
-def schedule_report(runs: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
-    """Occupancy grid of the week built from each dataset's schedule and the
-    durations of the runs matched to it."""
-    schedule = derive_schedule(runs, zone)
-    return occupancy(slot_profiles(match_to_slots(runs, schedule, zone)))
+    Slots are placed as the clocks stand in the week of the newest run.
+    """
+    zones = [zone, *(z for z in dict.fromkeys(WINDOWS_ZONES.values()) if z != zone)]
+    profiles = slot_profiles(match_to_slots(runs, derive_schedule(runs, zones, min_runs)))
+    newest = runs.agg(F.date_sub(F.next_day(F.to_date(F.max("start_utc")), "MON"), 7)).first()[0]
+    minute = F.col("slot_minute")
+    weekday, of_day = shift_weekly_slot((F.floor(minute / 1440) + 1).cast("int"), minute % 1440, F.col("zone"), F.lit(zone), F.lit(newest).cast("date"))
+    return occupancy(profiles.withColumn("slot_minute", (weekday - 1) * 1440 + of_day))
 
 
 def refresh_schedule_report(spark: SparkSession, root: str) -> DataFrame:
