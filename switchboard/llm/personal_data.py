@@ -2,15 +2,16 @@
 
 E-mail and IP addresses, card and phone numbers of the usual form are always
 reported. People also write them without the mark that the patterns rely on: a
-phone number without its '+', an address with 'at' and 'dot'. Generous patterns
-propose such spans; trees learn from the certain finds of the corpus what
-personal data looks like besides that mark (groups, separators, the words
-around) and add the proposals that they find as likely.
+phone number without its '+', an address with 'at' and 'dot'; and passwords and
+access keys have no form of their own. Generous patterns propose such spans, and
+trees decide by their form and surroundings. They learn from made-up texts whose
+personal data is known, so what is found in a text depends on that text alone.
 """
 
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,12 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from switchboard.llm.boosted_trees import BoostedTrees
+from switchboard.llm.personal_examples import Examples
 from switchboard.llm.shared import bound_batches
 from switchboard.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-#: Most proposals that the trees are fitted on, and the precision that an added span must be expected to have.
-FITTED_ON, PRECISION = 20_000, 0.95
+ADDED = (*KINDS, "secret")
+#: Made-up texts that the trees are fitted on, and the precision that an added span must be expected to have.
+FITTED_ON, PRECISION = 12_000, 0.98
 
 # The local part is read backwards from the '@' (see ``emails``), so that long runs of letters cost one pass.
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -33,12 +36,20 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-# Few texts hold an 'at' with a domain behind it; only these are read for the slower whole pattern.
+# An 'at' with a domain behind it; the name before it is read backwards.
 AT_DOMAIN = re.compile(r"(?:@|\(at\)|\[at\]|\bat\b) ?[A-Za-z0-9-]{1,63}"
                        r"(?: ?(?:\(dot\)|\[dot\]|\bdot\b) ?[A-Za-z0-9-]{1,63}|\.[A-Za-z0-9-]{1,63})+")
-WRITTEN_OUT = re.compile(r"[A-Za-z0-9._%+-]{1,64} ?" + AT_DOMAIN.pattern)
 CARD_GROUP = re.compile(r"(?<![0-9])(?=([0-9]{13,19}(?![0-9])|[0-9]{4}(?:[\x20-][0-9]{4}){3}(?![0-9])))")
-NUMBER = re.compile(r"[+(]?[0-9](?:[\x20().\-/]{0,2}[0-9]){6,}")
+NUMBER = re.compile(r"[0-9](?:[\x20().\-/]{0,2}[0-9]){6,}")
+# Long runs from their first digits on, and whatever a text assigns to a name.
+KEY_END = re.compile(r"[0-9][A-Za-z0-9_+/-]{5,}={0,2}")
+KEY_START = re.compile(r"[A-Za-z0-9_+/-]*")
+ASSIGNED = re.compile(r"[:=] ?[\"']?([^\s\"',;<>:=]{8,})")
+SECRET_NAME = re.compile(r"(?:token|secret|passw|pwd|key|clave|contrase|credential)[a-zñ_]*[\"']? ?[:=]+ ?[\"']?$", re.I)
+PHONE_NAME = re.compile(r"(?:call|phone|tel[eé]?\w*|mobile?|m[oó]vil|llame al|appelez le|handy|fax|whatsapp|cell\w*)[.:]? ?[+(]?$", re.I)
+COMMON_ENDING = re.compile(r"(?:com|org|net|edu|gov|io|de|fr|es|cl|uk|it|nl|br|mx|ar|pe|co)$", re.I)
+DATE = re.compile(r"(?:19|20)[0-9]{2}[-/. ][0-9]{2}(?:[-/. ][0-9]{2})?|[0-9]{1,2}[-/.][0-9]{1,2}[-/.](?:19|20)[0-9]{2}")
+AMOUNT = re.compile(r"[0-9]{1,3}(?:[., ][0-9]{3})+(?:[.,][0-9]{1,2})?$")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -76,40 +87,50 @@ def certain_spans(text: str) -> dict[str, list[tuple[int, int]]]:
 
 def proposals(text: str) -> list[tuple[str, int, int]]:
     """Overlapping spans that may be personal data."""
-    found = [("email", *m.span()) for m in WRITTEN_OUT.finditer(text)] if AT_DOMAIN.search(text) else []
+    found, last = [], 0
+    for m in AT_DOMAIN.finditer(text):
+        end = m.start() - (text[m.start() - 1:m.start()] == " ")
+        size = LOCAL_END.match(text[last:max(last, end)][::-1]).end()
+        if size:
+            found.append(("email", end - size, m.end()))
+        last = m.end()
     for m in NUMBER.finditer(text):
-        if 7 <= len(digits_of(m[0])) <= 15:
-            found.append(("phone", *m.span()))
-    # Card numbers next to other digits, which the fixed pattern reads as one long number.
-    return found + [("card", *m.span(1)) for m in CARD_GROUP.finditer(text)]
+        n, start = len(digits_of(m[0])), m.start() - (text[m.start() - 1:m.start()] in ("+", "("))
+        if 7 <= n <= 15:
+            found.append(("phone", start, m.end()))
+        if n >= 13:  # card numbers next to other digits, which the fixed pattern reads as one long number
+            found += [("card", *c.span(1)) for c in CARD_GROUP.finditer(text, *m.span())]
+    for m in KEY_END.finditer(text):
+        start = m.start() - KEY_START.match(text[max(0, m.start() - 64):m.start()][::-1]).end()
+        if m.end() - start >= 12:
+            found.append(("secret", start, m.end()))
+    return found + ([("secret", *m.span(1)) for m in ASSIGNED.finditer(text)] if "=" in text or ":" in text else [])
 
 
 def features(text: str, kind: str, start: int, end: int) -> list[float]:
-    """Form and surroundings of a span, without the marks that e-mail and phone patterns rely on."""
-    span = text[start:end].lstrip("+(")
-    groups = re.split(r"[^0-9A-Za-z]+", span)
-    before, after = text[max(0, start - 24):start], text[end:end + 24]
-    sizes = [len(g) for g in groups if g] or [0]
-    return [KINDS.index(kind), len(digits_of(span)), len(groups), max(sizes), min(sizes), sizes[0], sizes[-1],
-            span.count(" "), span.count("-"), span.count("."), span.count("/"), span.count(")"),
-            sum(c.isalpha() for c in span), sum(c.isalpha() for c in before), sum(c.isdigit() for c in before + after),
-            sum(c in "|$%#&*=" for c in before + after), float(before[-1:].isspace() or not before),
-            float(after[:1].isspace() or after[:1] in ",.;" or not after), float(kind == "card" and passes_luhn(digits_of(span)))]
+    """Form and surroundings of a span."""
+    span, before, after = text[start:end], text[max(0, start - 24):start], text[end:end + 8]
+    groups = [len(g) for g in re.split(r"[^0-9A-Za-z]+", span) if g] or [0]
+    letters = [c for c in span if c.isalpha()]
+    return [ADDED.index(kind), len(span), len(digits_of(span)), len(letters), len(groups), max(groups), min(groups), groups[0], groups[-1],
+            span.count(" "), span.count("-"), span.count("."), span.count("/"), span.count("("),
+            len(set(span)) / len(span), sum(c.isupper() for c in letters), sum(a.isdigit() != b.isdigit() for a, b in zip(span, span[1:])),
+            bool(PHONE_NAME.search(before)), bool(SECRET_NAME.search(before)), bool(DATE.match(span)), bool(AMOUNT.match(span)),
+            "(at)" in span or "[at]" in span, "dot" in span, bool(COMMON_ENDING.search(span)), kind == "card" and passes_luhn(digits_of(span)),
+            before[-1:].isalnum(), after[:1].isalnum(), before.rstrip()[-1:] in tuple("$€£#")]
 
 
 class Detector:
     """All spans of a text: the certain ones, and proposals above their kind's threshold."""
 
-    def __init__(self, trees: BoostedTrees | None, limits: dict[str, float]):
+    def __init__(self, trees: BoostedTrees, limits: dict[str, float]):
         self.trees, self.limits = trees, limits
 
     def spans(self, text: str) -> tuple[dict[str, list], dict[str, list]]:
         certain = certain_spans(text)
-        if self.trees is None:
-            return certain, certain
         taken = [s for spans in certain.values() for s in spans]
         rest = [p for p in proposals(text) if p[0] in self.limits and not any(a < p[2] and p[1] < b for a, b in taken)]
-        every = {kind: list(spans) for kind, spans in certain.items()}
+        every = {kind: list(certain.get(kind, ())) for kind in ADDED}
         if rest:
             scores = self.trees.predict(np.array([features(text, *p) for p in rest], float))
             for score, (kind, a, b) in sorted(zip(scores, rest), key=lambda s: (-s[0], s[1])):
@@ -119,58 +140,52 @@ class Detector:
         return certain, {kind: sorted(spans) for kind, spans in every.items()}
 
 
-def fit_detector(docs: DataFrame, text_col: str = "text", most: int = FITTED_ON) -> Detector:
-    """Fit trees and thresholds on at most ``most`` proposals, drawn evenly by hash from the whole table.
+@lru_cache(maxsize=1)
+def fitted_detector() -> Detector:
+    """Trees and thresholds from ``FITTED_ON`` made-up texts.
 
-    A proposal that covers a certain find of its kind counts as personal data,
-    the others do not. Three quarters fit the trees; on the rest, a kind's
-    threshold is the lowest score above which the wanted share is right.
-    Kinds without such a score get no added spans.
+    A proposal counts as personal data when it covers just the text's known value.
+    Three quarters of the texts fit the trees; on the rest, a kind's threshold is
+    the lowest score above which the wanted share is right.
     """
-    bound_batches(docs.sparkSession)
-
-    def gather(batches):
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                found = proposals(text)
-                if found:
-                    certain = {kind: set(spans) for kind, spans in certain_spans(text).items()}
-                    rows += [(features(text, kind, a, b), float(any(x < b and a < y for x, y in certain[kind])))
-                             for kind, a, b in found]
-            yield pd.DataFrame(rows, columns=["x", "y"])
-
-    rows = (docs.select(F.col(text_col).alias("text")).filter("text is not null")
-            .mapInPandas(gather, "x array<double>, y double").orderBy(F.xxhash64("x", "y"), "x", "y").limit(most).toPandas())
-    if rows["y"].nunique() < 2:
-        return Detector(None, {})
-    x, y = np.stack(rows["x"]), rows["y"].to_numpy()
-    held = np.arange(len(y)) % 4 == 3
+    examples, x, y, held = Examples(1), [], [], []
+    for n in range(FITTED_ON):
+        text, kind, start, end = examples.text(n % 2 == 0)
+        for proposed, a, b in proposals(text):
+            x.append(features(text, proposed, a, b))
+            y.append(proposed == kind and a <= start + 1 and b >= end - 1)
+            held.append(n % 8 > 5)
+    x, y, held = np.array(x, float), np.array(y, float), np.array(held)
     trees, limits = BoostedTrees(x[~held], y[~held]), {}
     scores = trees.predict(x[held])
-    for k, kind in enumerate(KINDS):
+    for k, kind in enumerate(ADDED):
         own = x[held][:, 0] == k
         order = np.argsort(-scores[own], kind="stable")
         right = np.cumsum(y[held][own][order]) / np.arange(1, own.sum() + 1)
         good = np.flatnonzero(right >= PRECISION)
-        if len(good) and good[-1] >= 19:  # fewer than 20 cases say little about precision
+        if len(good):
             limits[kind] = max(0.5, float(scores[own][order][good[-1]]))
     return Detector(trees, limits)
 
 
 def listed(spans: dict[str, list[tuple[int, int]]]) -> str:
     """``kind:start:end`` of all spans, comma-joined."""
-    return ",".join(f"{kind}:{a}:{b}" for kind in KINDS for a, b in spans[kind])
+    return ",".join(f"{kind}:{a}:{b}" for kind in ADDED for a, b in spans.get(kind, ()))
+
+
+def _detector(docs: DataFrame):
+    bound_batches(docs.sparkSession)
+    return docs.sparkSession.sparkContext.broadcast(fitted_detector())
 
 
 def personal_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``certain_spans`` and ``spans``: personal data by fixed patterns, and with the added finds.
 
     Both are text, ``kind:start:end`` joined by commas, by kind (email, ip, card,
-    phone) and start, in code points with the end exclusive. NULL and empty
+    phone, secret) and start, in code points with the end exclusive. NULL and empty
     texts hold none; every row is kept; columns of these names are replaced.
     """
-    detector = docs.sparkSession.sparkContext.broadcast(fit_detector(docs, text_col))
+    detector = _detector(docs)
 
     @F.pandas_udf("certain string, every string")
     def find(texts: pd.Series) -> pd.DataFrame:
@@ -183,7 +198,7 @@ def personal_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def without_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with every span of personal data in ``text_col`` replaced by its kind in brackets; NULL stays NULL."""
-    detector = docs.sparkSession.sparkContext.broadcast(fit_detector(docs, text_col))
+    detector = _detector(docs)
 
     @F.pandas_udf(StringType())
     def redact(texts: pd.Series) -> pd.Series:

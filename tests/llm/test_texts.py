@@ -10,7 +10,8 @@ from tokenizers import Tokenizer
 
 from switchboard.llm.byte_pairs import BytePairs, encoded_documents, vocabulary_file
 from switchboard.llm.languages import UNKNOWN, fit_letters, in_known_languages, without_tags
-from switchboard.llm.personal_data import certain_spans, personal_spans, proposals, without_personal_data
+from switchboard.llm.personal_data import ADDED, certain_spans, fitted_detector, personal_spans, proposals, without_personal_data
+from switchboard.llm.personal_examples import Examples
 from switchboard.llm.quality import isotonic, quality_scores
 from switchboard.llm.shared import Scratch
 from switchboard.llm.token_files import STRIDE, PrefixCode, code_lengths, read_token_files, write_token_files
@@ -87,10 +88,59 @@ def test_certain_personal_data():
 def test_written_out_addresses_are_proposed():
     """The addresses are made up for the test."""
     for text in ("maria (at) example.com", "maria[at]example.com", "maria at example.com", "maria-at-example.com", "maria at example dot com"):
-        assert proposals(text) == [("email", 0, len(text))]
+        assert ("email", 0, len(text)) in proposals(text)
+    name = "m" * 300
+    assert proposals(f"{name} (at) example.com") == [("email", 0, 317)]
     assert proposals("she was at home") == []
 
 
+def test_more_is_found_than_the_fixed_patterns_tell():
+    """Unseen made-up texts: the added spans are nearly all right, and most of what the patterns miss is found."""
+    examples, detector, found, right, there = Examples(77), fitted_detector(), 0, 0, 0
+    for n in range(2000):
+        text, kind, start, end = examples.text(n % 2 == 0)
+        certain, every = detector.spans(text)
+        added = [(k, *span) for k in ADDED for span in every[k] if span not in certain.get(k, [])]
+        if kind and any(a <= start and end <= b for a, b in certain.get(kind, [])):
+            continue
+        there += kind is not None
+        found += len(added)
+        right += any(k == kind and a <= start + 1 and b >= end - 1 for k, a, b in added)
+    assert there > 500 and right > 0.95 * there and right > 0.95 * found
+
+
+def test_added_spans_do_not_depend_on_the_table(spark):
+    text = 'tel. 912-555-0100, maria (at) example dot org, api_key = "9f8e7d6c5b4a39281706"'
+    rows = [(k, text if k == 7 else f"nothing {k}") for k in range(300)]
+    docs = spark.createDataFrame([*rows, (300, ""), (300, None), (7, text)], "doc_id int, text string")
+    want = "email:19:45,phone:5:17,secret:58:78"
+    assert text[19:45] == "maria (at) example dot org" and text[58:78] == "9f8e7d6c5b4a39281706"
+    for table in (docs, docs.filter("doc_id = 7")):
+        assert {r.spans for r in personal_spans(table.withColumn("certain_spans", F.lit(1))).filter("doc_id = 7").collect()} == {want}
+    assert without_personal_data(docs.limit(0)).count() == 0
+    assert without_personal_data(docs).filter("doc_id = 7").first().text == 'tel. [phone], [email], api_key = "[secret]"'
+
+
+def test_certain_personal_data_matches_a_plain_reading():
+    """Random texts over few characters: the fixed patterns as they are defined, each match checked and never tried again."""
+    import re
+    kinds = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
+
+    def holds(kind, span):
+        digits = re.sub("[^0-9]", "", span)
+        return {"email": True, "ip": kind == "ip" and all(int(p) < 256 for p in span.split(".")), "card": 13 <= len(digits) <= 19 and luhn(digits),
+                "phone": 9 <= len(digits) <= 15}[kind]
+
+    pick = random.Random(6)
+    for _ in range(3000):
+        text = "".join(pick.choices(["a", "@", ".", "-", " ", "+", "(", "1", "2", "25", "400", "0"], k=40))
+        assert certain_spans(text) == {kind: [m.span() for m in re.finditer(p, text) if holds(kind, m[0])] for kind, p in kinds.items()}
+
+
 def test_personal_data_is_redacted(spark):
     rows = [(1, "write to me@host.example.org now"), (2, None), (3, ""), (4, "nothing here")]
     docs = spark.createDataFrame(rows, "doc_id int, text string")
