@@ -215,13 +215,16 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     Every row is judged by its own text, also where an id repeats (see
     ``near_duplicate_classes``). Rows without words all stay.
     """
-    marked = Scratch(docs.sparkSession).store(_classes(docs, id_col, text_col), "marked")
+    scratch = Scratch(docs.sparkSession)
+    marked = scratch.store(_classes(docs, id_col, text_col), "marked")
+    # Stored, so that Spark knows how few they are before it decides whether to shuffle the texts for them.
+    dropped = scratch.store(marked.filter("not kept").select("id", "copy").distinct(), "dropped")
 
     def same(keys: DataFrame, how: str, rows: DataFrame) -> DataFrame:
-        keys = keys.select(F.col("id").alias("__id"), F.col("copy").alias("__copy")).distinct()
+        keys = keys.select(F.col("id").alias("__id"), F.col("copy").alias("__copy"))
         return rows.join(keys, F.col(id_col).eqNullSafe(F.col("__id")) & (F.xxhash64(_plain(F.col(text_col))) == F.col("__copy")), how)
 
-    kept = same(marked.filter("not kept"), "left_anti", docs)
+    kept = same(dropped, "left_anti", docs)
     # Rows equal in id and text are kept or dropped together; of the kept ones all but one go here.
     twice = marked.filter("kept and n > 0").groupBy("id", "copy").agg(F.count("*").alias("rows")).filter("rows > 1")
     if twice.isEmpty():
