@@ -70,12 +70,6 @@ def current_parts(spark: SparkSession, root: str) -> list[str]:
     return [f"{root.rstrip('/')}/{name}" for name in commits[-1][1]]
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the current version when it is a single folder, else its first folder."""
-    parts = current_parts(spark, root)
-    return parts[0] if parts else None
-
-
 def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """The current version of a versioned table, None when nothing was published."""
     parts = current_parts(spark, root)
@@ -186,14 +180,6 @@ def replace_by_key(target: DataFrame | None, batch: DataFrame, keys: Sequence[st
     return target.join(batch_keys, on=list(keys), how="left_anti").unionByName(batch)
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def anti_join_null_safe(batch: DataFrame, loaded: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Batch rows whose key is absent from ``loaded``; NULL matches NULL.
 
@@ -218,18 +204,6 @@ def missing_rows(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]
     return fresh if target is None else anti_join_null_safe(fresh, target, keys)
 
 
-def insert_missing(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
-                   parents: DataFrame | None = None, parent_key: str | None = None) -> DataFrame:
-    """Insert-only merge: batch rows whose parent exists and whose key (compared
-    NULL-safely) is not already in the target. Duplicates inside the batch all go in."""
-    fresh = batch
-    if parents is not None and parent_key is not None:
-        fresh = fresh.join(parents.select(parent_key).distinct(), on=parent_key, how="left_semi")
-    if target is None:
-        return fresh
-    return target.unionByName(anti_join_null_safe(fresh, target, keys))
-
-
 def require_unique(df: DataFrame, keys: Sequence[str], what: str = "key") -> None:
     """Raise ``CheckFailed`` when a key repeats in ``df``."""
     dup = df.groupBy(*keys).count().filter(F.col("count") > 1).limit(5).collect()
@@ -237,21 +211,6 @@ def require_unique(df: DataFrame, keys: Sequence[str], what: str = "key") -> Non
         raise CheckFailed(f"{what} repeats: {[tuple(r[:len(keys)]) for r in dup]}")
 
 
-def require_empty(df: DataFrame, message: str) -> None:
-    """Raise ``CheckFailed`` when ``df`` has any row."""
-    if df.limit(1).count() > 0:
-        raise CheckFailed(message)
-
-
-def compact(spark: SparkSession, root: str, partition_by: Sequence[str] = ()) -> str | None:
-    """Rewrite a table whose version has accumulated many appended folders as
-    one folder; run it off the load path (for example nightly)."""
-    current = read_current(spark, root)
-    if current is None or len(current_parts(spark, root)) <= 1:
-        return None
-    return publish(current, root, partition_by)
-
-
 BUCKET_COL = "__bucket"
 
 
