@@ -47,7 +47,8 @@ def test_mail_star_reconciles_and_keeps_keys_stable(spark, scratch_dir, small):
     target = f"{scratch_dir}/star"
     first = mail.load_mail_star(silver.filter(F.col("sent_local") < dt.datetime(2026, 1, 1)), target, "run-1")
     dims_before = {d: _bag(read_current(spark, f"{target}/dim_{d}")) for d in mail.DIMENSIONS}
-    mail.load_mail_star(silver, target, "run-2")
+    bronze = mail.bronze_messages(read_table(spark, small, "mail_messages"))
+    mail.load_mail_star(silver, target, "run-2", bronze)
     for d in mail.DIMENSIONS:
         after = read_current(spark, f"{target}/dim_{d}")
         assert set(dims_before[d]) <= set(_bag(after))
@@ -55,6 +56,8 @@ def test_mail_star_reconciles_and_keeps_keys_stable(spark, scratch_dir, small):
     audit = read_current(spark, f"{target}/audit").collect()
     assert [r["status"] for r in sorted(audit, key=lambda r: r["run_id"])] == ["OK", "OK"]
     assert first["n_fact"] > 0
+    last = max(audit, key=lambda r: r["run_id"])
+    assert last["rows_bronze"] == last["rows_silver"] == last["rows_fact"] == bronze.count()
 
 
 def test_roster_snapshot_replaces_its_date(spark, scratch_dir, small):
