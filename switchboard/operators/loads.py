@@ -1,172 +1,117 @@
-"""Load patterns as pure ``(target, batch) -> new target`` functions, plus a
-versioned table writer.
-
-Parquet has no transactions, so a table here is a folder of immutable
-versions with a pointer to the current one. A load computes the new content
-from the current version and the batch, writes it to a fresh version folder
-and only then writes a commit marker naming it. Readers never see a half-written table, a
-failed check leaves the old version current, and no path a plan is still
-reading is ever overwritten.
+"""Load patterns over ordinary partitioned Parquet tables.
+
+A load replaces whole partitions with Spark's dynamic partition overwrite: the
+new files are written aside and moved in when the job commits, and all other
+partitions stay as they are. Checks run before a load writes anything. A table
+that is replaced whole is first written to the shared checkpoint folder, so it
+may be computed from its own old rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard.functions.time import fixed_moment
-
-COMMIT_PREFIX = "_commit-"
+from switchboard.session import checkpoint_dir
 
 
 class CheckFailed(RuntimeError):
     """A validation step found rows that must not be loaded."""
 
 
-def _jvm_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return jvm, fs, hpath
-
-
-def _read_text(spark: SparkSession, path) -> list[str]:
-    jvm, fs, _ = _jvm_fs(spark, str(path))
-    stream = fs.open(path)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            if line.strip():
-                lines.append(line.strip())
-            line = reader.readLine()
-        return lines
-    finally:
-        stream.close()
-
-
-def _commits(spark: SparkSession, root: str) -> list[tuple[int, list[str]]]:
-    """Committed versions of the table at ``root`` as (sequence, folder names)."""
-    jvm, fs, hpath = _jvm_fs(spark, root)
-    if not fs.exists(hpath):
-        return []
-    found = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith(COMMIT_PREFIX):
-            found.append((int(name[len(COMMIT_PREFIX):]), _read_text(spark, status.getPath())))
-    return sorted(found)
-
-
-def current_parts(spark: SparkSession, root: str) -> list[str]:
-    """Folders that make up the current version of the table at ``root``."""
-    commits = _commits(spark, root)
-    if not commits:
-        return []
-    return [f"{root.rstrip('/')}/{name}" for name in commits[-1][1]]
-
-
-def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """The current version of a versioned table, None when nothing was published."""
-    parts = current_parts(spark, root)
-    if not parts:
-        return None
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(*parts)
-
-
-def _commit(spark: SparkSession, root: str, seq: int, names: list[str]) -> None:
-    jvm, fs, _ = _jvm_fs(spark, root)
-    marker = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{COMMIT_PREFIX}{seq:08d}")
-    out = fs.create(marker, False)
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, None when nothing was loaded yet."""
     try:
-        out.write(bytearray("\n".join(names).encode("utf-8")))
-    finally:
-        out.close()
-
-
-def _write_version(df: DataFrame, root: str, partition_by: Sequence[str]) -> tuple[int, str, list]:
-    spark = df.sparkSession
-    commits = _commits(spark, root)
-    seq = commits[-1][0] + 1 if commits else 1
-    name = f"v-{seq:08d}-{uuid.uuid4().hex[:8]}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root.rstrip('/')}/{name}")
-    return seq, name, commits
-
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` written once to the shared checkpoint folder and read from there.
+
+    The copy is removed after use; when the block fails it stays for recovery."""
+    spark = rows.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/staged-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    yield spark.read.schema(rows.schema).parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Make ``rows`` the whole content of the table at ``path``; returns the path."""
+    if read_stored(rows.sparkSession, path) is None:
+        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        with staged(rows) as ready:
+            ready.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    return path
 
-def publish(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as a new version of the table at ``root`` and make it current.
 
-    The commit marker naming the new folder is written only after the data is
-    complete, so a failure mid-write leaves the previous version current.
-    Earlier versions are kept; retiring them is left to the table's owner.
-    """
-    seq, name, _ = _write_version(df, root, partition_by)
-    _commit(df.sparkSession, root, seq, [name])
-    return f"{root.rstrip('/')}/{name}"
+def overwrite_periods(batch: DataFrame, path: str, period_col: str) -> None:
+    """Replace just the periods that ``batch`` delivers in the partitioned
+    Parquet table at ``path``; the folders of all other periods stay as they are.
 
+    ``batch`` may be computed from the table itself. Large periods are split
+    over several tasks and small ones share a task."""
+    batch.hint("rebalance", period_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(period_col).parquet(path)
 
-def publish_append(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
-    """Append ``rows`` as a new version made of the current version's folders
-    plus one folder holding only the new rows. Insert-only loads therefore
-    write what they add, never the whole table again."""
-    seq, name, commits = _write_version(rows, root, partition_by)
-    previous = commits[-1][1] if commits else []
-    _commit(rows.sparkSession, root, seq, previous + [name])
-    return f"{root.rstrip('/')}/{name}"
 
+def replace_partitions(rows: DataFrame, path: str, column: str, scope: Column) -> str:
+    """Make ``rows`` the whole content of the partitions that meet ``scope``.
 
-def replace_from_period(target: DataFrame | None, batch: DataFrame, period_col: str,
-                        cut) -> DataFrame:
-    """Rows of ``target`` before ``cut`` plus the whole batch.
+    Stored partitions in scope that ``rows`` lacks are left without rows, which
+    a dynamic overwrite alone would keep."""
+    spark = rows.sparkSession
+    stored = read_stored(spark, path)
+    with staged(rows) as ready:
+        gone = [] if stored is None else stored.filter(scope).select(column).distinct() \
+            .join(ready.select(column).distinct(), column, "left_anti").collect()
+        overwrite_periods(ready, path, column)
+    for (value,) in gone:
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        spark.createDataFrame([], stored.drop(column).schema).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={folder}")
+    return path
 
-    Partitions at or after the cut that the batch does not touch disappear
-    too, which a dynamic partition overwrite alone would leave behind.
-    """
-    if target is None:
-        return batch
-    return target.filter(F.col(period_col) < F.lit(cut)).unionByName(batch)
 
+def replace_from_period(batch: DataFrame, path: str, period_col: str, cut) -> str:
+    """Replace all periods from ``cut`` on; stored later periods that the batch lacks end up empty."""
+    return replace_partitions(batch.filter(F.col(period_col) >= F.lit(cut)), path, period_col, F.col(period_col) >= F.lit(cut))
 
-def replace_periods(target: DataFrame | None, batch: DataFrame, period_col: str,
-                    floor=None) -> DataFrame:
-    """Replace only the periods present in the batch; optionally drop target
-    rows below a retention floor or without a period."""
-    if target is None:
-        out = batch
-    else:
-        periods = batch.select(period_col).distinct()
-        kept = target.join(F.broadcast(periods), on=period_col, how="left_anti")
-        out = kept.unionByName(batch)
-    if floor is not None:
-        out = out.filter(F.col(period_col).isNotNull() & (F.col(period_col) >= F.lit(floor)))
-    return out
 
+def replace_periods(batch: DataFrame, path: str, period_col: str, floor=None) -> str:
+    """Replace only the periods present in the batch; with a retention ``floor``, rows below it
+    or without a period go from the table and the batch."""
+    if floor is None:
+        overwrite_periods(batch, path, period_col)
+        return path
+    expired = F.col(period_col).isNull() | (F.col(period_col) < F.lit(floor))
+    return replace_partitions(batch.filter(~expired), path, period_col, expired)
 
-def overwrite_periods(batch: DataFrame, path: str, period_col: str) -> None:
-    """Replace just the periods that ``batch`` delivers in the partitioned
-    Parquet table at ``path``; the folders of all other periods stay as they are."""
-    batch.repartition(period_col, F.pmod(F.xxhash64(*batch.columns), F.lit(8))).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy(period_col).parquet(path)
 
+def replace_time_range(batch: DataFrame, path: str, ts_col: str, start: dt.datetime, end: dt.datetime) -> str:
+    """Replace the half-open range ``[start, end)``; batch rows outside it are ignored.
 
-def replace_time_range(target: DataFrame | None, batch: DataFrame, ts_col: str,
-                       start, end) -> DataFrame:
-    """Replace the half-open range ``[start, end)``; batch rows outside it are ignored."""
+    The table is partitioned by ``month`` (yyyyMM of ``ts_col``), and only the months of the range are rewritten."""
     inside = (F.col(ts_col) >= fixed_moment(start)) & (F.col(ts_col) < fixed_moment(end))
-    fresh = batch.filter(inside)
-    if target is None:
-        return fresh
-    return target.filter(~inside | F.col(ts_col).isNull()).unionByName(fresh)
+    rows = batch.filter(inside).withColumn("month", F.date_format(ts_col, "yyyyMM").cast("int"))
+    reach = F.col("month").between(start.year * 100 + start.month, end.year * 100 + end.month)
+    stored = read_stored(batch.sparkSession, path)
+    if stored is not None:
+        rows = rows.unionByName(stored.filter(reach & ~inside))
+    return replace_partitions(rows, path, "month", reach)
 
 
 def replace_by_key(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -211,43 +156,23 @@ def require_unique(df: DataFrame, keys: Sequence[str], what: str = "key") -> Non
         raise CheckFailed(f"{what} repeats: {[tuple(r[:len(keys)]) for r in dup]}")
 
 
-BUCKET_COL = "__bucket"
-
-
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    """Stable bucket number of a key."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def _bucket_entries(spark: SparkSession, root: str) -> dict[int, str]:
-    """Current folder of every bucket of a bucketed table."""
-    out = {}
-    for name in (_commits(spark, root)[-1][1] if _commits(spark, root) else []):
-        tail = name.rsplit("/", 1)[-1]
-        if tail.startswith(f"{BUCKET_COL}="):
-            out[int(tail.split("=", 1)[1])] = name
-    return out
+#: Partition column of tables that are merged by key.
+BUCKET = "key_bucket"
 
 
-def upsert_buckets(batch: DataFrame, root: str, keys: Sequence[str], merge, buckets: int = 64) -> str:
-    """Merge ``batch`` into a key-bucketed table, rewriting only the buckets
-    that hold batch keys.
+def upsert_buckets(batch: DataFrame, path: str, keys: Sequence[str],
+                   merge: Callable[[DataFrame | None, DataFrame], DataFrame], buckets: int = 64) -> str:
+    """Merge ``batch`` into a table partitioned by a hash of its key, rewriting
+    only the partitions that hold batch keys.
 
-    The table is stored as one folder per bucket (``xxhash64`` of the key); a
-    version lists the current folder of each bucket. ``merge(old, batch)``
-    returns the new rows of the touched buckets. Untouched buckets are
-    referenced, not copied, so a small batch costs a small write.
+    ``merge(old, batch)`` returns the new rows of those partitions and must keep
+    every key. A table keeps its number of ``buckets`` for life. Loading a batch
+    again gives the same table when ``merge`` is idempotent.
     """
-    spark = batch.sparkSession
-    b = batch.withColumn(BUCKET_COL, bucket_of(keys, buckets))
-    touched = sorted(r[0] for r in b.select(BUCKET_COL).distinct().collect())
-    entries = _bucket_entries(spark, root)
-    old_paths = [f"{root.rstrip('/')}/{entries[t]}" for t in touched if t in entries]
-    old = None
-    if old_paths:
-        old = spark.read.schema(batch.schema).parquet(*old_paths)
-    merged = merge(old, b.drop(BUCKET_COL)).withColumn(BUCKET_COL, bucket_of(keys, buckets))
-    seq, name, commits = _write_version(merged, root, [BUCKET_COL])
-    kept = [entries[k] for k in sorted(entries) if k not in touched]
-    _commit(spark, root, seq, kept + [f"{name}/{BUCKET_COL}={t}" for t in touched])
-    return f"{root.rstrip('/')}/{name}"
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    old = read_stored(batch.sparkSession, path)
+    if old is not None:
+        touched = [r[0] for r in batch.select(bucket).distinct().collect()]  # at most one value per bucket
+        old = old.filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    overwrite_periods(merge(old, batch).withColumn(BUCKET, bucket), path, BUCKET)
+    return path

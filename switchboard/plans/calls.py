@@ -26,7 +26,7 @@ from switchboard.functions.time import (fixed_moment, clock_text, epoch_seconds,
                                         is_valid_period_text, next_period, seconds_between)
 from switchboard.operators.dedup import latest_per_key
 from switchboard.operators.joins import left_join_skipping_nulls
-from switchboard.operators.loads import CheckFailed, publish, read_current, replace_from_period
+from switchboard.operators.loads import CheckFailed, replace_from_period
 from switchboard.operators.quality import ColumnSpec, compare_schema, require_schema
 from switchboard.operators.stages import materialize
 from switchboard.session import checkpoint_dir
@@ -187,8 +187,7 @@ def load_first_contact_resolution(result: DataFrame, target_root: str, from_peri
         raise CheckFailed("first-contact flags must never be NULL")
     batch = result.withColumn("period", F.date_format("contact_date", "yyyyMM").cast("int")) \
         .filter(F.col("period") >= F.lit(from_period))
-    target = read_current(result.sparkSession, target_root)
-    return publish(replace_from_period(target, batch, "period", from_period), target_root, ["period"])
+    return replace_from_period(batch, target_root, "period", from_period)
 
 
 FIRST_CONTACT_RESOLUTION_SQL = f"""
@@ -284,7 +283,7 @@ def call_traffic_load(spark: SparkSession, root: str) -> DataFrame:
 def load_call_traffic(spark: SparkSession, root: str, target_root: str, from_period: int) -> dict[str, str]:
     """Check the feed layout, then replace each route's table from ``from_period`` on.
 
-    One versioned table per route, partitioned by period.
+    One table per route, partitioned by period.
     """
     calls = read_table(spark, root, "call_records")
     require_schema(calls, CALL_FEED_SPEC)
@@ -294,8 +293,7 @@ def load_call_traffic(spark: SparkSession, root: str, target_root: str, from_per
     for route in ("VOICE_INBOUND", "VOICE_OUTBOUND", "CHAT"):
         table = f"{target_root.rstrip('/')}/{route.lower()}"
         batch = fact.filter(F.col("route") == route)
-        written[route] = publish(replace_from_period(read_current(spark, table), batch, "period", from_period),
-                                 table, ["period"])
+        written[route] = replace_from_period(batch, table, "period", from_period)
     return written
 
 

@@ -19,8 +19,8 @@ from switchboard.functions.text import (MISREAD, SECOND_BYTES, clean_text, count
 from switchboard.functions.time import fixed_moment, parse_mixed_date
 from switchboard.operators.dedup import latest_per_key
 from switchboard.operators.stages import materialize
-from switchboard.operators.loads import (CheckFailed, missing_rows, publish, publish_append, read_current,
-                                         replace_by_key, require_unique)
+from switchboard.operators.loads import (CheckFailed, missing_rows, publish, read_stored, replace_by_key, require_unique,
+                                         upsert_buckets)
 from switchboard.sources.tables import read_table
 
 CASE_ORDER = ["last_modified_at", "extracted_at", "status"]
@@ -127,22 +127,20 @@ def load_cases(spark: SparkSession, root: str, target_root: str) -> dict[str, ob
     """
     raw = read_table(spark, root, "crm_cases")
     batch = typed_cases(raw)
+    require_unique(batch, ["case_number"], "case_number")
+    counts = ingest_quality_counts(raw).first().asDict()
     cases_root = f"{target_root.rstrip('/')}/cases"
-    new_cases = replace_by_key(read_current(spark, cases_root), batch, ["case_number"])
-    require_unique(new_cases, ["case_number"], "case_number")
-    known = new_cases.select("case_number")
+    upsert_buckets(batch, cases_root, ["case_number"], lambda old, new: replace_by_key(old, new, ["case_number"]))
+    known = read_stored(spark, cases_root).select("case_number")
     hist_root = f"{target_root.rstrip('/')}/history"
     hist_cols = ["history_id", "case_number", "changed_by", "changed_at", "field", "old_value", "new_value"]
     hist_batch = read_table(spark, root, "case_history").select(*hist_cols).distinct()
-    new_hist = missing_rows(read_current(spark, hist_root), hist_batch, hist_cols, known, "case_number")
+    missing_rows(read_stored(spark, hist_root), hist_batch, hist_cols, known, "case_number").write.mode("append").parquet(hist_root)
     com_root = f"{target_root.rstrip('/')}/comments"
     com_cols = ["case_number", "author", "created_at", "body"]
     com_batch = read_table(spark, root, "case_comments").select(*com_cols).distinct()
-    new_com = missing_rows(read_current(spark, com_root), com_batch, com_cols, known, "case_number")
-    counts = ingest_quality_counts(raw).first().asDict()
-    cases_path = publish(new_cases, cases_root)
-    return {"cases": cases_path, "history": publish_append(new_hist, hist_root),
-            "comments": publish_append(new_com, com_root), "counts": counts}
+    missing_rows(read_stored(spark, com_root), com_batch, com_cols, known, "case_number").write.mode("append").parquet(com_root)
+    return {"cases": cases_root, "history": hist_root, "comments": com_root, "counts": counts}
 
 
 CASE_INGEST_SQL = f"""
@@ -898,8 +896,7 @@ def specialised_case_refresh(spark: SparkSession, root: str) -> DataFrame:
 def refresh_specialised(cases: DataFrame, target_root: str) -> dict[str, int]:
     """Replace the specialised-case table whole and report inserted and dropped rows.
 
-    Counts come from one pass with ``observe``; a failed write leaves the
-    previous version current.
+    Counts come from one pass with ``observe``.
     """
     from pyspark.sql import Observation
     obs = Observation("specialised")

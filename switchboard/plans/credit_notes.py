@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard.functions.time import yyyymm
-from switchboard.operators.loads import publish, read_current, replace_periods
+from switchboard.operators.loads import replace_periods
 
 REPORT_COLUMNS = ("RUT", "RAZON_SOCIAL", "FOLIO_NC", "FECHA_NC", "EJECUTIVO")
 FOOTER_PATTERN = r"^\s*(;*\s*)$|^\s*(Total|TOTAL|Filtros|FILTROS)"
@@ -80,5 +80,4 @@ def read_credit_notes(spark: SparkSession, folder: str, aliases: DataFrame | Non
 
 def load_credit_notes(notes: DataFrame, target_root: str) -> str:
     """Replace the months present in the batch (exact period match)."""
-    spark = notes.sparkSession
-    return publish(replace_periods(read_current(spark, target_root), notes, "period"), target_root, ["period"])
+    return replace_periods(notes, target_root, "period")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from switchboard.operators.loads import publish, read_current
+from switchboard.operators.loads import publish, read_stored
 from switchboard.plans.mail import seat_of
 from switchboard.sources.tables import read_table
 
@@ -60,7 +60,7 @@ def updated_mailboxes(known: DataFrame | None, fresh: DataFrame) -> DataFrame:
 
 def load_mailboxes(messages: DataFrame, staff: DataFrame, target_root: str) -> str:
     """Update the stored dimension in place from the messages and staff list of a load."""
-    return publish(updated_mailboxes(read_current(messages.sparkSession, target_root), current_mailboxes(messages, staff)), target_root)
+    return publish(updated_mailboxes(read_stored(messages.sparkSession, target_root), current_mailboxes(messages, staff)), target_root)
 
 
 def mailbox_dimension(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from switchboard.functions.time import is_valid_period_text
-from switchboard.operators.loads import CheckFailed, publish
+from switchboard.operators.loads import CheckFailed, publish, read_stored, replace_partitions
 from switchboard.operators.quality import duplicate_keys
 from switchboard.sources.tables import read_table
 
@@ -121,14 +121,23 @@ def apply_snapshot(history: DataFrame | None, snapshot: DataFrame, period: int)
         .unionByName(opened.select(*cols))
 
 
-def load_portfolio(snapshots: DataFrame, period: int, history: DataFrame | None,
-                   current_root: str, history_root: str) -> dict:
+def load_portfolio(snapshots: DataFrame, period: int, current_root: str, history_root: str) -> dict:
     """Check the month's snapshot, replace the current portfolio and apply the
-    snapshot to the history. A failed check writes nothing."""
+    snapshot to the stored history. A failed check writes nothing.
+
+    The history is partitioned by ``ended``, the month in which a row's validity
+    ended (0 while it is open). A load rewrites the open rows and the rows that
+    end right before its month; what ended earlier stays as it is.
+    """
     batch = snapshots.filter(F.col("period") == period)
     report = require_valid_snapshot(batch)
     publish(one_row_per_key_period(batch), current_root)
-    publish(apply_snapshot(history, snapshots, period), history_root)
+    last_month = period - 1 if period % 100 > 1 else period - 89
+    touched = F.col("ended").isin(0, last_month)
+    history = read_stored(snapshots.sparkSession, history_root)
+    changed = apply_snapshot(None if history is None else history.filter(touched).drop("ended"), snapshots, period)
+    ended = F.coalesce(F.date_format("valid_to", "yyyyMM").cast("int"), F.lit(0))
+    replace_partitions(changed.withColumn("ended", ended), history_root, "ended", touched)
     return report
 
 

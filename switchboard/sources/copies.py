@@ -18,7 +18,7 @@ def rows_to_copy(df: DataFrame, period_col: str | None = None, from_period=None)
 
 def copy_table(source: DataFrame, target_root: str, period_col: str | None = None, from_period=None,
                partition_by: tuple[str, ...] = ()) -> str:
-    """Copy a table (schema included) to a new version of a Parquet table."""
+    """Copy a table (schema included) to a Parquet table."""
     return publish(rows_to_copy(source, period_col, from_period), target_root, partition_by)
 
 

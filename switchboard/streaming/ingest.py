@@ -1,7 +1,7 @@
 """Incremental ingestion with Structured Streaming.
 
 A landing folder receives extract files over the day. A file stream picks up
-what is new, and each micro-batch is merged into a versioned target table
+what is new, and each micro-batch is merged into a target table
 with a merge that is idempotent: replaying a batch, or restarting after a
 stop, gives the same table. The stream's checkpoint records which files were
 committed, so a restart resumes after the last committed batch.
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard.operators.dedup import latest_per_key
-from switchboard.operators.loads import read_current, upsert_buckets
+from switchboard.operators.loads import BUCKET, read_stored, upsert_buckets
 
 COMMENT_KEY = ["case_number", "author", "created_at", "body"]
 CASE_ORDER = ["last_modified_at", "extracted_at", "status"]
@@ -57,8 +57,8 @@ def merge_stream(spark: SparkSession, landing: str, schema, checkpoint: str, tar
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start().awaitTermination()
-    stored = read_current(spark, target_root)
-    return stored if stored is not None else rows_of(spark.createDataFrame([], schema))
+    stored = read_stored(spark, target_root)
+    return stored.drop(BUCKET) if stored is not None else rows_of(spark.createDataFrame([], schema))
 
 
 def ingest_comments(spark: SparkSession, landing: str, checkpoint: str, target_root: str,

@@ -1,16 +1,19 @@
-"""Load patterns: versioned publishing, reruns, merges folded over extracts,
+"""Load patterns: replaced partitions, reruns, merges folded over extracts,
 the validity history and streamed ingestion with restarts."""
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
-from switchboard.operators.loads import (CheckFailed, publish, read_current, replace_by_key, replace_from_period,
-                                         replace_periods, replace_time_range)
+from switchboard.operators.loads import (CheckFailed, publish, read_stored, replace_by_key, replace_from_period,
+                                         replace_periods, replace_time_range, upsert_buckets)
 from switchboard.plans import calls, cases, portfolio
 from switchboard.sources.tables import read_table
-from switchboard.streaming.ingest import ingest_comments, upsert_cases
+from switchboard.streaming.ingest import ingest_comments, merge_case_versions, upsert_cases
 from tests.oracle import bag
 
 
@@ -23,42 +26,78 @@ def small(tables_root):
     return f"{tables_root}/sf0.001"
 
 
-def test_publish_keeps_previous_version_when_a_check_fails(spark, scratch_dir, small):
+def test_failed_check_leaves_the_table_as_it_was(spark, scratch_dir, small):
     result = calls.first_contact_resolution(spark, small)
     target = f"{scratch_dir}/fcr"
     calls.load_first_contact_resolution(result, target, 202501)
-    before = _bag(read_current(spark, target))
+    before = _bag(read_stored(spark, target))
     broken = result.withColumn("fcr_1h", F.lit(None).cast("int"))
     with pytest.raises(CheckFailed):
         calls.load_first_contact_resolution(broken, target, 202601)
-    assert _bag(read_current(spark, target)) == before
+    assert _bag(read_stored(spark, target)) == before
+
+
+def files(path):
+    """Data files of a table by partition folder."""
+    found = {}
+    for f in glob.glob(f"{path}/*/*.parquet"):
+        found.setdefault(f.split("/")[-2], set()).add(f.split("/")[-1])
+    return found
+
+
+def values(spark, path, *columns):
+    return sorted(read_stored(spark, path).select(*columns).collect(), key=str)
+
 
+def test_replace_from_period_drops_stale_later_periods(spark, scratch_dir):
+    path = f"{scratch_dir}/t"
+    first = spark.createDataFrame([(202601, "a"), (202602, "b"), (202603, "c")], "period int, v string")
+    replace_from_period(first, path, "period", 202601)
+    before = files(path)
+    replace_from_period(spark.createDataFrame([(202601, "no"), (202602, "B")], "period int, v string"), path, "period", 202602)
+    assert values(spark, path, "period", "v") == [(202601, "a"), (202602, "B")]
+    assert files(path)["period=202601"] == before["period=202601"]
+    replace_from_period(first.limit(0), path, "period", 202602)
+    assert values(spark, path, "period", "v") == [(202601, "a")]
 
-def test_replace_from_period_drops_stale_later_periods(spark):
-    target = spark.createDataFrame([(202601, "a"), (202602, "b"), (202603, "c")], "period int, v string")
-    batch = spark.createDataFrame([(202602, "B")], "period int, v string")
-    got = sorted(tuple(r) for r in replace_from_period(target, batch, "period", 202602).collect())
-    assert got == [(202601, "a"), (202602, "B")]
 
+def test_replace_periods_leaves_other_folders_untouched(spark, scratch_dir):
+    path = f"{scratch_dir}/t"
+    replace_periods(spark.createDataFrame([(1, "a"), (2, "b"), (None, "z")], "period int, v string"), path, "period")
+    before = files(path)
+    replace_periods(spark.createDataFrame([(2, "B"), (3, "C")], "period int, v string"), path, "period")
+    assert values(spark, path, "v") == [("B",), ("C",), ("a",), ("z",)]
+    assert files(path)["period=1"] == before["period=1"]
+    replace_periods(spark.createDataFrame([(1, "no"), (3, "D")], "period int, v string"), path, "period", floor=2)
+    assert values(spark, path, "period", "v") == [(2, "B"), (3, "D")]
 
-def test_replace_periods_and_time_range(spark):
-    target = spark.createDataFrame([(1, "a"), (2, "b"), (None, "z")], "period int, v string")
-    batch = spark.createDataFrame([(2, "B"), (3, "C")], "period int, v string")
-    assert sorted(tuple(r) for r in replace_periods(target, batch, "period", floor=2).collect()) == [(2, "B"), (3, "C")]
-    import datetime as dt
-    t = spark.createDataFrame([(dt.datetime(2026, 1, 1), "old"), (dt.datetime(2026, 1, 5), "old")], "ts timestamp_ntz, v string")
-    b = spark.createDataFrame([(dt.datetime(2026, 1, 2), "new"), (dt.datetime(2026, 2, 1), "ignored")],
-                              "ts timestamp_ntz, v string")
-    got = sorted(r["v"] for r in replace_time_range(t, b, "ts", dt.datetime(2026, 1, 2), dt.datetime(2026, 1, 10)).collect())
-    assert got == ["new", "old"]
+
+def test_replace_time_range_is_half_open(spark, scratch_dir):
+    path, kind = f"{scratch_dir}/t", "ts timestamp_ntz, v string"
+    day = lambda month, d: dt.datetime(2026, month, d)
+    rows = [(day(1, 1), "old 1"), (day(1, 5), "old 5"), (day(1, 10), "old 10"), (day(3, 1), "march")]
+    replace_time_range(spark.createDataFrame(rows, kind), path, "ts", day(1, 1), day(4, 1))
+    before = files(path)
+    fresh = [(day(1, 2), "new 2"), (day(1, 10), "ignored"), (day(2, 1), "ignored")]
+    replace_time_range(spark.createDataFrame(fresh, kind), path, "ts", day(1, 2), day(1, 10))
+    assert values(spark, path, "v") == [("march",), ("new 2",), ("old 1",), ("old 10",)]
+    assert files(path)["month=202603"] == before["month=202603"]
+
+
+def test_publish_replaces_a_table_by_rows_computed_from_it(spark, scratch_dir):
+    path = f"{scratch_dir}/t"
+    publish(spark.createDataFrame([(1,), (2,)], "x int"), path)
+    publish(read_stored(spark, path).select((F.col("x") * 10).alias("x")), path)
+    assert values(spark, path, "x") == [(10,), (20,)]
+    assert read_stored(spark, f"{scratch_dir}/none") is None
 
 
 def test_case_load_rerun_leaves_targets_unchanged(spark, scratch_dir, small):
     target = f"{scratch_dir}/cases"
     cases.load_cases(spark, small, target)
-    first = {t: _bag(read_current(spark, f"{target}/{t}")) for t in ("cases", "history", "comments")}
+    first = {t: _bag(read_stored(spark, f"{target}/{t}")) for t in ("cases", "history", "comments")}
     cases.load_cases(spark, small, target)
-    second = {t: _bag(read_current(spark, f"{target}/{t}")) for t in ("cases", "history", "comments")}
+    second = {t: _bag(read_stored(spark, f"{target}/{t}")) for t in ("cases", "history", "comments")}
     assert first == second
     assert sum(first["cases"].values()) == read_table(spark, small, "crm_cases").select("case_number").distinct().count()
 
@@ -115,7 +154,6 @@ def test_streamed_comments_survive_a_restart(spark, scratch_dir, small):
 
 
 def test_streamed_comment_keeps_its_earliest_load(spark, scratch_dir):
-    import datetime as dt
     # Made-up comments for the test; the later load arrives first.
     schema = "case_number string, author string, created_at timestamp_ntz, body string, loaded_at timestamp_ntz"
     known = spark.createDataFrame([("1",), ("2",)], "case_number string")
@@ -145,29 +183,19 @@ def test_replace_by_key_allows_several_rows_per_key(spark):
     assert sorted(tuple(r) for r in replace_by_key(target, batch, ["k"]).collect()) == [("a", 10), ("a", 11), ("b", 2)]
 
 
-def test_publish_versions_are_kept(spark, scratch_dir):
-    root = f"{scratch_dir}/versions"
-    publish(spark.createDataFrame([(1,)], "x int"), root)
-    publish(spark.createDataFrame([(2,)], "x int"), root)
-    assert [r[0] for r in read_current(spark, root).collect()] == [2]
-
-
 def test_bucketed_upsert_rewrites_only_touched_buckets(spark, scratch_dir):
-    from switchboard.operators.loads import _bucket_entries, upsert_buckets
-    from switchboard.streaming.ingest import merge_case_versions
-    import datetime as dt
     root = f"{scratch_dir}/bucketed"
     # Made-up case versions for the test.
     rows = [(f"{i:09d}", "Nuevo", "x", dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)) for i in range(40)]
     schema = "case_number string, status string, owner_name string, last_modified_at timestamp_ntz, " \
              "extracted_at timestamp_ntz"
     upsert_buckets(spark.createDataFrame(rows, schema), root, ["case_number"], merge_case_versions, buckets=8)
-    before = _bucket_entries(spark, root)
+    before = files(root)
     later = [("000000003", "Cerrado", "y", dt.datetime(2026, 2, 1), dt.datetime(2026, 2, 2)),
              ("000000003", "Nuevo", "y", dt.datetime(2025, 1, 1), dt.datetime(2026, 2, 2))]
     upsert_buckets(spark.createDataFrame(later, schema), root, ["case_number"], merge_case_versions, buckets=8)
-    after = _bucket_entries(spark, root)
+    after = files(root)
     changed = [b for b in after if after[b] != before.get(b)]
     assert len(changed) == 1
-    table = {r["case_number"]: r["status"] for r in read_current(spark, root).collect()}
+    table = {r["case_number"]: r["status"] for r in read_stored(spark, root).collect()}
     assert len(table) == 40 and table["000000003"] == "Cerrado"

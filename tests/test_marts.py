@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from switchboard.operators.conform import Rule, band_of, lookup_with_fallback, validity_join
 from switchboard.operators.intervals import overlap_counts
-from switchboard.operators.loads import read_current
+from switchboard.operators.loads import read_stored
 from switchboard.plans.holders import account_holders
 from switchboard.plans.lines import PRODUCT_RULES, churn_by_month, employed_on, installed_lines, load_churn, retention_facts
 from switchboard.plans.mailboxes import load_mailboxes
@@ -31,12 +31,12 @@ def test_mailboxes_keep_their_keys(spark, scratch_dir):
     first = spark.createDataFrame([("1", " Buzon.P1@x.cl", T(2026, 1, 1), "Zoe"), ("2", "ventas@x.cl", T(2026, 1, 1), "Old"),
                                    ("4", "VENTAS@x.cl", T(2026, 1, 2), "New"), ("3", "ventas@x.cl ", T(2026, 1, 2), None)], MESSAGE)
     load_mailboxes(first, staff, scratch_dir)
-    before = {r.mailbox: r for r in read_current(spark, scratch_dir).collect()}
+    before = {r.mailbox: r for r in read_stored(spark, scratch_dir).collect()}
     assert tuple(before["buzon.p1@x.cl"])[2:] == ("P1", "Bea", "Sup B", "STAFF")       # latest month, smallest login
     assert tuple(before["ventas@x.cl"])[2:] == (None, None, None, "MENSAJE")           # latest message, smallest id
     second = spark.createDataFrame([("5", "ventas@x.cl", T(2026, 2, 1), "Last"), ("6", "a@x.cl", T(2026, 2, 1), "Ann")], MESSAGE)
     load_mailboxes(second, staff, scratch_dir)
-    after = {r.mailbox: r for r in read_current(spark, scratch_dir).collect()}
+    after = {r.mailbox: r for r in read_stored(spark, scratch_dir).collect()}
     assert after["buzon.p1@x.cl"] == before["buzon.p1@x.cl"]
     assert after["ventas@x.cl"].agent_name == "Last" and after["ventas@x.cl"].mailbox_key == before["ventas@x.cl"].mailbox_key
     assert sorted(r.mailbox_key for r in after.values()) == [1, 2, 3] and after["a@x.cl"].mailbox_key == 3

@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from switchboard.operators.loads import CheckFailed, read_current
+from switchboard.operators.loads import CheckFailed, read_stored
 from switchboard.plans import calls, cases, mail, portfolio, surveys, workforce
 from switchboard.sources.tables import read_table
 from tests.oracle import bag
@@ -36,7 +36,7 @@ def test_bronze_range_replace_ignores_rows_outside(spark, scratch_dir, small):
     target = f"{scratch_dir}/bronze"
     first = mail.load_bronze(msgs, target, dt.datetime(2025, 1, 1), dt.datetime(2025, 10, 1))
     again = mail.load_bronze(msgs, target, dt.datetime(2025, 1, 1), dt.datetime(2025, 10, 1))
-    rows = read_current(spark, target)
+    rows = read_stored(spark, target)
     assert rows.filter(F.col("sent_local") >= dt.datetime(2025, 10, 1)).count() == 0
     assert first["duplicates_dropped"] == again["duplicates_dropped"] >= 0
     assert rows.count() == rows.select("message_id").distinct().count()
@@ -46,14 +46,14 @@ def test_mail_star_reconciles_and_keeps_keys_stable(spark, scratch_dir, small):
     silver = mail.silver_messages(read_table(spark, small, "mail_messages"), read_table(spark, small, "staff_months"))
     target = f"{scratch_dir}/star"
     first = mail.load_mail_star(silver.filter(F.col("sent_local") < dt.datetime(2026, 1, 1)), target, "run-1")
-    dims_before = {d: _bag(read_current(spark, f"{target}/dim_{d}")) for d in mail.DIMENSIONS}
+    dims_before = {d: _bag(read_stored(spark, f"{target}/dim_{d}")) for d in mail.DIMENSIONS}
     bronze = mail.bronze_messages(read_table(spark, small, "mail_messages"))
     mail.load_mail_star(silver, target, "run-2", bronze)
     for d in mail.DIMENSIONS:
-        after = read_current(spark, f"{target}/dim_{d}")
+        after = read_stored(spark, f"{target}/dim_{d}")
         assert set(dims_before[d]) <= set(_bag(after))
         assert after.count() == after.select("key").distinct().count()
-    audit = read_current(spark, f"{target}/audit").collect()
+    audit = read_stored(spark, f"{target}/audit").collect()
     assert [r["status"] for r in sorted(audit, key=lambda r: r["run_id"])] == ["OK", "OK"]
     assert first["n_fact"] > 0
     last = max(audit, key=lambda r: r["run_id"])
@@ -66,20 +66,22 @@ def test_roster_snapshot_replaces_its_date(spark, scratch_dir, small):
     cur, hist = f"{scratch_dir}/roster", f"{scratch_dir}/roster_hist"
     workforce.refresh_roster(staff, day, cur, hist)
     workforce.refresh_roster(staff, day, cur, hist)
-    history = read_current(spark, hist)
-    assert history.filter(F.col("snapshot_date") == day).count() == read_current(spark, cur).count()
+    history = read_stored(spark, hist)
+    assert history.filter(F.col("snapshot_date") == day).count() == read_stored(spark, cur).count()
 
 
 def test_portfolio_load_checks_then_applies_history(spark, scratch_dir, small):
     snaps = read_table(spark, small, "portfolio_snapshots")
     periods = [r[0] for r in snaps.select("period").distinct().orderBy("period").collect()]
-    history = None
-    for p in periods[:3]:
-        portfolio.load_portfolio(snaps, p, history, f"{scratch_dir}/current", f"{scratch_dir}/history")
-        history = read_current(spark, f"{scratch_dir}/history")
+    tables = f"{scratch_dir}/current", f"{scratch_dir}/history"
+    columns = ["customer_tax_id", "agent_login", "segment", "valid_from", "valid_to"]
+    for p in [*periods, periods[-1]]:
+        portfolio.load_portfolio(snaps, p, *tables)
+    history = _bag(read_stored(spark, tables[1]).select(*columns))
+    assert history == _bag(portfolio.portfolio_history(spark, small))
     with pytest.raises(CheckFailed):
-        portfolio.load_portfolio(snaps, 190001, history, f"{scratch_dir}/current", f"{scratch_dir}/history")
-    assert read_current(spark, f"{scratch_dir}/history").count() == history.count()
+        portfolio.load_portfolio(snaps, 190001, *tables)
+    assert _bag(read_stored(spark, tables[1]).select(*columns)) == history
 
 
 def test_response_load_replaces_only_batch_periods(spark, scratch_dir, small):
@@ -87,10 +89,10 @@ def test_response_load_replaces_only_batch_periods(spark, scratch_dir, small):
     target, rejected = f"{scratch_dir}/responses", f"{scratch_dir}/rejected"
     surveys.load_responses(responses, target, rejected)
     surveys.load_responses(responses, target, rejected)
-    loaded = read_current(spark, target)
+    loaded = read_stored(spark, target)
     assert _bag(loaded.select(*surveys.loaded_responses(responses).columns)) == \
         _bag(surveys.loaded_responses(responses))
-    assert read_current(spark, rejected).count() == surveys.rejected_responses(responses).count()
+    assert read_stored(spark, rejected).count() == surveys.rejected_responses(responses).count()
 
 
 def test_interval_append_adds_nothing_on_rerun(spark, scratch_dir, small):
@@ -98,10 +100,10 @@ def test_interval_append_adds_nothing_on_rerun(spark, scratch_dir, small):
     staff = read_table(spark, small, "staff_months")
     target = f"{scratch_dir}/intervals"
     workforce.load_intervals(spark, intervals, staff, target)
-    n = read_current(spark, f"{target}/intervals").count()
+    n = read_stored(spark, f"{target}/intervals").count()
     workforce.load_intervals(spark, intervals, staff, target)
-    assert read_current(spark, f"{target}/intervals").count() == n
-    assert read_current(spark, f"{target}/daily").count() == workforce.agent_login_time(spark, small).count()
+    assert read_stored(spark, f"{target}/intervals").count() == n
+    assert read_stored(spark, f"{target}/daily").count() == workforce.agent_login_time(spark, small).count()
 
 
 def test_specialised_refresh_reports_counts(spark, scratch_dir, small):
