@@ -26,7 +26,7 @@ from switchboard.functions.time import (fixed_moment, clock_text, epoch_seconds,
                                         is_valid_period_text, next_period, seconds_between)
 from switchboard.operators.dedup import latest_per_key
 from switchboard.operators.joins import left_join_skipping_nulls
-from switchboard.operators.loads import CheckFailed, replace_from_period
+from switchboard.operators.loads import CheckFailed, replace_from_period, staged
 from switchboard.operators.quality import ColumnSpec, compare_schema, require_schema
 from switchboard.operators.stages import materialize
 from switchboard.session import checkpoint_dir
@@ -283,17 +283,17 @@ def call_traffic_load(spark: SparkSession, root: str) -> DataFrame:
 def load_call_traffic(spark: SparkSession, root: str, target_root: str, from_period: int) -> dict[str, str]:
     """Check the feed layout, then replace each route's table from ``from_period`` on.
 
-    One table per route, partitioned by period.
+    One table per route, partitioned by period; the joined facts are computed once for all three.
     """
     calls = read_table(spark, root, "call_records")
     require_schema(calls, CALL_FEED_SPEC)
     fact = call_fact(calls, read_table(spark, root, "staff_months"),
                      read_table(spark, root, "portfolio_snapshots")).filter(F.col("period") >= from_period)
     written = {}
-    for route in ("VOICE_INBOUND", "VOICE_OUTBOUND", "CHAT"):
-        table = f"{target_root.rstrip('/')}/{route.lower()}"
-        batch = fact.filter(F.col("route") == route)
-        written[route] = replace_from_period(batch, table, "period", from_period)
+    with staged(fact) as rows:
+        for route in ("VOICE_INBOUND", "VOICE_OUTBOUND", "CHAT"):
+            table = f"{target_root.rstrip('/')}/{route.lower()}"
+            written[route] = replace_from_period(rows.filter(F.col("route") == route), table, "period", from_period)
     return written
 
 
