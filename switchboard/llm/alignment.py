@@ -14,7 +14,6 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -25,42 +24,15 @@ from switchboard.llm.byte_pairs import byte_names, vocabulary_file
 from switchboard.llm.shared import Scratch
 from switchboard.sources.tables import read_table
 
-#: A block of documents is closed once it holds this many links.
-BLOCK_LINKS = 1 << 21
-#: Words remembered from one block to the next; all are forgotten when there are more.
-REMEMBERED = 1 << 18
+#: A block of documents is closed once it holds this many links or distinct words.
+BLOCK_LINKS, BLOCK_WORDS = 1 << 21, 1 << 18
+#: Words that are encoded as one text.
+TOGETHER = 16
 BORDER = re.compile(r"(?<=\S) (?=\S)")
-BLOCKS = ("block bigint, docs array<bigint>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, "
-          "digests array<string>, sizes array<bigint>, links binary, pairs array<bigint>, times array<bigint>")
-
-
-def groups_of(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> list[tuple[int, int, int, int]]:
-    """Ranges of ``a`` and ``b`` (start and end of each) between offsets at which both have a token's end."""
-    end_a = {end: k for k, end in enumerate(accumulate([size_a[i] for i in a]), 1)}
-    end_b = {end: k for k, end in enumerate(accumulate([size_b[i] for i in b]), 1)}
-    out, i, j = [], 0, 0
-    for end in sorted(end_a.keys() & end_b.keys()):
-        out.append((i, end_a[end], j, end_b[end]))
-        i, j = end_a[end], end_b[end]
-    return out
-
-
-def links_of(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> list[tuple[int, int]]:
-    """Pairs of ids of one group whose tokens share bytes."""
-    if len(a) == 1 or len(b) == 1:
-        return [(x, y) for x in a for y in b]
-    out, j, end_a, end_b = [], 0, 0, size_b[b[0]]
-    for x in a:
-        end_a += size_a[x]
-        out.append((x, b[j]))
-        while end_b < end_a:
-            j += 1
-            end_b += size_b[b[j]]
-            out.append((x, b[j]))
-        if end_b == end_a and j + 1 < len(b):
-            j += 1
-            end_b += size_b[b[j]]
-    return out
+#: A row is a document (``k`` is -1) or a pair of ids that a block links, with its place ``k`` and how often.
+BLOCKS = ("block bigint, k int, id string, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, links binary, "
+          "pair bigint, times bigint")
+COUNTS = "id string, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string"
 
 
 class AlignedWords(dict):
@@ -82,25 +54,56 @@ class AlignedWords(dict):
         pieces = map(self.b.id_to_piece, range(self.b.get_piece_size()))
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
-        self.size_a, self.size_b = [len(t) for t in self.bytes_a], [len(t) for t in self.bytes_b]
-        self.pairs: dict[tuple[int, int], int] = {}
+        self.size_a, self.size_b = (np.array([len(t) for t in known]) for known in (self.bytes_a, self.bytes_b))
+        #: Every id as text, followed by each mark that can stand behind it.
+        self.marked = [f"{i}{mark}" for i in range(max(len(self.bytes_a), len(self.bytes_b))) for mark in ",|;"]
+        self.pairs: dict[int, int] = {}
 
     def learn(self, words: list[str]) -> None:
         """Align words that are not known yet."""
-        encoded = self.a.encode_batch([f" {w}" for w in words], add_special_tokens=False)
-        for word, a, b in zip(words, encoded, self.b.encode(words, num_threads=1)):
-            self[word] = self._aligned(word, a.ids, b)
-
-    def _aligned(self, word: str, a: list[int], b: list[int]):
-        data = f" {word}".encode()
-        if b"".join([self.bytes_a[i] for i in a]) != data or b"".join([self.bytes_b[i] for i in b]) != data:
-            return None
-        groups, links, known = [], [], self.pairs
-        for i, i_end, j, j_end in groups_of(a, b, self.size_a, self.size_b):
-            own, other = a[i:i_end], b[j:j_end]
-            groups.append(f"{','.join(map(str, own))}|{','.join(map(str, other))}")
-            links += [known.setdefault(pair, len(known)) for pair in links_of(own, other, self.size_a, self.size_b)]
-        return len(a), len(b), len(groups), ";".join(groups), np.array(links, np.int32).tobytes()
+        # Words with spaces at an end would run together with others.
+        alone = [w for w in words if w != w.strip()]
+        plain = [w for w in words if w == w.strip()]
+        together = [plain[at:at + TOGETHER] for at in range(0, len(plain), TOGETHER)] + [[w] for w in alone]
+        whole, ids_a, ids_b = [], [], []
+        while together:
+            torn, texts = [], [" ".join(some) for some in together]
+            encoded = self.a.encode_batch_fast([f" {text}" for text in texts], add_special_tokens=False)
+            for some, text, a, b in zip(together, texts, encoded, self.b.encode(texts, num_threads=1)):
+                data, a = f" {text}".encode(), a.ids
+                if b"".join([self.bytes_a[i] for i in a]) == data == b"".join([self.bytes_b[i] for i in b]):
+                    whole += some
+                    ids_a += a
+                    ids_b += b
+                elif len(some) > 1:
+                    torn += [[word] for word in some]
+                else:
+                    self[some[0]] = None
+            together = torn
+        if whole:
+            self._align(whole, np.array(ids_a, np.int64), np.array(ids_b, np.int64))
+
+    def _align(self, words: list[str], a: np.ndarray, b: np.ndarray) -> None:
+        """Align words of which both tokenizers keep all bytes, laid end to end."""
+        sizes = [len(word.encode()) + 1 for word in words]
+        end_a, end_b, last = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b]), np.cumsum(sizes)
+        # Between two neighbouring ends lie the bytes that one token of each list share: a link.
+        ends = np.union1d(end_a, end_b)
+        pairs, place = np.unique(a[np.searchsorted(end_a, ends)] << 32 | b[np.searchsorted(end_b, ends)], return_inverse=True)
+        known = self.pairs
+        links = np.array([known.setdefault(pair, len(known)) for pair in pairs.tolist()], np.int32)[place].tobytes()
+        # Ends of both lists close groups; a group's tokens of a are written before those of b.
+        common = np.intersect1d(end_a, end_b, assume_unique=True)
+        group_a, group_b = np.searchsorted(common, end_a), np.searchsorted(common, end_b)
+        written = np.empty(len(a) + len(b), np.int64)
+        written[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = 3 * a + (common[group_a] == end_a)
+        written[np.arange(len(b)) + np.searchsorted(group_a, group_b, side="right")] = 3 * b + 2 * (common[group_b] == end_b)
+        texts = [self.marked[i] for i in written.tolist()]
+        link = group = n_a = n_b = 0
+        for word, *upto in zip(words, *(np.searchsorted(x, last, side="right").tolist() for x in (ends, common, end_a, end_b))):
+            own = "".join(texts[n_a + n_b:upto[2] + upto[3]])
+            self[word] = upto[2] - n_a, upto[3] - n_b, upto[1] - group, own, links[4 * link:4 * upto[0]]
+            link, group, n_a, n_b = upto
 
     def align(self, texts: list[str | None]):
         """Per text: its counts, the digest of its groups and its links; zeros and nothing if it has no tokens."""
@@ -114,7 +117,7 @@ class AlignedWords(dict):
                 yield 0, 0, 0, "", b""
                 continue
             n_a, n_b, n_groups, groups, links = zip(*found)
-            yield sum(n_a), sum(n_b), sum(n_groups), hashlib.sha256(";".join(groups).encode()).hexdigest(), b"".join(links)
+            yield sum(n_a), sum(n_b), sum(n_groups), hashlib.sha256("".join(groups)[:-1].encode()).hexdigest(), b"".join(links)
 
     def forget(self) -> None:
         self.clear()
@@ -152,69 +155,66 @@ def token_alignment(docs: DataFrame, path_a: str, path_b: str, id_col: str = "do
         from pyspark import TaskContext
         words, block = aligned_words(path_a, path_b), TaskContext.get().partitionId() << 32
         words.forget()  # workers live on after a task
-        rows, held = [], 0
+        held = []
 
         def closed():
-            ids, n_a, n_b, n_groups, digests, links = zip(*rows)
-            links, keys = np.frombuffer(b"".join(links), np.int32), list(words.pairs)
-            times = np.bincount(links, minlength=len(keys))
+            times = np.bincount(np.frombuffer(b"".join(held), np.int32), minlength=len(words.pairs))
             used = np.flatnonzero(times)
-            place = np.zeros(len(keys), np.int32)
-            place[used] = np.arange(len(used))
-            return pd.DataFrame({"block": [block], "docs": [ids], "n_a": [n_a], "n_b": [n_b], "n_groups": [n_groups],
-                                 "digests": [digests], "sizes": [[len(r[-1]) // 4 for r in rows]],
-                                 "links": [place[links].tobytes()],
-                                 "pairs": [[keys[k][0] << 32 | keys[k][1] for k in used]], "times": [times[used]]})
+            return pd.DataFrame({"block": block, "k": used, "id": None, "n_a": 0, "n_b": 0, "n_groups": 0, "groups_sha256": None,
+                                 "links": None, "pair": np.fromiter(words.pairs, np.int64)[used], "times": times[used]})
 
         for batch in batches:
-            ids, texts = [None if i is pd.NA else i for i in batch["id"].astype("Int64")], batch["text"].tolist()
-            for at in range(0, len(texts), 256):
-                for doc, found in zip(ids[at:at + 256], words.align(texts[at:at + 256])):
-                    rows.append((doc, *found))
-                    held += len(found[-1]) // 4
-                if held >= BLOCK_LINKS:
+            for at in range(0, len(batch), 256):
+                some = batch[at:at + 256]
+                n_a, n_b, n_groups, digests, links = zip(*words.align(some["text"].tolist()))
+                yield pd.DataFrame({"block": block, "k": -1, "id": some["id"].to_numpy(), "n_a": n_a, "n_b": n_b, "n_groups": n_groups,
+                                    "groups_sha256": digests, "links": links, "pair": 0, "times": 0})
+                held += links
+                if sum(map(len, held)) >= 4 * BLOCK_LINKS or len(words) > BLOCK_WORDS:
                     yield closed()
-                    rows, held, block = [], 0, block + 1
-                    if len(words) > REMEMBERED:
+                    held, block = [], block + 1
+                    if len(words) > BLOCK_WORDS // 2:
                         words.forget()
-        if rows:
+        if held:
             yield closed()
         words.forget()
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").cast("string").alias("id"), F.col(text_col).alias("text"))
     blocks = scratch.store(texts.mapInPandas(encode, BLOCKS), "blocks")
 
     # Each block sends its distinct pairs and gets their counts in the whole table back.
-    pairs = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "times")).alias("k", "p")).select(
-        "block", "k", F.col("p.pairs").alias("pair"), F.col("p.times").alias("times"))
+    pairs = blocks.filter("k >= 0").select("block", "k", "pair", "times")
     totals = pairs.groupBy("pair").agg(F.sum("times").alias("total")).withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF))
     totals = scratch.store(totals, "totals")
     most = totals.groupBy("b").agg(F.max("total").alias("most"))
     totals = totals.join(most, "b").select("pair", "total", (F.col("total") == F.col("most")).alias("best"))
-    counts = (pairs.select("block", "k", "pair").join(totals, "pair").groupBy("block")
-              .agg(F.array_sort(F.collect_list(F.struct("k", "total", "best"))).alias("c"))
-              .select("block", F.col("c.total").alias("total"), F.col("c.best").alias("best")))
+    counts = pairs.join(totals, "pair").select("block", "k", "total", "best")
+    rows = (blocks.filter("k < 0").drop("pair", "times").withColumns({"total": F.lit(0).cast("long"), "best": F.lit(False)})
+            .unionByName(counts.withColumns({n: F.lit(0).cast("long") for n in ("n_a", "n_b", "n_groups")}), allowMissingColumns=True))
 
     def add_up(batches):
+        current, total, best = None, None, None
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                sizes = np.asarray(row.sizes, np.int64)
-                links, ends = np.frombuffer(row.links, np.int32), np.cumsum(sizes)
+            for block, some in batch.groupby("block", sort=False):
+                k = some["k"].to_numpy()
+                counted = k >= 0
+                if block != current:  # its largest place comes first
+                    current, total, best = block, np.zeros(k[0] + 1, np.int64), np.zeros(k[0] + 1, np.int64)
+                total[k[counted]], best[k[counted]] = some["total"].to_numpy()[counted], some["best"].to_numpy()[counted]
+                docs = some[~counted]
+                links = np.frombuffer(b"".join(docs["links"]), np.int32)
+                sizes = docs["links"].map(len).to_numpy(np.int64) // 4
+                ends = np.cumsum(sizes)
 
                 def sums(values):
-                    total = np.r_[0, np.cumsum(np.asarray(values, np.int64)[links])] if len(links) else np.zeros(1, np.int64)
-                    return total[ends] - total[ends - sizes]
-
-                none = row.total is None
-                yield pd.DataFrame({
-                    "id": pd.array([None if d is None or d != d else int(d) for d in row.docs], "Int64"),
-                    "n_a": row.n_a, "n_b": row.n_b, "n_groups": row.n_groups, "n_links": sizes,
-                    "n_best": sums([] if none else row.best), "count_sum": sums([] if none else row.total),
-                    "groups_sha256": row.digests})
-
-    return (blocks.drop("pairs", "times").join(counts, "block", "left").drop("block").mapInPandas(
-        add_up, "id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string")
-        .withColumnRenamed("id", id_col))
+                    added = np.r_[0, np.cumsum(values[links])]
+                    return added[ends] - added[ends - sizes]
+
+                yield docs[["id", "n_a", "n_b", "n_groups", "groups_sha256"]].assign(n_links=sizes, n_best=sums(best), count_sum=sums(total))
+
+    # Counts of a block come before its documents, so a task holds the counts of one block and a few documents.
+    return (rows.repartition("block").sortWithinPartitions("block", F.desc("k")).mapInPandas(add_up, COUNTS)
+            .withColumn("id", F.col("id").cast("long")).withColumnRenamed("id", id_col))
 
 
 def corpus_alignment(spark: SparkSession, root: str) -> DataFrame:

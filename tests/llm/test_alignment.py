@@ -60,7 +60,7 @@ def plain_alignment(texts):
 @pytest.mark.parametrize("block", [1 << 21, 50])
 def test_alignment_matches_whole_texts(spark, monkeypatch, block):
     monkeypatch.setattr(alignment, "BLOCK_LINKS", block)
-    monkeypatch.setattr(alignment, "REMEMBERED", 20)
+    monkeypatch.setattr(alignment, "BLOCK_WORDS", 20)
     pick = random.Random(2)
     parts = ["über", "antidis", "establish", " ", "  ", "\n", "ment", "x1", "…", "Ωmega", "the ", "of ", "'ll", ".", " 漢", "ß"]
     texts = [*ODD, *("".join(pick.choices(parts, k=pick.randrange(1, 40))) for _ in range(60))]
@@ -79,3 +79,11 @@ def test_rows_without_ids_or_tokens(spark):
     assert sorted((r.doc_id, r.n_groups) for r in got) == [(None, 0), (None, 2)]
     assert [tuple(r) for r in token_alignment(spark.createDataFrame([(1, "")], schema), *paths).collect()] == [(1, 0, 0, 0, 0, 0, 0, "")]
     assert token_alignment(spark.createDataFrame([], schema), *paths).count() == 0
+
+
+def test_stored_rows_hold_one_document(spark, monkeypatch):
+    stored, store = {}, alignment.Scratch.store
+    monkeypatch.setattr(alignment.Scratch, "store", lambda self, df, name: stored.setdefault(name, store(self, df, name)))
+    docs = spark.range(300).selectExpr("id AS doc_id", "'one two three' AS text").coalesce(1)
+    assert {r.n_links for r in token_alignment(docs, vocabulary_file(A), vocabulary_file(B)).collect()} == {3}
+    assert stored["blocks"].selectExpr("max(length(links))").first()[0] == 3 * 4
