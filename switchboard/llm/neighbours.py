@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from switchboard.llm.shared import Scratch, whole_groups
+from switchboard.llm.shared import Scratch
 from switchboard.sources.tables import read_table
 
 NEIGHBOURS = 10
@@ -28,8 +29,10 @@ FITTED_ON, MEASURED_ON = 1 << 16, 256
 BRANCHES, ROUNDS = 16, 8
 #: Wanted size of a leaf; a node of fewer sampled vectors than ``LEAST`` is never split.
 LEAF_ROWS, LEAST = 1024, 16
-#: Vectors of a leaf that are compared in one unit of work.
-BLOCK = 8192
+#: Query vectors of up to 64 numbers that a task holds at once (of longer ones fewer), and the least vectors it compares them with.
+BLOCK, PIECE = 32768, 8192
+#: Neighbours found that a task holds before it drops all but the closest.
+HELD = 1 << 19
 SAMPLE_STEPS = 1 << 30
 
 
@@ -112,6 +115,47 @@ def _stacked(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64, copy=False)
 
 
+class Asked:
+    """Queries that meet the vectors of their leaves a few at a time, and the ``k`` closest ids that each has found."""
+
+    def __init__(self, k: int):
+        self.k, self.keys, self.parts, self.opened = k, [], [], {}
+        self.query, self.vec, self.score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+
+    def ask(self, rows: pd.DataFrame) -> None:
+        for q, leaves in enumerate(rows["opened"], len(self.keys)):
+            for leaf in leaves:
+                self.opened.setdefault(leaf, []).append(q)
+        self.keys += rows["key"].tolist()
+        self.parts.append(_stacked(rows["vector"]))
+
+    def compare(self, leaf: int, vectors: np.ndarray, ids: np.ndarray) -> None:
+        """``ids`` holds the ids of each of ``vectors``, all of them of one leaf."""
+        if len(self.parts) > 1:
+            self.parts = [np.concatenate(self.parts)]
+        asking = np.array(self.opened.get(leaf, []), np.int64)
+        for at in range(0, len(asking), BLOCK // 8 + 1):
+            some = asking[at:at + BLOCK // 8 + 1]
+            places, nears, distances = zip(*closest(self.parts[0][some], vectors, self.k))
+            query, near, score = np.repeat(some[list(places)], list(map(len, nears))), np.concatenate(nears), np.concatenate(distances)
+            many = [len(ids[i]) for i in near]
+            self.query = np.r_[self.query, np.repeat(query, many)]
+            self.vec = np.r_[self.vec, np.concatenate(ids[near])]
+            self.score = np.r_[self.score, np.repeat(score, many)]
+            if len(self.query) > HELD:
+                self._keep_closest()
+
+    def _keep_closest(self) -> None:
+        order = np.lexsort((self.vec, self.score, self.query))
+        query = self.query[order]
+        order = order[np.arange(len(query)) - np.searchsorted(query, query) < self.k]
+        self.query, self.vec, self.score = self.query[order], self.vec[order], self.score[order]
+
+    def found(self) -> pd.DataFrame:
+        self._keep_closest()
+        return pd.DataFrame({"key": [self.keys[q] for q in self.query], "vec": self.vec, "score": self.score})
+
+
 def _visits(nodes: DataFrame, queries: DataFrame, tree: KMeansTree, k: int, recall: float) -> int:
     """Fewest leaves that hold the wanted share of the true neighbours of some queries, found by a full scan."""
     rows = queries.orderBy("key").limit(MEASURED_ON).collect()
@@ -157,43 +201,53 @@ def _found(nodes: DataFrame, queries: DataFrame, k: int, recall: float, scratch:
         sort_in, "key string, vector array<double>, ids array<bigint>, leaf int"), f"{name}-nodes")
     visits = _visits(nodes, queries, tree, k, recall)
 
+    # Leaves laid end to end are cut into pieces; a query goes once to each piece, with the leaves that it opens there.
+    n_queries = queries.count()
+    piece, n_blocks = max(PIECE, n_queries), -(-n_queries * max(sample.shape[1], 64) // (BLOCK * 64))
+    size = np.zeros(tree.n_leaves, np.int64)
+    for leaf, n in nodes.groupBy("leaf").count().collect():  # no more rows than the tree has leaves
+        size[leaf] = n
+    start = np.cumsum(size) - size
+    reach = [range(at // piece, (at + n - 1) // piece + 1) if n else () for at, n in zip(start.tolist(), size.tolist())]
+
     def open_leaves(batches):
         for batch in batches:
-            leaves = [[leaf for leaf, _ in zip(shared.value.opened(q), range(visits))] for q in map(np.asarray, batch["vector"])]
-            yield batch.assign(leaf=leaves).explode("leaf").astype({"leaf": "int32"})
+            for key, vector in zip(batch["key"], batch["vector"]):
+                opened = {}
+                for leaf in islice(shared.value.opened(np.asarray(vector)), visits):
+                    for k in reach[leaf]:
+                        opened.setdefault(k, []).append(leaf)
+                yield pd.DataFrame({"key": key, "vector": [vector] * len(opened), "piece": list(opened), "opened": list(opened.values())})
 
     queries = scratch.store(queries.select("key", "vector").mapInPandas(
-        open_leaves, "key string, vector array<double>, leaf int"), f"{name}-queries")
-
-    # A crowded leaf is cut into blocks on both sides, and each two blocks meet in one unit.
-    def blocks(df, name):
-        return df.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-
-    sizes = scratch.store(blocks(nodes, "n_own").join(blocks(queries, "n_asked"), "leaf"), f"{name}-sizes")
+        open_leaves, "key string, vector array<double>, piece int, opened array<int>"), f"{name}-queries")
+    places = nodes.sparkSession.createDataFrame(pd.DataFrame({"leaf": np.arange(tree.n_leaves, dtype=np.int32), "start": start, "size": size}))
     place = F.xxhash64("key")
-    own = nodes.join(sizes, "leaf").select("leaf", "vector", "ids", F.lit(None).cast("string").alias("key"), F.pmod(place, "n_own").alias("b"),
-                                           F.explode(F.sequence(F.lit(0), F.col("n_asked") - 1)).alias("c"))
-    asked = queries.join(sizes, "leaf").select("leaf", "vector", F.lit(None).cast("array<bigint>").alias("ids"), "key",
-                                               F.explode(F.sequence(F.lit(0), F.col("n_own") - 1)).alias("b"), F.pmod(place, "n_asked").alias("c"))
-    unit = F.shiftleft(F.col("leaf").cast("long"), 44) + F.shiftleft(F.col("b").cast("long"), 22) + F.col("c")
+    own = (nodes.join(F.broadcast(places), "leaf")
+           .withColumn("piece", F.floor((F.col("start") + F.pmod(place, "size")) / piece).cast("int"))
+           .select("piece", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"), "leaf", "vector", "ids"))
+    asked = queries.select("piece", F.pmod(place, F.lit(n_blocks)).cast("int").alias("block"), F.lit(-1).alias("leaf"), "vector", "key", "opened")
+    unit = F.shiftleft(F.col("piece").cast("long"), 32) + F.col("block")
 
     def compare(batches):
-        for frame in whole_groups(batches, "unit"):
-            for _, rows in frame.groupby("unit", sort=False):
-                asks = rows["key"].notna().to_numpy()
-                if asks.all() or not asks.any():
-                    continue
-                x, keys, ids = _stacked(rows["vector"]), rows["key"][asks].to_numpy(), rows["ids"][~asks].to_numpy()
-                out = []
-                for q, near, distance in closest(x[asks], x[~asks], k + 1):
-                    many = [len(ids[i]) for i in near]
-                    vec, score = np.concatenate(ids[near]), np.repeat(distance, many)
-                    order = np.lexsort((vec, score))[:k + 1]
-                    out.append(pd.DataFrame({"key": keys[q], "vec": vec[order], "score": score[order]}))
-                yield pd.concat(out)
-
-    return (own.unionByName(asked).withColumn("unit", unit).select("unit", "key", "vector", "ids")
-            .repartition("unit").sortWithinPartitions("unit").mapInPandas(compare, "key string, vec bigint, score double"))
+        current, unit = None, None
+        for batch in batches:
+            for name, rows in batch.groupby("unit", sort=False):
+                if name != current:
+                    if unit:
+                        yield unit.found()
+                    current, unit = name, Asked(k + 1)
+                asks = rows["leaf"].to_numpy() < 0
+                if asks.any():
+                    unit.ask(rows[asks])
+                for leaf, some in rows[~asks].groupby("leaf", sort=False):
+                    unit.compare(leaf, _stacked(some["vector"]), some["ids"].to_numpy())
+        if unit:
+            yield unit.found()
+
+    # The queries of a unit come first, then its leaves one after the other.
+    return (own.unionByName(asked, allowMissingColumns=True).withColumn("unit", unit).select("unit", "leaf", "key", "vector", "ids", "opened")
+            .repartition("unit").sortWithinPartitions("unit", "leaf").mapInPandas(compare, "key string, vec bigint, score double"))
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, id_col: str = "vec_id",

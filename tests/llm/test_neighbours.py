@@ -35,6 +35,8 @@ def clustered():
 
 def test_small_tables_are_searched_exactly(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK", 7)  # many blocks on both sides
+    monkeypatch.setattr(neighbours, "PIECE", 7)
+    monkeypatch.setattr(neighbours, "HELD", 50)
     x = np.random.default_rng(1).normal(size=(90, 6)).round(1)
     x[40:60] = x[3]  # more copies than neighbours are asked for
     odd = [None, [], [0.0] * 6, [None] + [1.0] * 5, [float("nan")] * 6, [float("inf")] * 6]
@@ -66,3 +68,13 @@ def test_few_candidates_and_empty_tables(spark):
     assert found(nearest_neighbours(df, F.col("vec_id") % 100 == 0)) == [(0, 1, 100, round(5 ** 0.5, 9)), (100, 1, 0, round(5 ** 0.5, 9))]
     assert nearest_neighbours(df.limit(0), F.col("vec_id") % 100 == 0).count() == 0
     assert nearest_neighbours(df, F.lit(None).cast("boolean")).count() == 0
+
+
+def test_queries_are_not_copied_for_every_leaf(spark, monkeypatch, clustered):
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", 60)
+    stored, store = {}, neighbours.Scratch.store
+    monkeypatch.setattr(neighbours.Scratch, "store", lambda self, df, name: stored.setdefault(name, store(self, df, name)))
+    rows = [(k, v, None, None) for k, v in enumerate(clustered.tolist())]
+    got = found(nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0, recall=1.0))
+    assert got == exact(clustered, list(range(3000)), range(0, 3000, 20))
+    assert stored["length0-queries"].count() == 150
