@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Slots that keys are hashed to, 64 to a row: the table of them stays below 20 MB, however many keys there are.
+SLOTS = 1 << 25
+
 
 def left_join_skipping_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left equi-join on ``keys`` where rows with a NULL key bypass the shuffle.
@@ -25,3 +28,17 @@ def left_join_skipping_nulls(left: DataFrame, right: DataFrame, keys: Sequence[s
     bypass = left.filter(~has_key).select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
     return joined.unionByName(bypass)
 
+
+def match_by_slot(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """``rows`` that may have a match in ``keys`` (``left_semi``), or those that surely have none (``left_anti``).
+
+    Spark shuffles both sides of a large join. Where few of the rows match,
+    this leaves out most others first: executors receive the hash slots that
+    the keys fill, and no row is shuffled. No match is lost (NULL matches
+    NULL), but some rows without one stay, so an exact join must follow.
+    """
+    slot = F.pmod(F.xxhash64(*on), F.lit(SLOTS))
+    filled = (keys.select(slot.alias("__slot")).groupBy(F.shiftright("__slot", 6).alias("__word"))
+              .agg(F.expr("bit_or(shiftleft(1L, cast(__slot % 64 AS int)))").alias("__bits")))
+    taken = F.getbit("__bits", (slot % 64).cast("int")) == 1
+    return rows.join(F.broadcast(filled), (F.shiftright(slot, 6) == F.col("__word")) & taken, how)

@@ -160,6 +160,18 @@ def require_unique(df: DataFrame, keys: Sequence[str], what: str = "key") -> Non
 BUCKET = "key_bucket"
 
 
+def key_bucket(keys: Sequence[str], buckets: int) -> Column:
+    """The partition of a row in a table that is merged by ``keys``."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def append_buckets(rows: DataFrame, path: str, keys: Sequence[str], buckets: int = 64) -> str:
+    """Add ``rows`` to a table partitioned by a hash of its key; stored files stay as they are."""
+    rows.withColumn(BUCKET, key_bucket(keys, buckets)).hint("rebalance", BUCKET) \
+        .write.mode("append").partitionBy(BUCKET).parquet(path)
+    return path
+
+
 def upsert_buckets(batch: DataFrame, path: str, keys: Sequence[str],
                    merge: Callable[[DataFrame | None, DataFrame], DataFrame], buckets: int = 64) -> str:
     """Merge ``batch`` into a table partitioned by a hash of its key, rewriting
@@ -169,7 +181,7 @@ def upsert_buckets(batch: DataFrame, path: str, keys: Sequence[str],
     every key. A table keeps its number of ``buckets`` for life. Loading a batch
     again gives the same table when ``merge`` is idempotent.
     """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    bucket = key_bucket(keys, buckets)
     old = read_stored(batch.sparkSession, path)
     if old is not None:
         touched = [r[0] for r in batch.select(bucket).distinct().collect()]  # at most one value per bucket

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard.operators.dedup import latest_per_key
-from switchboard.operators.loads import BUCKET, read_stored, upsert_buckets
+from switchboard.operators.joins import match_by_slot
+from switchboard.operators.loads import BUCKET, append_buckets, read_stored, staged, upsert_buckets
 
 COMMENT_KEY = ["case_number", "author", "created_at", "body"]
 CASE_ORDER = ["last_modified_at", "extracted_at", "status"]
@@ -28,6 +29,26 @@ def merge_comments(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     return both.groupBy(*COMMENT_KEY).agg(F.min("loaded_at").alias("loaded_at"))
 
 
+def insert_comments(batch: DataFrame, path: str, buckets: int = 64) -> None:
+    """Add to the table at ``path`` the comments of a batch that it lacks.
+
+    Stored comments are read but neither shuffled nor written again, so a batch costs
+    what it holds, however large the table is. Only where a batch brings an earlier load
+    of a stored comment are the partitions of such comments rewritten.
+    """
+    stored, columns = read_stored(batch.sparkSession, path), [*COMMENT_KEY, "loaded_at"]
+    rows = batch.select(*columns, F.lit(False).alias("known"))
+    if stored is not None:
+        rows = rows.unionByName(match_by_slot(stored, batch, COMMENT_KEY).select(*columns, F.lit(True).alias("known")))
+    merged = rows.groupBy(*COMMENT_KEY).agg(F.min("loaded_at").alias("loaded_at"), F.max("known").alias("known"),
+                                            F.min(F.when(F.col("known"), F.col("loaded_at"))).alias("since"))
+    with staged(merged.filter(~F.col("known") | ~F.col("loaded_at").eqNullSafe(F.col("since")))) as changes:
+        earlier = changes.filter("known").select(*columns)
+        if not earlier.isEmpty():
+            upsert_buckets(earlier, path, ["case_number"], merge_comments, buckets)
+        append_buckets(changes.filter("not known").select(*columns), path, ["case_number"], buckets)
+
+
 CASE_COLUMNS = ["case_number", "status", "owner_name", "last_modified_at", "extracted_at"]
 
 
@@ -40,19 +61,18 @@ def merge_case_versions(target: DataFrame | None, batch: DataFrame) -> DataFrame
 
 
 def merge_stream(spark: SparkSession, landing: str, schema, checkpoint: str, target_root: str,
-                 rows_of: Callable[[DataFrame], DataFrame],
-                 merge: Callable[[DataFrame | None, DataFrame], DataFrame], files_per_batch: int, buckets: int) -> DataFrame:
+                 rows_of: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], object],
+                 files_per_batch: int) -> DataFrame:
     """Process every file that has landed, batch by batch, then stop; returns the target.
 
     ``rows_of`` picks a batch's rows for the target, which is bucketed by case
-    number: a batch is merged with the buckets its cases fall in and leaves the
-    others alone. ``trigger(availableNow=True)`` makes the run finite, so the
+    number, and ``merge`` brings them into it. ``trigger(availableNow=True)`` makes the run finite, so the
     same code serves scheduled intraday runs and catch-up after a stop.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = rows_of(batch)
         if not rows.isEmpty():
-            upsert_buckets(rows, target_root, ["case_number"], merge, buckets)
+            merge(rows)
 
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint) \
@@ -69,11 +89,15 @@ def ingest_comments(spark: SparkSession, landing: str, checkpoint: str, target_r
     def rows_of(batch: DataFrame) -> DataFrame:
         return batch.select(*COMMENT_KEY, "loaded_at").join(cases, "case_number", "left_semi")
 
-    return merge_stream(spark, landing, schema, checkpoint, target_root, rows_of, merge_comments, files_per_batch, buckets)
+    return merge_stream(spark, landing, schema, checkpoint, target_root, rows_of,
+                        lambda rows: insert_comments(rows, target_root, buckets), files_per_batch)
 
 
 def upsert_cases(spark: SparkSession, landing: str, checkpoint: str, target_root: str, schema,
                  files_per_batch: int = 1, buckets: int = 64) -> DataFrame:
     """Stream case extracts keeping one current row per case; returns the target."""
+    def merge(rows: DataFrame) -> None:
+        upsert_buckets(rows, target_root, ["case_number"], merge_case_versions, buckets)
+
     return merge_stream(spark, landing, schema, checkpoint, target_root, lambda batch: batch.select(*CASE_COLUMNS),
-                        merge_case_versions, files_per_batch, buckets)
+                        merge, files_per_batch)

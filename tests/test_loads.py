@@ -9,6 +9,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
+from switchboard.operators.joins import match_by_slot
 from switchboard.operators.loads import (CheckFailed, publish, read_stored, replace_by_key, replace_from_period,
                                          replace_periods, replace_time_range, upsert_buckets)
 from switchboard.plans import calls, cases, portfolio
@@ -167,6 +168,36 @@ def test_streamed_comment_keeps_its_earliest_load(spark, scratch_dir):
     assert sorted((r.case_number, r.loaded_at.day) for r in final.collect()) == [("1", 5), ("2", 5)]
 
 
+def test_slots_lose_no_match(spark):
+    rows = spark.createDataFrame([(k, "x") for k in range(300)] + [(None, "x")], "k bigint, v string")
+    keys = spark.createDataFrame([(k,) for k in range(0, 300, 3)] + [(None,), (999,)], "k bigint")
+    may, none = (match_by_slot(rows, keys, ["k"], how) for how in ("left_semi", "left_anti"))
+    assert may.columns == none.columns == ["k", "v"]
+    may, none = {r.k for r in may.collect()}, {r.k for r in none.collect()}
+    assert may >= {None, *range(0, 300, 3)} and not may & none and may | none == {None, *range(300)} and len(none) > 150
+
+
+def test_new_comments_leave_stored_files_alone(spark, scratch_dir):
+    # Made-up comments for the test.
+    schema = "case_number string, author string, created_at timestamp_ntz, body string, loaded_at timestamp_ntz"
+
+    def batch(day, bodies):
+        rows = [("1", None, dt.datetime(2026, 1, 1), body, dt.datetime(2026, 1, day)) for body in bodies]
+        return spark.createDataFrame(rows, schema)
+
+    target, landing = f"{scratch_dir}/t4", f"{scratch_dir}/daily"
+    known = spark.createDataFrame([("1",)], "case_number string")
+    args = (f"{landing}/*", f"{scratch_dir}/ck4", target, known, batch(1, []).schema)
+    batch(2, ["a", "b"]).write.parquet(f"{landing}/day_2")
+    ingest_comments(spark, *args)
+    before = files(target)
+    batch(3, ["b", "c", "c"]).write.parquet(f"{landing}/day_3")
+    final = ingest_comments(spark, *args)
+    assert sorted((r.body, r.loaded_at.day) for r in final.collect()) == [("a", 2), ("b", 2), ("c", 3)]
+    after = files(target)
+    assert before and all(set(before[b]) <= set(after[b]) for b in before)
+
+
 def test_streamed_case_versions_equal_current_cases(spark, scratch_dir, small):
     raw = read_table(spark, small, "crm_cases")
     landing = f"{scratch_dir}/cases_landing"
