@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from switchboard.llm.shared import (GOLDEN, Scratch, connected_components, forest, in_block_pairs, mixed,
                                     plain_spaces, whole_groups, window_hashes, word_hashes, words_of)
+from switchboard.operators.joins import match_by_slot
 from switchboard.sources.tables import read_table
 
 SHINGLE = 5
@@ -149,8 +150,12 @@ def _plain(text: Column) -> Column:
 def _classes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Per row: ``id``, ``copy`` (a hash of its text), ``n``, ``component_id`` and ``kept``."""
     scratch = Scratch(docs.sparkSession)
-    texts = docs.select(F.col(id_col).alias("id"), _plain(F.col(text_col)).alias("text")).withColumn("copy", F.xxhash64("text"))
-    sketches = scratch.store(texts.select("id", "copy", sketch("text").alias("s")).select("id", "copy", "s.*"), "sketches")
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        return rows.select("id", _plain(F.col("text")).alias("text")).withColumn("copy", F.xxhash64("text"))
+
+    sketches = scratch.store(hashed(docs).select("id", "copy", sketch("text").alias("s")).select("id", "copy", "s.*"), "sketches")
     # Equal sets count once from here on: a group of copies costs one document, its first by id.
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "copy")).alias("first")
     sets = scratch.store(sketches.filter("n > 0").groupBy("digest").agg(first)
@@ -176,6 +181,8 @@ def _classes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
     blocks = sizes.withColumn("n_blocks", F.ceil(F.col("size") / F.greatest(F.lit(128.0), 4 * F.sqrt("size"))))
     members = scratch.store(clusters.join(blocks, "component").join(sets, "node").select("node", "first", "component", "n_blocks"), "members")
+    # Most texts are in no cluster and are left out before the join shuffles them.
+    texts = hashed(match_by_slot(docs, members.select("first.id"), ["id"]))
     full = of_first(texts, members).select(F.col("node").alias("id"), "component", "n_blocks", shingle_bytes("text").alias("shingles"))
     units = in_block_pairs(full, "component", "id", F.col("n_blocks")).select("unit", "id", "shingles")
     links = (units.repartition("unit").sortWithinPartitions("unit", "id")
@@ -217,14 +224,16 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     """
     scratch = Scratch(docs.sparkSession)
     marked = scratch.store(_classes(docs, id_col, text_col), "marked")
-    # Stored, so that Spark knows how few they are before it decides whether to shuffle the texts for them.
     dropped = scratch.store(marked.filter("not kept").select("id", "copy").distinct(), "dropped")
 
     def same(keys: DataFrame, how: str, rows: DataFrame) -> DataFrame:
         keys = keys.select(F.col("id").alias("__id"), F.col("copy").alias("__copy"))
         return rows.join(keys, F.col(id_col).eqNullSafe(F.col("__id")) & (F.xxhash64(_plain(F.col(text_col))) == F.col("__copy")), how)
 
-    kept = same(dropped, "left_anti", docs)
+    # Only rows with the id of a dropped one are compared by text; the others are not shuffled.
+    ids = dropped.select(F.col("id").alias(id_col))
+    kept = match_by_slot(docs, ids, [id_col], "left_anti").unionByName(
+        same(dropped, "left_anti", match_by_slot(docs, ids, [id_col])))
     # Rows equal in id and text are kept or dropped together; of the kept ones all but one go here.
     twice = marked.filter("kept and n > 0").groupBy("id", "copy").agg(F.count("*").alias("rows")).filter("rows > 1")
     if twice.isEmpty():

@@ -83,6 +83,21 @@ def test_repeated_ids_lose_no_text(spark):
     assert {(r.doc_id, r.component_id, r.kept) for r in got} == {("b", "a", False), ("a", "a", True), ("c", "c", True)}
 
 
+def test_texts_that_match_nothing_are_not_shuffled(spark):
+    """Where no side is small enough to broadcast, most texts still stay out of the join that compares them."""
+    rows = [(k, f"only document {k} has these few words") for k in range(50)] + [(k, "one text in two rows") for k in (50, 51)]
+    docs = spark.createDataFrame([*rows, (None, "no id")], "doc_id bigint, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = without_near_duplicates(docs)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert {r.doc_id for r in kept.collect()} == {None, *range(51)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan
+
+
 def test_embedding_links_match_brute_force(spark):
     random_ = np.random.default_rng(2)
     base = random_.normal(size=(40, 12))
